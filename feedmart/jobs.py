@@ -10,9 +10,12 @@ the session's shared checkpoint folder and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmart import specs
+from feedmart.plans import batch as batch_plans
 from feedmart.plans import marts
+from feedmart.plans import people as people_plans
 from feedmart.session import job_folder
 from feedmart.sources.tables import read_input
 from feedmart.sources.warehouse import Warehouse
@@ -92,3 +95,116 @@ def profile_by_category(spark: SparkSession, folder: str, column: str = "eye_col
 def share_by_category(spark: SparkSession, folder: str, column: str = "hair_color",
                       sentinel: str = "unknown") -> DataFrame:
     return marts.share_by_category(_read(spark, folder, "people"), column, sentinel)
+
+
+# -- people and planets --------------------------------------------------------------
+
+def people_listing(spark: SparkSession, folder: str) -> DataFrame:
+    return people_plans.people_listing(_read(spark, folder, "people"))
+
+
+def people_by_name(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Characters by exact name; by default the name of the character with the smallest id."""
+    people = _read(spark, folder, "people")
+    wanted = name if name is not None else people_plans.first_name_by_id(people)
+    return people_plans.people_by_name(people, wanted)
+
+
+def planets_by_name(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Planets by exact name; by default the name of the planet with the smallest id."""
+    planets = _read(spark, folder, "planets")
+    wanted = name if name is not None else people_plans.first_name_by_id(planets)
+    return people_plans.planets_by_name(planets, wanted)
+
+
+def people_with_homeworld(spark: SparkSession, folder: str) -> DataFrame:
+    return people_plans.people_with_homeworld(_read(spark, folder, "people"),
+                                              _read(spark, folder, "planets"))
+
+
+def dangling_homeworlds(spark: SparkSession, folder: str) -> DataFrame:
+    return people_plans.dangling_homeworlds(_read(spark, folder, "people"),
+                                            _read(spark, folder, "planets"))
+
+
+def homeworld_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return people_plans.homeworld_profile(_read(spark, folder, "people"),
+                                          _read(spark, folder, "planets"))
+
+
+def parse_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return people_plans.parse_measures(_read(spark, folder, "people"))
+
+
+def measure_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return people_plans.measure_parse_audit({"people": _read(spark, folder, "people"),
+                                             "people_batch": _read(spark, folder, "people_batch")})
+
+
+def incremental_people_export(spark: SparkSession, folder: str, since=None) -> DataFrame:
+    """People written after ``since``; by default the 30 days before the latest write."""
+    people = _read(spark, folder, "people")
+    cut = since if since is not None else people_plans.recent_changes_since(people, 30)
+    return people_plans.incremental_people_export(people, cut)
+
+
+def export_people_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one JSON document per character as text files and read them back."""
+    docs = people_plans.people_documents(_read(spark, folder, "people"))
+    out = job_folder(spark, "export_people_json")
+    docs.select("doc").write.text(out)
+    back = spark.read.text(out).withColumnRenamed("value", "doc")
+    return back.select(F.get_json_object("doc", "$.source_id").cast("bigint").alias("source_id"), "doc")
+
+
+def approx_height_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return people_plans.approx_height_quantiles(_read(spark, folder, "people"))
+
+
+# -- incoming batches ---------------------------------------------------------------
+
+def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return batch_plans.check_required_columns(_read(spark, folder, "people"),
+                                              _read(spark, folder, "planets"),
+                                              _read(spark, folder, "people_batch"))
+
+
+def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return batch_plans.check_unique_keys(_read(spark, folder, "people_batch"))
+
+
+def check_column_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return batch_plans.check_column_bounds(_read(spark, folder, "people_batch"))
+
+
+def validate_people_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine violating batch rows (written as a table) and return them."""
+    rows = batch_plans.validate_people_batch(_read(spark, folder, "people_batch"))
+    wh = Warehouse(spark, job_folder(spark, "validate_people_batch"))
+    wh.publish("people_batch_quarantine", rows)
+    return wh.read("people_batch_quarantine")
+
+
+def _batch_run(spark: SparkSession, folder: str, run_id: int | None):
+    batch, runs = _read(spark, folder, "people_batch"), _read(spark, folder, "ingest_runs")
+    run = run_id if run_id is not None else batch_plans.latest_loadable_run(batch, runs)
+    return batch, runs, run
+
+
+def upsert_actions(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """Insert/update/retain per key; by default for the newest successful batch run."""
+    batch, _, run = _batch_run(spark, folder, run_id)
+    return batch_plans.upsert_actions(_read(spark, folder, "people"), batch, run)
+
+
+def upsert_people_batch(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """Merge one batch run into people and publish the result atomically."""
+    batch, runs, run = _batch_run(spark, folder, run_id)
+    merged = batch_plans.upsert_people_batch(_read(spark, folder, "people"), batch, run,
+                                             batch_plans.run_started_at(runs, run))
+    return _publish_and_read(spark, "upsert_people_batch", specs.PEOPLE, merged)
+
+
+def assign_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return batch_plans.assign_surrogate_ids(_read(spark, folder, "people"),
+                                            _read(spark, folder, "people_batch"))
