@@ -16,6 +16,7 @@ from feedmart import specs
 from feedmart.plans import batch as batch_plans
 from feedmart.plans import marts
 from feedmart.plans import people as people_plans
+from feedmart.plans import staging as staging_plans
 from feedmart.session import job_folder
 from feedmart.sources.tables import read_input
 from feedmart.sources.warehouse import Warehouse
@@ -208,3 +209,43 @@ def upsert_people_batch(spark: SparkSession, folder: str, run_id: int | None = N
 def assign_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
     return batch_plans.assign_surrogate_ids(_read(spark, folder, "people"),
                                             _read(spark, folder, "people_batch"))
+
+
+# -- staging history ----------------------------------------------------------------
+
+def latest_payload_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    return staging_plans.latest_payload_per_key(_read(spark, folder, "raw_staging"))
+
+
+def dedupe_staging(spark: SparkSession, folder: str) -> DataFrame:
+    return staging_plans.dedupe_staging(_read(spark, folder, "raw_staging"))
+
+
+def staged_payload_lookup(spark: SparkSession, folder: str, entity: str = "people",
+                          keys: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    return staging_plans.staged_payload_lookup(_read(spark, folder, "raw_staging"), entity, keys)
+
+
+def staging_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return staging_plans.staging_daily_volume(_read(spark, folder, "raw_staging"))
+
+
+def frequent_staging_keys(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
+    return staging_plans.frequent_staging_keys(_read(spark, folder, "raw_staging"), min_share)
+
+
+def staged_field_values(spark: SparkSession, folder: str, entity: str = "people",
+                        field: str = "eye_color") -> DataFrame:
+    return staging_plans.staged_field_values(_read(spark, folder, "raw_staging"), entity, field)
+
+
+def normalize_people(spark: SparkSession, folder: str) -> DataFrame:
+    return staging_plans.normalize_people(_read(spark, folder, "raw_staging"))
+
+
+def find_missing_required(spark: SparkSession, folder: str) -> DataFrame:
+    return staging_plans.find_missing_required(_read(spark, folder, "raw_staging"))
+
+
+def parse_record_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return staging_plans.parse_record_ids(_read(spark, folder, "raw_staging"))

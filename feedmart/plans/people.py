@@ -154,8 +154,8 @@ WHERE name = (SELECT arg_min(name, id) FROM planets)
 """
 
 _PLANET_PER_KEY = """
-(SELECT source_id, arg_max(name, (updated_at, id)) AS name,
-        arg_max(climate, (updated_at, id)) AS climate, arg_max(terrain, (updated_at, id)) AS terrain
+(SELECT source_id, arg_max_null(name, (updated_at, id)) AS name,
+        arg_max_null(climate, (updated_at, id)) AS climate, arg_max_null(terrain, (updated_at, id)) AS terrain
  FROM planets GROUP BY source_id)
 """
 
