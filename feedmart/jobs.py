@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedmart import specs
 from feedmart.plans import batch as batch_plans
+from feedmart.plans import feeds as feed_plans
 from feedmart.plans import marts
 from feedmart.plans import people as people_plans
 from feedmart.plans import staging as staging_plans
@@ -249,3 +250,51 @@ def find_missing_required(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_record_ids(spark: SparkSession, folder: str) -> DataFrame:
     return staging_plans.parse_record_ids(_read(spark, folder, "raw_staging"))
+
+
+# -- fetched pages --------------------------------------------------------------------
+
+def _pages_and_runs(spark: SparkSession, folder: str):
+    return _read(spark, folder, "feed_pages"), _read(spark, folder, "ingest_runs")
+
+
+def flatten_pages(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """Records of one run; by default the newest successful run that fetched people."""
+    pages, runs = _pages_and_runs(spark, folder)
+    run = run_id if run_id is not None else feed_plans.latest_run_with_pages(pages, runs)
+    return feed_plans.flatten_pages(pages, run)
+
+
+def page_body_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_plans.page_body_audit(_read(spark, folder, "feed_pages"))
+
+
+def run_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_plans.run_counts(_read(spark, folder, "feed_pages"))
+
+
+def failed_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_plans.failed_fetches(_read(spark, folder, "feed_pages"))
+
+
+def duplicate_records_in_run(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_plans.duplicate_records_in_run(_read(spark, folder, "feed_pages"))
+
+
+def approx_distinct_keys_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_plans.approx_distinct_keys_per_run(_read(spark, folder, "feed_pages"))
+
+
+def record_changes_between_runs(spark: SparkSession, folder: str) -> DataFrame:
+    pages, runs = _pages_and_runs(spark, folder)
+    return feed_plans.record_changes_between_runs(pages, runs)
+
+
+def stale_people(spark: SparkSession, folder: str) -> DataFrame:
+    """People missing from the newest successful people fetch."""
+    pages, runs = _pages_and_runs(spark, folder)
+    people = _read(spark, folder, "people")
+    run = feed_plans.latest_run_with_pages(pages, runs)
+    if run is None:
+        return feed_plans.stale_people(people, pages.limit(0), -1).limit(0)
+    return feed_plans.stale_people(people, pages, run)
