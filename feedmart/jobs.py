@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from feedmart import specs
 from feedmart.plans import batch as batch_plans
 from feedmart.plans import feeds as feed_plans
+from feedmart.plans import ingest as ingest_plans
 from feedmart.plans import marts
 from feedmart.plans import people as people_plans
 from feedmart.plans import staging as staging_plans
+from feedmart.plans import warehouse as warehouse_plans
 from feedmart.session import job_folder
 from feedmart.sources.tables import read_input
 from feedmart.sources.warehouse import Warehouse
@@ -298,3 +300,119 @@ def stale_people(spark: SparkSession, folder: str) -> DataFrame:
     if run is None:
         return feed_plans.stale_people(people, pages.limit(0), -1).limit(0)
     return feed_plans.stale_people(people, pages, run)
+
+
+# -- ingest and warehouse ---------------------------------------------------------------
+
+def _fresh_warehouse(spark: SparkSession, job: str) -> Warehouse:
+    return Warehouse(spark, job_folder(spark, job))
+
+
+def _default_run(pages: DataFrame, runs: DataFrame, entity: str, run_id: int | None) -> int:
+    run = run_id if run_id is not None else feed_plans.latest_run_with_pages(pages, runs, entity)
+    if run is None:
+        raise ValueError(f"no successful run fetched {entity} pages")
+    return run
+
+
+def land_raw_records(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """The landing area after one run (by default the newest successful people run)."""
+    pages, runs = _pages_and_runs(spark, folder)
+    run = _default_run(pages, runs, "people", run_id)
+    wh = _fresh_warehouse(spark, "land_raw_records")
+    ingest_plans.land_run(wh, pages, runs, run, None)
+    return wh.read(specs.LANDING.name, specs.LANDING).select(
+        "entity_type", "record_key", "object_key", "raw_json", "run_id")
+
+
+def _ingest(spark: SparkSession, folder: str, spec: specs.TableSpec, run_id: int | None) -> DataFrame:
+    pages, runs = _pages_and_runs(spark, folder)
+    run = _default_run(pages, runs, spec.name, run_id)
+    wh = _fresh_warehouse(spark, f"ingest_{spec.name}")
+    target = _read(spark, folder, spec.name)
+    ingest_plans.ingest_run(wh, pages, runs, target, spec, run,
+                            batch_plans.run_started_at(runs, run))
+    return wh.read(spec.name, spec)
+
+
+def ingest_people(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """People after ingesting one run (by default the newest successful people run)."""
+    return _ingest(spark, folder, specs.PEOPLE, run_id)
+
+
+def ingest_planets(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """Planets after ingesting one run (by default the newest successful planets run)."""
+    return _ingest(spark, folder, specs.PLANETS, run_id)
+
+
+def resume_ingest(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """Ingest a people run in two sittings: land only, then resume (and resume again).
+
+    The second resume finds the run already published and changes nothing.
+    """
+    pages, runs = _pages_and_runs(spark, folder)
+    run = _default_run(pages, runs, "people", run_id)
+    wh = _fresh_warehouse(spark, "resume_ingest")
+    wh.publish(specs.PEOPLE.name, _read(spark, folder, "people"), spec=specs.PEOPLE)
+    run_ts = batch_plans.run_started_at(runs, run)
+    ingest_plans.land_run(wh, pages, runs, run, specs.PEOPLE)
+    for _ in range(2):
+        ingest_plans.resume_ingest(wh, pages, runs, specs.PEOPLE, run, run_ts)
+    return wh.read(specs.PEOPLE.name, specs.PEOPLE)
+
+
+def replay_landing_history(spark: SparkSession, folder: str) -> DataFrame:
+    """People rebuilt from nothing by every successful run; published as a new version."""
+    pages, runs = _pages_and_runs(spark, folder)
+    rebuilt = ingest_plans.replayed_table(pages, runs, specs.PEOPLE)
+    return _publish_and_read(spark, "replay_landing_history", specs.PEOPLE, rebuilt)
+
+
+def stage_raw_payloads(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """Append one run's records to raw staging; returns the appended rows."""
+    pages, runs = _pages_and_runs(spark, folder)
+    run = _default_run(pages, runs, "people", run_id)
+    staging = _read(spark, folder, "raw_staging")
+    floor = F.coalesce(staging.select(F.max("staging_id")).scalar(), F.lit(0).cast("bigint"))
+    rows = ingest_plans.staged_rows(pages, run, floor, batch_plans.run_started_at(runs, run))
+    wh = _fresh_warehouse(spark, "stage_raw_payloads")
+    wh.append(specs.RAW_STAGING.name, rows, partition_by=["entity_type"], spec=specs.RAW_STAGING)
+    return wh.read(specs.RAW_STAGING.name, specs.RAW_STAGING)
+
+
+def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the missing warehouse tables next to the given people, planets and staging."""
+    wh = _fresh_warehouse(spark, "ensure_tables")
+    for spec, parts in ((specs.PEOPLE, None), (specs.PLANETS, None), (specs.RAW_STAGING, ["entity_type"])):
+        wh.publish(spec.name, _read(spark, folder, spec.name), partition_by=parts, spec=spec)
+    return warehouse_plans.ensure_tables(wh)
+
+
+def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the three marts from one pinned people version; report their sizes."""
+    wh = _fresh_warehouse(spark, "refresh_marts")
+    wh.publish(specs.PEOPLE.name, _read(spark, folder, "people"), spec=specs.PEOPLE)
+    run_ts = marts.latest_mart_run_ts(_read(spark, folder, "ingest_runs"))
+    return warehouse_plans.refresh_marts(wh, run_ts)
+
+
+def publish_table_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish people over a table that already holds a version, reading from itself."""
+    wh = _fresh_warehouse(spark, "publish_table_version")
+    wh.publish(specs.PEOPLE.name, _read(spark, folder, "people"), spec=specs.PEOPLE)
+    wh.publish(specs.PEOPLE.name, wh.read(specs.PEOPLE.name, specs.PEOPLE), spec=specs.PEOPLE)
+    return wh.read(specs.PEOPLE.name, specs.PEOPLE)
+
+
+def warehouse_roundtrip(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """Copy people into a relational table and read it back by id ranges.
+
+    Without a URL an in-memory Derby database private to this process is used.
+    """
+    import uuid
+    from feedmart.sources.jdbc import DERBY_DRIVER, roundtrip
+    driver = None
+    if url is None:
+        url = f"jdbc:derby:memory:feedmart_{uuid.uuid4().hex[:8]};create=true"
+        driver = DERBY_DRIVER
+    return roundtrip(_read(spark, folder, "people"), url, "PEOPLE", specs.PEOPLE, "id", 4, driver)

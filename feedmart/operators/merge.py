@@ -30,11 +30,12 @@ def match_keys(target: DataFrame, batch: DataFrame, key: str = "source_id") -> D
 
 
 def upsert(target: DataFrame, batch: DataFrame, columns: Sequence[str], run_ts: Column,
-           key: str = "source_id") -> DataFrame:
+           key: str = "source_id", with_action: bool = False) -> DataFrame:
     """Merge ``batch`` (unique ``key``) into ``target``; see the module notes.
 
     ``columns`` are the value columns taken from the batch. The result has the
-    target's columns: ``id``, ``key``, ``columns``, ``created_at``, ``updated_at``.
+    target's columns: ``id``, ``key``, ``columns``, ``created_at``, ``updated_at``, and
+    with ``with_action`` also ``action`` (insert, update or retain).
     """
     cols = list(columns)
     t = target.select("id", key, *cols, "created_at", "updated_at").withColumn("_in_t", F.lit(True))
@@ -47,8 +48,10 @@ def upsert(target: DataFrame, batch: DataFrame, columns: Sequence[str], run_ts:
         F.when(in_t, F.col("created_at")).otherwise(run_ts).alias("created_at"),
         F.when(in_b, run_ts).otherwise(F.col("updated_at")).alias("updated_at"),
         in_t.alias("_existing"),
+        F.when(in_t & in_b, F.lit("update")).when(in_b, F.lit("insert")).otherwise(
+            F.lit("retain")).alias("action"),
     )
-    out_cols = ["id", key, *cols, "created_at", "updated_at"]
+    out_cols = ["id", key, *cols, "created_at", "updated_at"] + (["action"] if with_action else [])
     kept = merged.filter(F.col("_existing")).select(*out_cols)
     fresh = assign_ids(merged.filter(~F.col("_existing")).drop("id", "_existing"), [key],
                        max_or_zero(target, "id"))
