@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedmart import specs
 from feedmart.plans import batch as batch_plans
+from feedmart.plans import chains as chain_plans
 from feedmart.plans import feeds as feed_plans
 from feedmart.plans import ingest as ingest_plans
 from feedmart.plans import marts
@@ -416,3 +417,24 @@ def warehouse_roundtrip(spark: SparkSession, folder: str, url: str | None = None
         url = f"jdbc:derby:memory:feedmart_{uuid.uuid4().hex[:8]};create=true"
         driver = DERBY_DRIVER
     return roundtrip(_read(spark, folder, "people"), url, "PEOPLE", specs.PEOPLE, "id", 4, driver)
+
+
+# -- page chains --------------------------------------------------------------------
+
+def walk_page_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page reached by following next links from each run's seed pages."""
+    return chain_plans.walk_table(chain_plans.walk_page_chains(_read(spark, folder, "feed_pages")))
+
+
+def resume_points(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """Where each unfinished chain of a run must resume; by default the newest such run.
+
+    The resume points are written as a table so a restarted fetch can read them.
+    """
+    pages = _read(spark, folder, "feed_pages")
+    walk = chain_plans.walk_page_chains(pages).checkpoint(eager=True)
+    run = run_id if run_id is not None else chain_plans.newest_run_to_resume(pages, walk)
+    points = chain_plans.resume_points(pages, walk, run)
+    wh = _fresh_warehouse(spark, "resume_points")
+    wh.publish("resume_points", points, tag=str(run))
+    return wh.read("resume_points")
