@@ -24,6 +24,10 @@ from feedmart.plans import warehouse as warehouse_plans
 from feedmart.session import job_folder
 from feedmart.sources.tables import read_input
 from feedmart.sources.warehouse import Warehouse
+from feedmart.streaming import fetch_rate as rate_stream
+from feedmart.streaming import gender_profile as gender_stream
+from feedmart.streaming import ingest_pages as ingest_stream
+from feedmart.streaming import latest_payloads as latest_stream
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -438,3 +442,42 @@ def resume_points(spark: SparkSession, folder: str, run_id: int | None = None) -
     wh = _fresh_warehouse(spark, "resume_points")
     wh.publish("resume_points", points, tag=str(run))
     return wh.read("resume_points")
+
+
+# -- streams ------------------------------------------------------------------------
+
+def _stream_source(folder: str, table: str) -> str:
+    return f"{folder.rstrip('/')}/{table}.parquet*"
+
+
+def _stream_setup(spark: SparkSession, job: str) -> tuple[Warehouse, str]:
+    root = job_folder(spark, job)
+    return Warehouse(spark, f"{root}/warehouse"), f"{root}/checkpoint"
+
+
+def stream_latest_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest payload per key, maintained by a stream over the staging files."""
+    wh, ckpt = _stream_setup(spark, "stream_latest_payloads")
+    return latest_stream.stream_latest_payloads(spark, _stream_source(folder, "raw_staging"), wh, ckpt)
+
+
+def fetch_rate_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-minute response counts per entity, maintained by a stream over the page files."""
+    wh, ckpt = _stream_setup(spark, "fetch_rate_windows")
+    return rate_stream.stream_fetch_rate_windows(spark, _stream_source(folder, "feed_pages"), wh, ckpt)
+
+
+def stream_ingest_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """People kept current by a stream of fetched pages."""
+    wh, ckpt = _stream_setup(spark, "stream_ingest_pages")
+    return ingest_stream.stream_ingest_pages(
+        spark, _stream_source(folder, "feed_pages"), _read(spark, folder, "people"),
+        _read(spark, folder, "ingest_runs"), wh, ckpt)
+
+
+def stream_gender_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The gender mart kept current by a stream of incoming batches."""
+    wh, ckpt = _stream_setup(spark, "stream_gender_profile")
+    return gender_stream.stream_gender_profile(
+        spark, _stream_source(folder, "people_batch"), _read(spark, folder, "people"),
+        _read(spark, folder, "ingest_runs"), wh, ckpt)

@@ -29,30 +29,41 @@ def match_keys(target: DataFrame, batch: DataFrame, key: str = "source_id") -> D
                          F.coalesce(F.col("batch_rows"), F.lit(0)).cast("bigint").alias("batch_rows"))
 
 
-def upsert(target: DataFrame, batch: DataFrame, columns: Sequence[str], run_ts: Column,
-           key: str = "source_id", with_action: bool = False) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, columns: Sequence[str], run_ts: Column | None,
+           key: str = "source_id", with_action: bool = False, stamp: str | None = None,
+           id_order: Sequence[str] | None = None) -> DataFrame:
     """Merge ``batch`` (unique ``key``) into ``target``; see the module notes.
 
     ``columns`` are the value columns taken from the batch. The result has the
     target's columns: ``id``, ``key``, ``columns``, ``created_at``, ``updated_at``, and
-    with ``with_action`` also ``action`` (insert, update or retain).
+    with ``with_action`` also ``action`` (insert, update or retain). With ``stamp``
+    the batch column of that name gives each row's own write time instead of
+    ``run_ts``. New keys get ids in the order of ``id_order`` (batch columns,
+    default the key).
     """
     cols = list(columns)
+    order = list(id_order or [key])
+    extra = [c for c in order if c != key]
     t = target.select("id", key, *cols, "created_at", "updated_at").withColumn("_in_t", F.lit(True))
-    b = batch.select(key, *[F.col(c).alias(f"_b_{c}") for c in cols]).withColumn("_in_b", F.lit(True))
+    b = batch.select(key, *[F.col(c).alias(f"_b_{c}") for c in cols],
+                     *[F.col(c).alias(f"_o_{c}") for c in extra],
+                     (F.col(stamp) if stamp else F.lit(None)).cast("timestamp_ntz").alias("_stamp")
+                     ).withColumn("_in_b", F.lit(True))
+    ts = F.col("_stamp") if stamp else run_ts
     joined = t.join(b, key, "full_outer")
     in_t, in_b = F.col("_in_t").isNotNull(), F.col("_in_b").isNotNull()
     merged = joined.select(
         F.col("id"), F.col(key),
         *[F.when(in_b, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) for c in cols],
-        F.when(in_t, F.col("created_at")).otherwise(run_ts).alias("created_at"),
-        F.when(in_b, run_ts).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(in_t, F.col("created_at")).otherwise(ts).alias("created_at"),
+        F.when(in_b, ts).otherwise(F.col("updated_at")).alias("updated_at"),
         in_t.alias("_existing"),
         F.when(in_t & in_b, F.lit("update")).when(in_b, F.lit("insert")).otherwise(
             F.lit("retain")).alias("action"),
+        *[F.col(f"_o_{c}") for c in extra],
     )
     out_cols = ["id", key, *cols, "created_at", "updated_at"] + (["action"] if with_action else [])
     kept = merged.filter(F.col("_existing")).select(*out_cols)
-    fresh = assign_ids(merged.filter(~F.col("_existing")).drop("id", "_existing"), [key],
-                       max_or_zero(target, "id"))
+    fresh = assign_ids(merged.filter(~F.col("_existing")).drop("id", "_existing"),
+                       [f"_o_{c}" if c != key else key for c in order], max_or_zero(target, "id"))
     return kept.unionByName(fresh.select(*out_cols))

@@ -109,7 +109,7 @@ WITH p AS (
          THEN CAST(CAST(trim(height) AS DECIMAL(24,6)) * 1000000 AS HUGEINT) END AS h,
     CASE WHEN replace(mass, ',', '') <> 'unknown'
          THEN CAST(CAST(trim(replace(mass, ',', '')) AS DECIMAL(24,6)) * 1000000 AS HUGEINT) END AS m
-  FROM people WHERE {col} IS NOT NULL),
+  FROM {table} WHERE {col} IS NOT NULL),
 g AS (
   SELECT {out}, count(*) AS total_count, sum(h) AS sh, count(h) AS nh, sum(m) AS sm,
          count(m) AS nm, min(h) AS mnh, max(h) AS mxh
@@ -126,9 +126,16 @@ FROM g
 """
 
 GENDER_PROFILE_SQL = _PROFILE_TEMPLATE.format(
-    col="gender", out="gender", extra=f", CAST({_RUN_TS} AS TIMESTAMP) AS updated_at")
+    table="people", col="gender", out="gender", extra=f", CAST({_RUN_TS} AS TIMESTAMP) AS updated_at")
 
-PROFILE_BY_EYE_COLOR_SQL = _PROFILE_TEMPLATE.format(col="eye_color", out="category", extra="")
+PROFILE_BY_EYE_COLOR_SQL = _PROFILE_TEMPLATE.format(table="people", col="eye_color", out="category",
+                                                    extra="")
+
+
+def profile_sql(table: str, col: str, out: str) -> str:
+    """Grouped-profile SQL over a table or CTE with people's columns, to follow other CTEs."""
+    body = _PROFILE_TEMPLATE.format(table=table, col=col, out=out, extra="").strip()
+    return ", " + body[len("WITH "):]
 
 _BOARD_TEMPLATE = """
 SELECT '{board}' AS category, CAST(rank AS INTEGER) AS rank, name,
