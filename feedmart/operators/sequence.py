@@ -5,9 +5,10 @@ holding a third of the table would stall the job. Here the order column is cut i
 fixed-width buckets and the window runs per (key, bucket), so a hot key spreads over
 many tasks. The first row of each bucket then takes its predecessor from a small
 summary (the last value of every (key, bucket), one row each), shifted by one bucket
-with a window over the summary rows of a key. Both joins are on (key, bucket), whose
-values are bounded by the bucket width, so no task receives more than one bucket of
-one key.
+with a window over the summary rows of a key. The summary is a partial/final
+aggregation, so only one row per (key, bucket) and task crosses its shuffle; it is
+small enough that adaptive execution usually broadcasts it into the join back. No
+task receives more than one bucket of one key.
 """
 
 from __future__ import annotations
