@@ -19,9 +19,10 @@ def share_by_value(rows: DataFrame, column: str, sentinel: str = UNKNOWN,
     """Per known value: count and exact percentage share, half away from zero."""
     kept = rows.filter(known_text(F.col(column), sentinel)).select(F.col(column).alias(out_name))
     counts = kept.groupBy(out_name).agg(F.count(F.lit(1)).alias("total_count"))
-    total = counts.select(F.sum("total_count")).scalar()
-    return counts.select(
+    # bind the one-value subquery to a column once, so it is planned once
+    with_total = counts.withColumn("_total", counts.select(F.sum("total_count")).scalar())
+    return with_total.select(
         out_name,
         F.col("total_count").cast("bigint").alias("total_count"),
-        exact_share_2dp(F.col("total_count"), total).alias("percentage"),
+        exact_share_2dp(F.col("total_count"), F.col("_total")).alias("percentage"),
     )

@@ -22,13 +22,16 @@ GROUP = ["run_id", "seed_url"]
 
 def chain_pages(pages: DataFrame) -> DataFrame:
     """One node per (run, seed, page URL) fetched with status 200: readability, records, next."""
-    ok = pages.filter(F.col("status_code") == 200).select(*GROUP, "page_url", "fetched_at", "body")
-    latest = last_per_key(ok, [*GROUP, "page_url"], ["fetched_at", "body"])
-    parsed = latest.select(*GROUP, F.col("page_url").alias("node"), parse_page(F.col("body")).alias("p"))
-    readable = F.col("p.results").isNotNull()
-    return parsed.select(*GROUP, "node", readable.alias("readable"),
-                         F.when(readable, F.size("p.results")).otherwise(0).cast("int").alias("records"),
-                         F.when(readable, next_link(F.col("p"))).alias("nxt"))
+    ok = pages.filter(F.col("status_code") == 200)
+    page = parse_page(F.col("body"))
+    readable = page["results"].isNotNull()
+    # parse where the rows are read; only small facts reach the shuffle
+    facts = ok.select(*GROUP, F.col("page_url").alias("node"), "fetched_at",
+                      F.xxhash64("body").alias("_body_hash"), readable.alias("readable"),
+                      F.when(readable, F.size(page["results"])).otherwise(0).cast("int").alias("records"),
+                      F.when(readable, next_link(page)).alias("nxt"))
+    latest = last_per_key(facts, [*GROUP, "node"], ["fetched_at", "_body_hash"])
+    return latest.select(*GROUP, "node", "readable", "records", "nxt")
 
 
 def walk_page_chains(pages: DataFrame) -> DataFrame:

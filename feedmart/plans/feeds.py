@@ -1,9 +1,12 @@
 """Fetched API pages (``feed_pages``): flattening, audits and run statistics.
 
 A page row is one HTTP response. Exact duplicate rows are stored copies of one
-response and count once; ``dropDuplicates`` combines them map-side first. Bodies are
-parsed once per row with a declared schema (``functions.json.PAGE_SCHEMA``) and
-``results`` elements keep their full JSON text.
+response and count once. Bodies are the bulk of the table, so they never travel
+through a shuffle just to be deduplicated: each row is parsed where it is read, only
+the small facts a query needs (flags, counts, record keys) are kept, and duplicates
+are then removed on the row's digest: every non-body column plus a 64-bit hash and
+the length of the body. Bodies are parsed with a declared schema
+(``functions.json.PAGE_SCHEMA``); ``results`` elements keep their full JSON text.
 """
 
 from __future__ import annotations
@@ -17,16 +20,34 @@ from feedmart.operators.dedupe import last_per_key
 from feedmart.operators.sketches import approx_distinct
 
 PAGE_COLUMNS = ["run_id", "entity_type", "seed_url", "page_no", "page_url", "fetched_at"]
+# What identifies a stored response: its columns and a fingerprint of its body.
+DIGEST = [*PAGE_COLUMNS, "status_code", "_body_hash", "_body_len"]
 # Record fields compared between runs, in alphabetical order.
 COMPARED_FIELDS = ("birth_year", "eye_color", "gender", "hair_color", "height", "homeworld",
                    "mass", "name", "skin_color")
 
 
 def responses(pages: DataFrame) -> DataFrame:
-    """Every distinct response (exact duplicate rows counted once)."""
+    """Every distinct response (exact duplicate rows counted once), bodies included."""
     return pages.dropDuplicates()
 
 
+def digested(pages: DataFrame, *facts) -> DataFrame:
+    """Digest columns plus the given per-row facts; the body itself is dropped."""
+    return pages.select(*PAGE_COLUMNS, "status_code", F.xxhash64("body").alias("_body_hash"),
+                        F.length("body").alias("_body_len"), *facts)
+
+
+def distinct_digests(rows: DataFrame) -> DataFrame:
+    """Rows of ``digested`` with exact duplicate responses removed."""
+    return rows.dropDuplicates(DIGEST)
+
+
+def record_keys(page: Column) -> Column:
+    """Landing keys of a parsed page's records (null for records without url)."""
+    return F.transform(page["results"], lambda r: url_key(record_url(r)))
+
+
 def ok_pages(pages: DataFrame) -> DataFrame:
     """Distinct responses with status 200."""
     return responses(pages.filter(F.col("status_code") == 200))
@@ -71,27 +92,26 @@ def flatten_pages(pages: DataFrame, run_id: int) -> DataFrame:
 
 def page_body_audit(pages: DataFrame) -> DataFrame:
     """Status-200 pages whose body would abort an ingest, with the reason."""
-    audited = ok_pages(pages).select("run_id", "page_url", "fetched_at",
-                                     page_problem(F.col("body")).alias("problem"))
-    return audited.filter(F.col("problem").isNotNull())
+    ok = pages.filter(F.col("status_code") == 200)
+    flagged = digested(ok, page_problem(F.col("body")).alias("problem"))
+    bad = distinct_digests(flagged.filter(F.col("problem").isNotNull()))
+    return bad.select("run_id", "page_url", "fetched_at", "problem")
 
 
 def run_counts(pages: DataFrame) -> DataFrame:
     """Responses, good pages, records, distinct keys and unreadable pages per run and entity."""
-    rows = responses(pages).select("run_id", "entity_type", "status_code", "page_url",
-                                   "seed_url", "page_no", "fetched_at",
-                                   parse_page(F.col("body")).alias("page"), "body")
+    page = parse_page(F.col("body"))
     ok = F.col("status_code") == 200
-    readable = ok & F.col("page.results").isNotNull()
+    readable = ok & page["results"].isNotNull()
+    facts = digested(pages, ok.alias("ok"), readable.alias("readable"),
+                     F.when(readable, record_keys(page)).alias("keys"))
+    rows = distinct_digests(facts)
     per_page = rows.groupBy("run_id", "entity_type").agg(
         F.count(F.lit(1)).alias("responses"),
-        F.count_if(ok).alias("ok_pages"),
-        F.sum(F.when(readable, F.size("page.results")).otherwise(0)).alias("records"),
-        F.count_if(ok & ~readable).alias("unreadable_pages"))
-    recs = rows.filter(readable).select("run_id", "entity_type",
-                                        F.explode("page.results").alias("record_json"))
-    keys = recs.select("run_id", "entity_type", url_key(record_url(F.col("record_json"))).alias("k")
-                       ).filter(F.col("k").isNotNull())
+        F.count_if("ok").alias("ok_pages"),
+        F.sum(F.coalesce(F.size("keys"), F.lit(0))).alias("records"),
+        F.count_if(F.col("ok") & ~F.col("readable")).alias("unreadable_pages"))
+    keys = rows.select("run_id", "entity_type", F.explode("keys").alias("k")).filter(F.col("k").isNotNull())
     distinct = keys.groupBy("run_id", "entity_type").agg(F.count_distinct("k").alias("distinct_keys"))
     out = per_page.join(distinct, ["run_id", "entity_type"], "left")
     return out.select("run_id", "entity_type",
@@ -101,26 +121,23 @@ def run_counts(pages: DataFrame) -> DataFrame:
 
 def failed_fetches(pages: DataFrame) -> DataFrame:
     """Failed responses, and whether the same run later fetched the page successfully."""
-    rows = responses(pages)
-    failed = rows.filter(F.col("status_code") != 200).select("run_id", "page_url", "fetched_at",
-                                                             "status_code")
-    last_ok = rows.filter(F.col("status_code") == 200).groupBy("run_id", "page_url").agg(
+    failed = distinct_digests(digested(pages.filter(F.col("status_code") != 200))).select(
+        "run_id", "page_url", "fetched_at", "status_code")
+    last_ok = pages.filter(F.col("status_code") == 200).groupBy("run_id", "page_url").agg(
         F.max("fetched_at").alias("_last_ok"))
     joined = failed.join(last_ok, ["run_id", "page_url"], "left")
     return joined.select("run_id", "page_url", "fetched_at", "status_code",
                          F.coalesce(F.col("_last_ok") > F.col("fetched_at"), F.lit(False)).alias("recovered"))
 
 
-def keyed_records(pages: DataFrame) -> DataFrame:
-    """Records of readable status-200 pages with their landing key (records without url skipped)."""
-    recs = page_records(ok_pages(pages), strict=False)
-    keyed = recs.withColumn("record_key", url_key(record_url(F.col("record_json"))))
-    return keyed.filter(F.col("record_key").isNotNull())
-
-
 def duplicate_records_in_run(pages: DataFrame) -> DataFrame:
     """Records served more than once within one run, with the number of pages involved."""
-    counts = keyed_records(pages).groupBy("run_id", "entity_type", "record_key").agg(
+    page = parse_page(F.col("body"))
+    ok = pages.filter(F.col("status_code") == 200)
+    facts = distinct_digests(digested(ok, record_keys(page).alias("keys")).filter(F.col("keys").isNotNull()))
+    keyed = facts.select("run_id", "entity_type", "page_url", F.explode("keys").alias("record_key")).filter(
+        F.col("record_key").isNotNull())
+    counts = keyed.groupBy("run_id", "entity_type", "record_key").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("page_url").alias("pages"))
     return counts.filter(F.col("n") >= 2).select(
         "run_id", "entity_type", "record_key", F.col("n").cast("bigint"), F.col("pages").cast("bigint"))
@@ -144,10 +161,11 @@ def record_changes_between_runs(pages: DataFrame, runs: DataFrame) -> DataFrame:
     counted = people_pages.join(F.broadcast(_successful(runs)), "run_id", "left_semi")
     recs = page_records(counted, strict=False).withColumn(
         "source_id", url_key_id(record_url(F.col("record_json")))).filter(F.col("source_id").isNotNull())
-    last = last_per_key(recs.select("run_id", "source_id", "fetched_at", "page_no", "pos", "record_json"),
-                        ["run_id", "source_id"], ["fetched_at", "page_no", "pos"])
     schema = "struct<" + ", ".join(f"{f} string" for f in COMPARED_FIELDS) + ">"
-    fields = last.select("run_id", "source_id", F.from_json("record_json", schema).alias("r"))
+    parsed = recs.select("run_id", "source_id", "fetched_at", "page_no", "pos",
+                         F.from_json("record_json", schema).alias("r"))
+    fields = last_per_key(parsed, ["run_id", "source_id"], ["fetched_at", "page_no", "pos"]).select(
+        "run_id", "source_id", "r")
     by_key = Window.partitionBy("source_id").orderBy("run_id")
     prev = fields.select("run_id", "source_id", "r",
                          F.lag("run_id").over(by_key).alias("prev_run"),
