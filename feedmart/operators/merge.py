@@ -1,10 +1,13 @@
 """Upsert by natural key: insert new keys, overwrite matches, keep everything else.
 
-The batch (one row per key) and the target meet in one full outer join on the key.
-Presence flags, not ``coalesce``, choose each value, so an incoming null overwrites a
-stored value, and ``updated_at`` moves even when nothing changed. Matched rows keep
-``id`` and ``created_at``; new keys get ``created_at = run_ts`` and ids above the old
-maximum. Rows absent from the batch pass through unchanged; nothing is deleted.
+The target is never shuffled for a merge: it is split by its key against the batch's
+keys (an anti join for the rows that stay as they are, a semi join for the few that
+match), and adaptive execution broadcasts the batch keys when the batch is small, so
+a daily batch against a huge table costs two filtered scans of the table. Only the
+matched rows meet the batch in a join. Incoming values always win, so an incoming
+null overwrites a stored value, and ``updated_at`` moves even when nothing changed.
+Matched rows keep ``id`` and ``created_at``; new keys get ``created_at = run_ts`` and
+ids above the old maximum. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -44,26 +47,24 @@ def upsert(target: DataFrame, batch: DataFrame, columns: Sequence[str], run_ts:
     cols = list(columns)
     order = list(id_order or [key])
     extra = [c for c in order if c != key]
-    t = target.select("id", key, *cols, "created_at", "updated_at").withColumn("_in_t", F.lit(True))
-    b = batch.select(key, *[F.col(c).alias(f"_b_{c}") for c in cols],
-                     *[F.col(c).alias(f"_o_{c}") for c in extra],
-                     (F.col(stamp) if stamp else F.lit(None)).cast("timestamp_ntz").alias("_stamp")
-                     ).withColumn("_in_b", F.lit(True))
+    stamp_col = (F.col(stamp) if stamp else F.lit(None)).cast("timestamp_ntz")
+    incoming = batch.select(key, *cols, *[F.col(c).alias(f"_o_{c}") for c in extra],
+                            stamp_col.alias("_stamp"))
     ts = F.col("_stamp") if stamp else run_ts
-    joined = t.join(b, key, "full_outer")
-    in_t, in_b = F.col("_in_t").isNotNull(), F.col("_in_b").isNotNull()
+    base = target.select("id", key, *cols, "created_at", "updated_at")
+    keys = incoming.select(key)
+    kept = base.join(keys, key, "left_anti").withColumn("action", F.lit("retain"))
+    matched = base.join(keys, key, "left_semi").select(key, "id", "created_at")
+    joined = incoming.join(matched, key, "left")
+    hit = F.col("id").isNotNull()
     merged = joined.select(
-        F.col("id"), F.col(key),
-        *[F.when(in_b, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) for c in cols],
-        F.when(in_t, F.col("created_at")).otherwise(ts).alias("created_at"),
-        F.when(in_b, ts).otherwise(F.col("updated_at")).alias("updated_at"),
-        in_t.alias("_existing"),
-        F.when(in_t & in_b, F.lit("update")).when(in_b, F.lit("insert")).otherwise(
-            F.lit("retain")).alias("action"),
-        *[F.col(f"_o_{c}") for c in extra],
-    )
+        "id", key, *cols,
+        F.when(hit, F.col("created_at")).otherwise(ts).alias("created_at"),
+        ts.alias("updated_at"),
+        F.when(hit, F.lit("update")).otherwise(F.lit("insert")).alias("action"),
+        *[F.col(f"_o_{c}") for c in extra])
     out_cols = ["id", key, *cols, "created_at", "updated_at"] + (["action"] if with_action else [])
-    kept = merged.filter(F.col("_existing")).select(*out_cols)
-    fresh = assign_ids(merged.filter(~F.col("_existing")).drop("id", "_existing"),
+    updated = merged.filter(F.col("action") == "update").select(*out_cols)
+    fresh = assign_ids(merged.filter(F.col("action") == "insert").drop("id"),
                        [f"_o_{c}" if c != key else key for c in order], max_or_zero(target, "id"))
-    return kept.unionByName(fresh.select(*out_cols))
+    return kept.select(*out_cols).unionByName(updated).unionByName(fresh.select(*out_cols))

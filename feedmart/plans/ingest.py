@@ -68,13 +68,24 @@ def fetched_records(pages: DataFrame, run_ids: DataFrame, strict_run: int | None
 
 
 def land(records: DataFrame, landed: DataFrame | None = None) -> DataFrame:
-    """Landing contents after adding ``records`` to what was ``landed`` (last write wins)."""
-    rows = records.select("entity_type", "record_key", "raw_json", *LANDING_ORDER)
+    """Landing contents after adding ``records`` to what was ``landed`` (last write wins).
+
+    Only keys the new records touch are re-decided; the rest of the landing passes
+    through an anti join on the touched keys, without being shuffled.
+    """
+    key = ["entity_type", "record_key"]
+    cols = [*key, "raw_json", *LANDING_ORDER]
+    rows = records.select(*cols)
+    untouched = None
     if landed is not None:
-        rows = landed.select("entity_type", "record_key", "raw_json", *LANDING_ORDER).unionByName(rows)
-    latest = last_per_key(rows, ["entity_type", "record_key"], LANDING_ORDER)
-    return latest.select("entity_type", "record_key",
-                         object_key(F.col("entity_type"), F.col("record_key")).alias("object_key"),
+        old = landed.select(*cols)
+        touched = rows.select(*key).distinct()
+        untouched = old.join(touched, key, "left_anti")
+        rows = old.join(touched, key, "left_semi").unionByName(rows)
+    latest = last_per_key(rows, key, LANDING_ORDER).select(*cols)
+    if untouched is not None:
+        latest = untouched.unionByName(latest)
+    return latest.select(*key, object_key(F.col("entity_type"), F.col("record_key")).alias("object_key"),
                          "raw_json", *LANDING_ORDER)
 
 
