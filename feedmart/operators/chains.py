@@ -85,7 +85,8 @@ def walk_nodes(starts: DataFrame, jumps: JumpTables) -> DataFrame:
     repeated node.
     """
     group = jumps.group
-    lengths = walk_lengths(starts, jumps)
+    lengths = walk_lengths(starts, jumps).checkpoint(eager=True)
+    looping = not lengths.filter(F.col("looped")).isEmpty()
     pos = lengths.select(*group, "start", "D", "looped", "last", F.col("start").alias("node"),
                          F.lit(0).cast("bigint").alias("off"))
     for k in range(jumps.top, -1, -1):
@@ -96,6 +97,9 @@ def walk_nodes(starts: DataFrame, jumps: JumpTables) -> DataFrame:
         pos = pos.unionByName(moved)
         if k % 4 == 0:
             pos = pos.checkpoint(eager=True)
+    if not looping:
+        return pos.select(*group, "start", (F.col("off") + 1).cast("int").alias("hop"), "node",
+                          "looped", "last")
     first_seen = pos.groupBy(*group, "start", "node").agg(F.min("off").alias("_first"))
     repeats = pos.join(first_seen, [*group, "start", "node"]).filter(F.col("off") > F.col("_first"))
     cut = repeats.groupBy(*group, "start").agg(F.min("off").alias("_cut"))

@@ -6,15 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.specs import INPUT_TABLES
 
+# Tables whose rows carry JSON text that most jobs parse row by row.
+JSON_TABLES = ("feed_pages", "raw_staging")
+
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with the table's declared schema.
 
     Declaring the schema keeps the read independent of whatever the files carry and
-    lets Catalyst prune columns and push filters into the Parquet scan.
+    lets Catalyst prune columns and push filters into the Parquet scan. A JSON-heavy
+    table that arrives as fewer splits than the session has cores (one small file,
+    one row group) is spread over all cores, so parsing is not left to one task;
+    filters and column pruning still reach the scan below that step. Inputs stored as
+    many files, as at scale, are left as they are.
     """
     spec = INPUT_TABLES.get(name)
     reader = spark.read
     if spec is not None:
         reader = reader.schema(spec.schema)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if name in JSON_TABLES:
+        df = spread_small(df)
+    return df
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when it has fewer partitions than that."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
