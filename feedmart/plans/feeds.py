@@ -158,7 +158,7 @@ def _successful(runs: DataFrame) -> DataFrame:
 def record_changes_between_runs(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Which compared fields changed for a person between consecutive successful runs."""
     people_pages = pages.filter((F.col("entity_type") == "people") & (F.col("status_code") == 200))
-    counted = people_pages.join(F.broadcast(_successful(runs)), "run_id", "left_semi")
+    counted = people_pages.join(_successful(runs), "run_id", "left_semi")
     recs = page_records(counted, strict=False).withColumn(
         "source_id", url_key_id(record_url(F.col("record_json")))).filter(F.col("source_id").isNotNull())
     schema = "struct<" + ", ".join(f"{f} string" for f in COMPARED_FIELDS) + ">"
