@@ -292,6 +292,12 @@ def approx_distinct_keys_per_run(spark: SparkSession, folder: str) -> DataFrame:
     return feed_plans.approx_distinct_keys_per_run(_read(spark, folder, "feed_pages"))
 
 
+def ingest_run_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fetch run: log state, duration, responses, failures, recoveries and records."""
+    pages, runs = _pages_and_runs(spark, folder)
+    return feed_plans.ingest_run_health(pages, runs)
+
+
 def record_changes_between_runs(spark: SparkSession, folder: str) -> DataFrame:
     pages, runs = _pages_and_runs(spark, folder)
     return feed_plans.record_changes_between_runs(pages, runs)

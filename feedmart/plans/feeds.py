@@ -188,6 +188,29 @@ def stale_people(people: DataFrame, pages: DataFrame, run_id: int) -> DataFrame:
         "source_id", "name", F.col("updated_at").alias("last_updated"))
 
 
+def ingest_run_health(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per ingest run that fetched pages: its log state and duration with fetch statistics.
+
+    Counts as in ``run_counts`` summed over entities, plus the failed responses and how
+    many of them a later successful fetch of the same page recovered.
+    """
+    counts = run_counts(pages).groupBy("run_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("responses", "ok_pages", "records", "unreadable_pages")])
+    failures = failed_fetches(pages).groupBy("run_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("failed_responses"),
+        F.count_if("recovered").cast("bigint").alias("recovered"))
+    log = runs.select("run_id", "state", "started_at",
+                      (F.unix_micros(F.col("ended_at").cast("timestamp_ltz")) -
+                       F.unix_micros(F.col("started_at").cast("timestamp_ltz"))).alias("_us"))
+    joined = counts.join(failures, "run_id", "left").join(log, "run_id", "left")
+    return joined.select(
+        "run_id", "state", "started_at",
+        (F.col("_us") / F.lit(1000000.0)).alias("duration_sec"),
+        "responses", "ok_pages", "records", "unreadable_pages",
+        F.coalesce(F.col("failed_responses"), F.lit(0)).cast("bigint").alias("failed_responses"),
+        F.coalesce(F.col("recovered"), F.lit(0)).cast("bigint").alias("recovered"))
+
+
 # ---------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -266,3 +289,15 @@ WHERE source_id NOT IN (
   SELECT {_KEY_ID} FROM {_RECORDS.format(pages=f"(SELECT * FROM feed_pages WHERE entity_type = 'people' AND run_id = {_LATEST_PEOPLE_RUN})")}
   WHERE {_KEY_ID} IS NOT NULL)
 """
+
+INGEST_RUN_HEALTH_SQL = f"""
+WITH c AS ({RUN_COUNTS_SQL}),
+f AS ({FAILED_FETCHES_SQL})
+SELECT c.run_id, r.state, r.started_at, epoch_us(r.ended_at - r.started_at) / 1000000.0 AS duration_sec,
+       CAST(sum(responses) AS BIGINT) AS responses, CAST(sum(ok_pages) AS BIGINT) AS ok_pages,
+       CAST(sum(records) AS BIGINT) AS records, CAST(sum(unreadable_pages) AS BIGINT) AS unreadable_pages,
+       CAST(coalesce((SELECT count(*) FROM f WHERE f.run_id = c.run_id), 0) AS BIGINT) AS failed_responses,
+       CAST(coalesce((SELECT count(*) FILTER (WHERE recovered) FROM f WHERE f.run_id = c.run_id), 0) AS BIGINT) AS recovered
+FROM c LEFT JOIN ingest_runs r USING (run_id)
+GROUP BY c.run_id, r.state, r.started_at, r.ended_at
+"""

@@ -42,6 +42,7 @@ CASES = [
     (jobs.duplicate_records_in_run, feeds.DUPLICATE_RECORDS_IN_RUN_SQL),
     (jobs.record_changes_between_runs, feeds.RECORD_CHANGES_BETWEEN_RUNS_SQL),
     (jobs.stale_people, feeds.STALE_PEOPLE_SQL),
+    (jobs.ingest_run_health, feeds.INGEST_RUN_HEALTH_SQL),
     (jobs.ingest_people, ingest.INGEST_PEOPLE_SQL),
     (jobs.ingest_planets, ingest.INGEST_PLANETS_SQL),
     (jobs.land_raw_records, ingest.LAND_RAW_RECORDS_SQL),
