@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.operators.surrogate import assign_ids, max_or_zero
+from feedmart.session import ensure_checkpoint_dir
 
 
 def match_keys(target: DataFrame, batch: DataFrame, key: str = "source_id") -> DataFrame:
@@ -48,8 +49,11 @@ def upsert(target: DataFrame, batch: DataFrame, columns: Sequence[str], run_ts:
     order = list(id_order or [key])
     extra = [c for c in order if c != key]
     stamp_col = (F.col(stamp) if stamp else F.lit(None)).cast("timestamp_ntz")
+    # the batch feeds three branches (two key sets and the values); materialise it once
+    # in the shared checkpoint folder instead of recomputing (and re-parsing) it
+    ensure_checkpoint_dir(batch.sparkSession)
     incoming = batch.select(key, *cols, *[F.col(c).alias(f"_o_{c}") for c in extra],
-                            stamp_col.alias("_stamp"))
+                            stamp_col.alias("_stamp")).checkpoint(eager=True)
     ts = F.col("_stamp") if stamp else run_ts
     base = target.select("id", key, *cols, "created_at", "updated_at")
     keys = incoming.select(key)
