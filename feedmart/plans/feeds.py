@@ -301,3 +301,11 @@ SELECT c.run_id, r.state, r.started_at, epoch_us(r.ended_at - r.started_at) / 10
 FROM c LEFT JOIN ingest_runs r USING (run_id)
 GROUP BY c.run_id, r.state, r.started_at, r.ended_at
 """
+
+
+FLATTEN_PAGES_SQL = f"""
+SELECT run_id, entity_type, seed_url, page_no, fetched_at, CAST(pos AS INTEGER) AS pos,
+       CAST(json_extract(body, '$.results[' || pos || ']') AS VARCHAR) AS record_json
+FROM (SELECT *, unnest(range(CAST(json_array_length(CASE WHEN json_valid(body) THEN body END, '$.results') AS BIGINT))) AS pos
+      FROM (SELECT DISTINCT * FROM feed_pages WHERE status_code = 200 AND run_id = {_LATEST_PEOPLE_RUN}))
+"""

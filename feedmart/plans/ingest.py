@@ -418,3 +418,6 @@ SELECT CAST((SELECT max(staging_id) FROM raw_staging)
        (SELECT started_at FROM ingest_runs WHERE run_id = {_latest_run_sql('people')}) AS loaded_at
 FROM (SELECT DISTINCT * FROM {_records_sql("run_id = " + _latest_run_sql('people'))})
 """
+
+# Resuming a run gives what one uninterrupted run gives.
+RESUME_INGEST_SQL = INGEST_PEOPLE_SQL

@@ -61,3 +61,29 @@ def refresh_marts(warehouse: Warehouse, run_ts) -> DataFrame:
         F.lit(name).alias("mart"), F.col("row_count").cast("bigint"))
         for name, (spec, _) in MART_BUILDERS.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB): the given tables exist, the three marts are created empty.
+
+ENSURE_TABLES_SQL = """
+SELECT 'people' AS table_name, true AS existed, CAST(count(*) AS BIGINT) AS row_count FROM people
+UNION ALL SELECT 'planets', true, CAST(count(*) AS BIGINT) FROM planets
+UNION ALL SELECT 'raw_staging', true, CAST(count(*) AS BIGINT) FROM raw_staging
+UNION ALL SELECT 'dm_gender_stats', false, CAST(0 AS BIGINT)
+UNION ALL SELECT 'dm_top_characters', false, CAST(0 AS BIGINT)
+UNION ALL SELECT 'dm_eye_color_stats', false, CAST(0 AS BIGINT)
+"""
+
+
+def _count_sql(sql: str) -> str:
+    return f"SELECT CAST(count(*) AS BIGINT) FROM ({sql})"
+
+
+REFRESH_MARTS_SQL = f"""
+SELECT 'dm_gender_stats' AS mart, ({_count_sql(marts.GENDER_PROFILE_SQL)}) AS row_count
+UNION ALL SELECT 'dm_top_characters', ({_count_sql(marts.CHARACTER_LEADERBOARDS_SQL)})
+UNION ALL SELECT 'dm_eye_color_stats', ({_count_sql(marts.EYE_COLOR_SHARES_SQL)})
+"""
+
+PUBLISH_TABLE_VERSION_SQL = "SELECT * FROM people"

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from feedmart import jobs
-from feedmart.plans import batch, chains, feeds, ingest, people, staging
+from feedmart.plans import batch, chains, feeds, ingest, people, staging, warehouse
+from feedmart.sources import jdbc
 from feedmart.streaming import reference_sql
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
@@ -49,6 +50,12 @@ CASES = [
     (jobs.replay_landing_history, ingest.REPLAY_LANDING_HISTORY_SQL),
     (jobs.stage_raw_payloads, ingest.STAGE_RAW_PAYLOADS_SQL),
     (jobs.walk_page_chains, chains.WALK_PAGE_CHAINS_SQL),
+    (jobs.ensure_tables, warehouse.ENSURE_TABLES_SQL),
+    (jobs.refresh_marts, warehouse.REFRESH_MARTS_SQL),
+    (jobs.publish_table_version, warehouse.PUBLISH_TABLE_VERSION_SQL),
+    (jobs.warehouse_roundtrip, jdbc.WAREHOUSE_ROUNDTRIP_SQL),
+    (jobs.resume_ingest, ingest.RESUME_INGEST_SQL),
+    (jobs.flatten_pages, feeds.FLATTEN_PAGES_SQL),
     (jobs.stream_latest_payloads, reference_sql.STREAM_LATEST_PAYLOADS_SQL),
     (jobs.fetch_rate_windows, reference_sql.FETCH_RATE_WINDOWS_SQL),
     (jobs.stream_ingest_pages, reference_sql.STREAM_INGEST_PAGES_SQL),
@@ -61,9 +68,11 @@ def test_query_matches_sql(spark, small, job, sql):
     assert_same_rows(job(spark, small), duck(small).execute(sql).fetchall())
 
 
+# on the irregular rows these runs hold malformed pages or contract violations, and the
+# jobs rightly fail instead of loading
 ODD_SAFE = [c for c in CASES if c[0] not in (
-    jobs.upsert_people_batch, jobs.ingest_people, jobs.land_raw_records,
-    jobs.replay_landing_history, jobs.stage_raw_payloads)]
+    jobs.upsert_people_batch, jobs.ingest_people, jobs.land_raw_records, jobs.resume_ingest,
+    jobs.replay_landing_history, jobs.stage_raw_payloads, jobs.flatten_pages)]
 
 
 @pytest.mark.parametrize("job,sql", ODD_SAFE, ids=[c[0].__name__ for c in ODD_SAFE])
