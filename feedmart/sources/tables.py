@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.specs import INPUT_TABLES
 
-# Tables whose rows carry JSON text that most jobs parse row by row.
-JSON_TABLES = ("feed_pages", "raw_staging")
+# Tables whose rows carry large JSON bodies that most jobs parse row by row (staged
+# payloads are small enough that spreading them costs more than it saves).
+JSON_TABLES = ("feed_pages",)
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
