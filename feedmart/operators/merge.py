@@ -35,7 +35,7 @@ def match_keys(target: DataFrame, batch: DataFrame, key: str = "source_id") -> D
 
 def upsert(target: DataFrame, batch: DataFrame, columns: Sequence[str], run_ts: Column | None,
            key: str = "source_id", with_action: bool = False, stamp: str | None = None,
-           id_order: Sequence[str] | None = None) -> DataFrame:
+           id_order: Sequence[str] | None = None, materialize: bool = False) -> DataFrame:
     """Merge ``batch`` (unique ``key``) into ``target``; see the module notes.
 
     ``columns`` are the value columns taken from the batch. The result has the
@@ -43,17 +43,18 @@ def upsert(target: DataFrame, batch: DataFrame, columns: Sequence[str], run_ts:
     with ``with_action`` also ``action`` (insert, update or retain). With ``stamp``
     the batch column of that name gives each row's own write time instead of
     ``run_ts``. New keys get ids in the order of ``id_order`` (batch columns,
-    default the key).
+    default the key). ``materialize`` checkpoints the batch once first; use it for
+    batches that are expensive to compute, since the batch feeds three branches.
     """
     cols = list(columns)
     order = list(id_order or [key])
     extra = [c for c in order if c != key]
     stamp_col = (F.col(stamp) if stamp else F.lit(None)).cast("timestamp_ntz")
-    # the batch feeds three branches (two key sets and the values); materialise it once
-    # in the shared checkpoint folder instead of recomputing (and re-parsing) it
-    ensure_checkpoint_dir(batch.sparkSession)
     incoming = batch.select(key, *cols, *[F.col(c).alias(f"_o_{c}") for c in extra],
-                            stamp_col.alias("_stamp")).checkpoint(eager=True)
+                            stamp_col.alias("_stamp"))
+    if materialize:
+        ensure_checkpoint_dir(batch.sparkSession)
+        incoming = incoming.checkpoint(eager=True)
     ts = F.col("_stamp") if stamp else run_ts
     base = target.select("id", key, *cols, "created_at", "updated_at")
     keys = incoming.select(key)

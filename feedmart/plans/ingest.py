@@ -200,7 +200,8 @@ def load_run(warehouse: Warehouse, target: DataFrame, spec: TableSpec, run_id: i
     """Upsert every landed record of ``spec`` into ``target`` and publish the table."""
     landing = warehouse.read(LANDING.name, LANDING)
     rows = normalize(landing, spec)
-    merged = upsert(target, rows, value_columns(spec), run_ts.cast("timestamp_ntz"), with_action=True)
+    merged = upsert(target, rows, value_columns(spec), run_ts.cast("timestamp_ntz"), with_action=True,
+                    materialize=True)
     loaded = Observation("loaded")
     merged = merged.observe(loaded, F.count_if(F.col("action") != "retain").alias("loaded"),
                             F.count_if(F.col("action") == "insert").alias("inserted"),

@@ -49,7 +49,7 @@ def people_from_state(base: DataFrame, state: DataFrame, runs: DataFrame, spec:
     last_ts = runs.filter(F.col("run_id") == last_run).select(F.max("started_at")).scalar().cast("timestamp_ntz")
     incoming = values.join(per_key, "source_id").join(started, "first_run")
     merged = upsert(base, incoming, value_columns(spec), None, stamp="first_ts",
-                    id_order=["first_run", "source_id"], with_action=True)
+                    id_order=["first_run", "source_id"], with_action=True, materialize=True)
     # every landed key was reloaded by the last counted run
     return merged.select("id", "source_id", *value_columns(spec), "created_at",
                          F.when(F.col("action") != "retain", last_ts).otherwise(
