@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.functions.json import is_valid_json, page_problem, parse_page
+from feedmart.functions.json import page_problem, parse_page
 from feedmart.functions.keys import url_key, url_key_id
 from feedmart.operators.dedupe import last_per_key
 from feedmart.operators.sketches import approx_distinct
