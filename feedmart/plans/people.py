@@ -202,3 +202,10 @@ INCREMENTAL_PEOPLE_EXPORT_SQL = """
 SELECT * FROM people
 WHERE updated_at > (SELECT max(updated_at) - INTERVAL 30 DAY FROM people)
 """
+
+EXPORT_PEOPLE_JSON_SQL = """
+SELECT source_id, CAST(to_json({'source_id': source_id, 'name': name, 'height': height, 'mass': mass,
+  'hair_color': hair_color, 'skin_color': skin_color, 'eye_color': eye_color, 'birth_year': birth_year,
+  'gender': gender, 'homeworld_id': homeworld_id}) AS VARCHAR) AS doc
+FROM people
+"""

@@ -21,6 +21,7 @@ CASES = [
     (jobs.parse_measures, people.PARSE_MEASURES_SQL),
     (jobs.measure_parse_audit, people.MEASURE_PARSE_AUDIT_SQL),
     (jobs.incremental_people_export, people.INCREMENTAL_PEOPLE_EXPORT_SQL),
+    (jobs.export_people_json, people.EXPORT_PEOPLE_JSON_SQL),
     (jobs.check_required_columns, batch.CHECK_REQUIRED_COLUMNS_SQL),
     (jobs.check_unique_keys, batch.CHECK_UNIQUE_KEYS_SQL),
     (jobs.check_column_bounds, batch.CHECK_COLUMN_BOUNDS_SQL),
