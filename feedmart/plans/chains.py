@@ -120,3 +120,24 @@ SELECT w.run_id, w.seed_url, CAST(w.hop AS INTEGER) AS hop, w.node AS page_url,
 FROM w JOIN m ON m.run_id = w.run_id AND m.seed_url = w.seed_url AND m.node = w.node
        JOIN s ON s.run_id = w.run_id AND s.seed_url = w.seed_url
 """
+
+RESUME_POINTS_SQL = f"""
+WITH RECURSIVE {_NODES.strip()},
+w(run_id, seed_url, hop, node, seen) AS (
+  SELECT run_id, seed_url, 1, node, [node] FROM m WHERE node = seed_url
+  UNION ALL
+  SELECT w.run_id, w.seed_url, w.hop + 1, t.node, list_append(w.seen, t.node)
+  FROM w JOIN m c ON c.run_id = w.run_id AND c.seed_url = w.seed_url AND c.node = w.node
+         JOIN m t ON t.run_id = w.run_id AND t.seed_url = w.seed_url AND t.node = c.nxt
+  WHERE NOT list_contains(w.seen, t.node)),
+e AS (SELECT run_id, seed_url, arg_max(node, hop) AS last, max(hop) AS hops FROM w GROUP BY ALL),
+s AS (SELECT e.*, c.readable, c.nxt, (c.readable AND c.nxt IS NULL) AS complete
+      FROM e JOIN m c ON c.run_id = e.run_id AND c.seed_url = e.seed_url AND c.node = e.last),
+st AS (SELECT d.run_id, d.seed_url, s.last, s.hops, s.readable, s.nxt, coalesce(s.complete, false) AS complete
+       FROM (SELECT DISTINCT run_id, seed_url FROM feed_pages) d LEFT JOIN s USING (run_id, seed_url)),
+r AS (SELECT coalesce((SELECT max(run_id) FROM st WHERE NOT complete), (SELECT max(run_id) FROM feed_pages)) AS run)
+SELECT seed_url, last AS last_page_url,
+       CASE WHEN last IS NULL THEN seed_url WHEN readable THEN nxt END AS resume_url,
+       CAST(coalesce(hops, 0) AS INTEGER) AS hops
+FROM st WHERE run_id = (SELECT run FROM r) AND NOT complete
+"""

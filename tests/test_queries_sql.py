@@ -51,6 +51,7 @@ CASES = [
     (jobs.replay_landing_history, ingest.REPLAY_LANDING_HISTORY_SQL),
     (jobs.stage_raw_payloads, ingest.STAGE_RAW_PAYLOADS_SQL),
     (jobs.walk_page_chains, chains.WALK_PAGE_CHAINS_SQL),
+    (jobs.resume_points, chains.RESUME_POINTS_SQL),
     (jobs.ensure_tables, warehouse.ENSURE_TABLES_SQL),
     (jobs.refresh_marts, warehouse.REFRESH_MARTS_SQL),
     (jobs.publish_table_version, warehouse.PUBLISH_TABLE_VERSION_SQL),
