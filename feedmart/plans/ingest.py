@@ -28,6 +28,7 @@ from feedmart.operators.dedupe import last_per_key
 from feedmart.operators.merge import upsert
 from feedmart.operators.surrogate import assign_ids
 from feedmart.plans.feeds import PAGE_COLUMNS, record_url
+from feedmart.session import ensure_checkpoint_dir
 from feedmart.sources.warehouse import Warehouse
 from feedmart.specs import LANDING, PEOPLE, PLANETS, TableSpec
 
@@ -67,26 +68,31 @@ def fetched_records(pages: DataFrame, run_ids: DataFrame, strict_run: int | None
                         *LANDING_ORDER)
 
 
-def land(records: DataFrame, landed: DataFrame | None = None) -> DataFrame:
+def land(records: DataFrame, landed: DataFrame | None = None, first_run: bool = False) -> DataFrame:
     """Landing contents after adding ``records`` to what was ``landed`` (last write wins).
 
     Only keys the new records touch are re-decided; the rest of the landing passes
-    through an anti join on the touched keys, without being shuffled.
+    through an anti join on the touched keys, without being shuffled. With
+    ``first_run`` the earliest run that fetched each key is added, from the same
+    aggregation (``landed`` must then carry ``first_run`` too).
     """
     key = ["entity_type", "record_key"]
     cols = [*key, "raw_json", *LANDING_ORDER]
-    rows = records.select(*cols)
+    firsts = ["first_run"] if first_run else []
+    rows = records.select(*cols, *([F.col("run_id").alias("first_run")] if first_run else []))
     untouched = None
     if landed is not None:
-        old = landed.select(*cols)
+        old = landed.select(*cols, *firsts)
         touched = rows.select(*key).distinct()
         untouched = old.join(touched, key, "left_anti")
         rows = old.join(touched, key, "left_semi").unionByName(rows)
-    latest = last_per_key(rows, key, LANDING_ORDER).select(*cols)
+    extra = [F.min("first_run").alias("first_run")] if first_run else []
+    latest = last_per_key(rows, key, LANDING_ORDER, extra=extra,
+                          payload=["raw_json", *LANDING_ORDER]).select(*cols, *firsts)
     if untouched is not None:
         latest = untouched.unionByName(latest)
     return latest.select(*key, object_key(F.col("entity_type"), F.col("record_key")).alias("object_key"),
-                         "raw_json", *LANDING_ORDER)
+                         "raw_json", *LANDING_ORDER, *firsts)
 
 
 # -- normalisation ------------------------------------------------------------------
@@ -256,16 +262,19 @@ def replayed_table(pages: DataFrame, runs: DataFrame, spec: TableSpec) -> DataFr
     ``spec``'s pages: each key carries its last landed record; created_at is the start
     of the first run that fetched the key, updated_at the start of the last counted
     run (every run reloads all landed keys), and ids grow with created_at. It is
-    computed in one pass instead of one pass per run.
+    computed in one pass instead of one pass per run; the landing (with each key's
+    first run) is materialised once and feeds both the values and the first runs.
     """
     ok_runs = runs.filter(F.col("state") == "success").select("run_id", "started_at")
     ent_pages = pages.filter((F.col("entity_type") == spec.name) & (F.col("status_code") == 200))
     counted = ent_pages.select("run_id").distinct().join(ok_runs, "run_id")
     # each counted run is the run being ingested at its turn, so every page is checked
     records = _strict_records(ent_pages, counted.select("run_id"))
-    values = normalize(checked_landing(land(records), spec), spec)
-    firsts = records.select(_integer_key(F.col("record_key")).alias("source_id"), "run_id").groupBy(
-        "source_id").agg(F.min("run_id").alias("first_run"))
+    ensure_checkpoint_dir(pages.sparkSession)
+    landing = checked_landing(land(records, first_run=True), spec).checkpoint(eager=True)
+    values = normalize(landing, spec)
+    firsts = landing.select(_integer_key(F.col("record_key")).alias("source_id"), "first_run").groupBy(
+        "source_id").agg(F.min("first_run").alias("first_run"))
     started = counted.select(F.col("run_id").alias("first_run"), F.col("started_at").alias("created_at"))
     last_ts = counted.select(F.max("started_at")).scalar()
     rows = values.join(firsts, "source_id").join(started, "first_run")

@@ -15,9 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.operators.dedupe import last_per_key
 from feedmart.operators.merge import upsert
-from feedmart.plans.ingest import LANDING_ORDER, fetched_records, normalize, value_columns
+from feedmart.plans.ingest import fetched_records, land, normalize, value_columns
 from feedmart.sources.warehouse import Warehouse
 from feedmart.specs import FEED_PAGES, PEOPLE, TableSpec
 from feedmart.streaming.common import file_stream, run_to_end
@@ -27,13 +26,7 @@ STATE = "landing_state"
 
 def merge_landing_state(state: DataFrame | None, records: DataFrame) -> DataFrame:
     """Last record and first run per landing key, after adding ``records``."""
-    rows = records.select("entity_type", "record_key", "raw_json", *LANDING_ORDER,
-                          F.col("run_id").alias("first_run"))
-    if state is not None:
-        rows = state.select(*rows.columns).unionByName(rows)
-    firsts = rows.groupBy("entity_type", "record_key").agg(F.min("first_run").alias("first_run"))
-    lasts = last_per_key(rows.drop("first_run"), ["entity_type", "record_key"], LANDING_ORDER)
-    return lasts.join(firsts, ["entity_type", "record_key"])
+    return land(records, state, first_run=True)
 
 
 def people_from_state(base: DataFrame, state: DataFrame, runs: DataFrame, spec: TableSpec) -> DataFrame:
