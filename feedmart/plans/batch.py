@@ -61,6 +61,8 @@ def latest_loadable_run(batch: DataFrame, runs: DataFrame) -> int:
     """The newest batch run whose run log says success (a small parameter lookup)."""
     ok = runs.filter(F.col("state") == "success").select("run_id")
     row = batch.select("run_id").distinct().join(ok, "run_id").agg(F.max("run_id")).first()
+    if row[0] is None:
+        raise ValueError("no batch run is logged as successful")
     return int(row[0])
 
 
