@@ -74,3 +74,26 @@ def test_fetch_windows_count_late_rows(spark, scratch, tiny):
     distinct = pages.dropDuplicates()
     total = distinct.count()
     assert got.agg(F.sum(F.col("ok") + F.col("failed"))).first()[0] == total
+
+
+def test_gender_stream_survives_restart(spark, scratch, tiny):
+    from feedmart.streaming.gender_profile import stream_gender_profile
+    from feedmart.streaming.reference_sql import STREAM_GENDER_PROFILE_SQL
+    from tests.conftest import duck
+    from tests.helpers import assert_same_rows
+
+    batch = read_input(spark, tiny, "people_batch")
+    dirs = _split(batch, f"{scratch}/parts", 3, [F.col("run_id").desc(), "seq"])
+    inbox, wh, ckpt = f"{scratch}/inbox", Warehouse(spark, f"{scratch}/wh"), f"{scratch}/ckpt"
+    people, runs = read_input(spark, tiny, "people"), read_input(spark, tiny, "ingest_runs")
+    _arrive(dirs[:2], inbox)
+    stream_gender_profile(spark, inbox, people, runs, wh, ckpt)
+    _arrive(dirs[2:], inbox)
+    got = stream_gender_profile(spark, inbox, people, runs, wh, ckpt)
+    assert_same_rows(got, duck(tiny).execute(STREAM_GENDER_PROFILE_SQL).fetchall())
+    rejected = {r.run_id for r in wh.read("rejected_runs").collect()}
+    bad = {r[0] for r in duck(tiny).execute(
+        "SELECT DISTINCT run_id FROM people_batch WHERE name IS NULL OR length(name) > 255 "
+        "OR length(height) > 20 OR length(mass) > 20 OR length(birth_year) > 20 OR length(gender) > 20 "
+        "OR length(hair_color) > 50 OR length(skin_color) > 50 OR length(eye_color) > 50").fetchall()}
+    assert rejected == bad
