@@ -35,7 +35,8 @@ def match_keys(target: DataFrame, batch: DataFrame, key: str = "source_id") -> D
 
 def upsert(target: DataFrame, batch: DataFrame, columns: Sequence[str], run_ts: Column | None,
            key: str = "source_id", with_action: bool = False, stamp: str | None = None,
-           id_order: Sequence[str] | None = None, materialize: bool = False) -> DataFrame:
+           id_order: Sequence[str] | None = None, materialize: bool = False,
+           id_floor: Column | None = None) -> DataFrame:
     """Merge ``batch`` (unique ``key``) into ``target``; see the module notes.
 
     ``columns`` are the value columns taken from the batch. The result has the
@@ -43,8 +44,9 @@ def upsert(target: DataFrame, batch: DataFrame, columns: Sequence[str], run_ts:
     with ``with_action`` also ``action`` (insert, update or retain). With ``stamp``
     the batch column of that name gives each row's own write time instead of
     ``run_ts``. New keys get ids in the order of ``id_order`` (batch columns,
-    default the key). ``materialize`` checkpoints the batch once first; use it for
-    batches that are expensive to compute, since the batch feeds three branches.
+    default the key), above ``id_floor`` (default the target's greatest id).
+    ``materialize`` checkpoints the batch once first; use it for batches that are
+    expensive to compute, since the batch feeds three branches.
     """
     cols = list(columns)
     order = list(id_order or [key])
@@ -71,5 +73,6 @@ def upsert(target: DataFrame, batch: DataFrame, columns: Sequence[str], run_ts:
     out_cols = ["id", key, *cols, "created_at", "updated_at"] + (["action"] if with_action else [])
     updated = merged.filter(F.col("action") == "update").select(*out_cols)
     fresh = assign_ids(merged.filter(F.col("action") == "insert").drop("id"),
-                       [f"_o_{c}" if c != key else key for c in order], max_or_zero(target, "id"))
+                       [f"_o_{c}" if c != key else key for c in order],
+                       id_floor if id_floor is not None else max_or_zero(target, "id"))
     return kept.select(*out_cols).unionByName(updated).unionByName(fresh.select(*out_cols))

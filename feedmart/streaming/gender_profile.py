@@ -1,12 +1,19 @@
 """Keeping the gender mart current while incoming batches stream in.
 
-Each micro-batch appends its rows to a batch history; rows are identified by
-(run_id, seq), so a replayed batch only adds copies that the reader drops. A run
-loads when none of its rows breaks the people contract; runs with violations are
-skipped whole and listed in a rejected-runs table. Merging the loadable runs in
-ascending run order with the last seq of a key winning equals taking, per key, the
-row with the greatest (run_id, seq); the merged people table (the job's state) and
-the mart are then published as new versions.
+A run loads when none of its rows breaks the people contract; runs with violations
+are skipped whole and listed in a rejected-runs table. Merging the loadable runs in
+ascending run order, the last seq of a key winning, equals taking per key the row
+with the greatest (run_id, seq) among loadable runs. The stream keeps three state
+tables, each merged per micro-batch with work proportional to the batch:
+
+* ``run_flags``  - per run, whether any of its rows breaks the contract (merged with
+  OR, so a replayed batch changes nothing);
+* ``key_rows``   - per (source_id, run_id), the row with the greatest seq (only the
+  pairs a batch touches are re-decided);
+* ``people``     - the merged table; only keys in the batch, and keys of runs that the
+  batch just turned invalid, are recomputed, the rest pass through an anti join.
+
+The mart is then re-aggregated from the merged table (one narrow aggregation).
 """
 
 from __future__ import annotations
@@ -14,42 +21,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.operators.contracts import any_violation
 from feedmart.operators.dedupe import last_per_key
 from feedmart.operators.merge import upsert
-from feedmart.plans.batch import BATCH_REQUIRED, UPSERT_COLUMNS
-from feedmart.operators.contracts import any_violation
 from feedmart.operators.profile import grouped_profile
+from feedmart.operators.surrogate import max_or_zero
+from feedmart.plans.batch import BATCH_REQUIRED, UPSERT_COLUMNS
 from feedmart.sources.warehouse import Warehouse
 from feedmart.specs import PEOPLE, PEOPLE_BATCH, PEOPLE_LENGTHS
 from feedmart.streaming.common import file_stream, run_to_end
 
-HISTORY = "batch_history"
+RUN_FLAGS = "run_flags"
+KEY_ROWS = "key_rows"
 REJECTED = "rejected_runs"
 MART = "gender_profile"
+PAIR = ["source_id", "run_id"]
 
 
-def merged_people(base: DataFrame, history: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """People after all loadable runs, and the rejected runs with their violation counts."""
-    rows = history.dropDuplicates(["run_id", "seq"])
-    flagged = rows.withColumn("_bad", any_violation(BATCH_REQUIRED, PEOPLE_LENGTHS))
-    per_run = flagged.groupBy("run_id").agg(F.count_if("_bad").alias("violations"))
-    rejected = per_run.filter(F.col("violations") > 0)
-    good = rows.join(rejected.select("run_id"), "run_id", "left_anti")
-    latest = last_per_key(good.select("source_id", "run_id", "seq", *UPSERT_COLUMNS),
-                          ["source_id"], ["run_id", "seq"])
-    run_ts = runs.select("run_id", "started_at")
-    incoming = latest.join(run_ts, "run_id", "left")
-    merged = _merge(base, incoming)
-    return merged, rejected
+def gender_profile_rows(people: DataFrame) -> DataFrame:
+    return grouped_profile(people, "gender", "gender")
 
 
-def _merge(base: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert where each key's write time is the start of the run that last wrote it."""
-    return upsert(base, incoming, UPSERT_COLUMNS, None, stamp="started_at")
+def merge_flags(old: DataFrame | None, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Run flags after the batch, and the runs the batch turned from loadable to rejected."""
+    new = rows.groupBy("run_id").agg(
+        F.max(any_violation(BATCH_REQUIRED, PEOPLE_LENGTHS).cast("int")).alias("bad"))
+    if old is None:
+        return new, new.limit(0).select("run_id")
+    merged = old.unionByName(new).groupBy("run_id").agg(F.max("bad").alias("bad"))
+    flipped = new.filter(F.col("bad") == 1).join(old.filter(F.col("bad") == 0).select("run_id"),
+                                                 "run_id", "left_semi").select("run_id")
+    return merged, flipped
 
 
-def gender_profile_rows(people: DataFrame) -> DataFrame:
-    return grouped_profile(people, "gender", "gender")
+def merge_key_rows(old: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Per (source_id, run_id) the row with the greatest seq, after the batch."""
+    cols = [*PAIR, "seq", *UPSERT_COLUMNS]
+    fresh = last_per_key(rows.select(*cols), PAIR, ["seq"])
+    if old is None:
+        return fresh
+    touched = fresh.select(*PAIR)
+    kept = old.join(touched, PAIR, "left_anti")
+    redo = last_per_key(old.join(touched, PAIR, "left_semi").unionByName(fresh.select(*old.columns)),
+                        PAIR, ["seq"])
+    return kept.unionByName(redo.select(*old.columns))
+
+
+def merge_people(base: DataFrame, current: DataFrame, key_rows: DataFrame, flags: DataFrame,
+                 affected: DataFrame, runs: DataFrame) -> DataFrame:
+    """The merged table with the affected keys recomputed from the loadable runs."""
+    good = flags.filter(F.col("bad") == 0).select("run_id")
+    candidates = key_rows.join(affected, "source_id", "left_semi").join(good, "run_id", "left_semi")
+    best = last_per_key(candidates, ["source_id"], ["run_id", "seq"]).join(
+        runs.select("run_id", "started_at"), "run_id", "left")
+    base_rows = base.join(affected, "source_id", "left_semi")
+    # keys added by earlier batches keep their id while some loadable row still backs them
+    added = (current.join(affected, "source_id", "left_semi")
+             .join(base.select("source_id"), "source_id", "left_anti")
+             .join(best.select("source_id"), "source_id", "left_semi"))
+    floor = F.greatest(max_or_zero(base, "id"), max_or_zero(current, "id"))
+    recomputed = upsert(base_rows.unionByName(added), best, UPSERT_COLUMNS, None, stamp="started_at",
+                        id_floor=floor)
+    return current.join(affected, "source_id", "left_anti").unionByName(recomputed.select(*current.columns))
 
 
 def stream_gender_profile(spark: SparkSession, source: str, base: DataFrame, runs: DataFrame,
@@ -59,12 +92,26 @@ def stream_gender_profile(spark: SparkSession, source: str, base: DataFrame, run
     batches = file_stream(spark, PEOPLE_BATCH, source, files_per_batch)
     base_people = base.select(*PEOPLE.columns)
 
+    def state(name: str, spec=None) -> DataFrame | None:
+        return warehouse.read(name, spec) if warehouse.exists(name) else None
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append(HISTORY, batch.withColumn("batch_id", F.lit(batch_id)))
-        history = warehouse.read(HISTORY).drop("batch_id")
-        people, rejected = merged_people(base_people, history, runs)
-        warehouse.publish(REJECTED, rejected, tag=str(batch_id))
-        warehouse.publish(PEOPLE.name, people, spec=PEOPLE, tag=str(batch_id))
+        rows = batch.dropDuplicates(["run_id", "seq"])
+        flags, flipped = merge_flags(state(RUN_FLAGS), rows)
+        flipped_runs = flipped.collect()  # at most the runs present in this batch
+        warehouse.publish(RUN_FLAGS, flags, tag=str(batch_id))
+        warehouse.publish(KEY_ROWS, merge_key_rows(state(KEY_ROWS), rows), tag=str(batch_id))
+        key_rows, flags = warehouse.read(KEY_ROWS), warehouse.read(RUN_FLAGS)
+        affected = rows.select("source_id")
+        if flipped_runs:
+            dropped = key_rows.filter(F.col("run_id").isin([r.run_id for r in flipped_runs]))
+            affected = affected.unionByName(dropped.select("source_id"))
+        affected = affected.distinct()
+        current = state(PEOPLE.name, PEOPLE)
+        merged = merge_people(base_people, current if current is not None else base_people,
+                              key_rows, flags, affected, runs)
+        warehouse.publish(PEOPLE.name, merged, spec=PEOPLE, tag=str(batch_id))
+        warehouse.publish(REJECTED, flags.filter(F.col("bad") == 1).select("run_id"), tag=str(batch_id))
         warehouse.publish(MART, gender_profile_rows(warehouse.read(PEOPLE.name, PEOPLE)), tag=str(batch_id))
 
     run_to_end(batches, handle, checkpoint, "append")

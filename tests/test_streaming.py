@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -76,14 +77,20 @@ def test_fetch_windows_count_late_rows(spark, scratch, tiny):
     assert got.agg(F.sum(F.col("ok") + F.col("failed"))).first()[0] == total
 
 
-def test_gender_stream_survives_restart(spark, scratch, tiny):
+@pytest.mark.parametrize("data,order", [
+    ("sf0.001", "by_run"),
+    ("odd", "by_seq"),  # runs span batches; a violating row can arrive after a run was merged
+])
+def test_gender_stream_survives_restart(spark, scratch, data_root, data, order):
     from feedmart.streaming.gender_profile import stream_gender_profile
     from feedmart.streaming.reference_sql import STREAM_GENDER_PROFILE_SQL
     from tests.conftest import duck
     from tests.helpers import assert_same_rows
 
+    tiny = os.path.join(data_root, data)
     batch = read_input(spark, tiny, "people_batch")
-    dirs = _split(batch, f"{scratch}/parts", 3, [F.col("run_id").desc(), "seq"])
+    cols = [F.col("run_id").desc(), "seq"] if order == "by_run" else ["seq", "run_id"]
+    dirs = _split(batch, f"{scratch}/parts", 3, cols)
     inbox, wh, ckpt = f"{scratch}/inbox", Warehouse(spark, f"{scratch}/wh"), f"{scratch}/ckpt"
     people, runs = read_input(spark, tiny, "people"), read_input(spark, tiny, "ingest_runs")
     _arrive(dirs[:2], inbox)
