@@ -4,10 +4,12 @@ Each micro-batch adds its records (status-200 people pages of successful runs) t
 landing state table keyed by record key: the last record by (run, fetch time, page,
 position) wins and the first run that fetched the key is kept. Both are
 order-independent, so rows of a run arriving after rows of later runs change
-nothing, and a replayed batch merges to the same state. The people table is then
-rebuilt from the given base table and the landing state, exactly as applying the
-ingest upsert once per counted run in run order, and published as a new version.
-Unreadable pages of counted runs contribute no records.
+nothing, and a replayed batch merges to the same state. Then only the keys the batch
+touched are normalised again from the landing state and merged into the people
+table, every landed key takes the start of the newest counted run as updated_at, and
+the table is published as a new version. The result equals applying the ingest upsert
+once per counted run in run order. Unreadable pages of counted runs contribute no
+records.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.operators.merge import upsert
+from feedmart.operators.surrogate import assign_ids, max_or_zero
+from feedmart.session import ensure_checkpoint_dir
 from feedmart.plans.ingest import fetched_records, land, normalize, value_columns
 from feedmart.sources.warehouse import Warehouse
 from feedmart.specs import FEED_PAGES, PEOPLE, TableSpec
@@ -29,24 +32,48 @@ def merge_landing_state(state: DataFrame | None, records: DataFrame) -> DataFram
     return land(records, state, first_run=True)
 
 
-def people_from_state(base: DataFrame, state: DataFrame, runs: DataFrame, spec: TableSpec) -> DataFrame:
-    """The base table after the ingest upsert of every counted run, in run order."""
-    values = normalize(state, spec)
-    ids_by_key = state.filter(F.col("entity_type") == spec.name).select(
-        F.when(F.col("record_key").rlike("^[0-9]+$"), F.col("record_key").try_cast("bigint")).alias("source_id"),
-        "first_run", "run_id")
-    per_key = ids_by_key.filter(F.col("source_id").isNotNull()).groupBy("source_id").agg(
-        F.min("first_run").alias("first_run"))
-    started = runs.select(F.col("run_id").alias("first_run"), F.col("started_at").alias("first_ts"))
-    last_run = ids_by_key.select(F.max("run_id")).scalar()
-    last_ts = runs.filter(F.col("run_id") == last_run).select(F.max("started_at")).scalar().cast("timestamp_ntz")
-    incoming = values.join(per_key, "source_id").join(started, "first_run")
-    merged = upsert(base, incoming, value_columns(spec), None, stamp="first_ts",
-                    id_order=["first_run", "source_id"], with_action=True, materialize=True)
-    # every landed key was reloaded by the last counted run
-    return merged.select("id", "source_id", *value_columns(spec), "created_at",
-                         F.when(F.col("action") != "retain", last_ts).otherwise(
-                             F.col("updated_at")).alias("updated_at"))
+def _integer_key(key):
+    return F.when(key.rlike("^[0-9]+$"), key.try_cast("bigint"))
+
+
+def refresh_people(base: DataFrame, current: DataFrame, state: DataFrame, touched: DataFrame,
+                   runs: DataFrame, spec: TableSpec) -> DataFrame:
+    """People after a batch: touched keys recomputed, every landed key stamped anew.
+
+    Only the landing rows of keys the batch touched are parsed again. Keys of the
+    base table keep their id and created_at; keys added by the stream keep their id
+    and take the start of their first counted run as created_at; new keys get ids
+    above both tables' maximum, in order of first run. Every landed key carries the
+    start of the newest counted run as updated_at.
+    """
+    cols = value_columns(spec)
+    landed = state.filter(F.col("entity_type") == spec.name).withColumn(
+        "source_id", _integer_key(F.col("record_key"))).filter(F.col("source_id").isNotNull())
+    part = landed.join(touched, "source_id", "left_semi")
+    values = normalize(part.drop("source_id"), spec)
+    firsts = part.groupBy("source_id").agg(F.min("first_run").alias("first_run"))
+    started = runs.select(F.col("run_id").alias("first_run"),
+                          F.col("started_at").cast("timestamp_ntz").alias("first_ts"))
+    incoming = values.join(firsts, "source_id").join(started, "first_run", "left")
+    base_keys, current_keys = base.select("source_id"), current.select("source_id")
+    from_base = base.select("source_id", "id", "created_at", "updated_at").join(
+        incoming, "source_id").select("id", "source_id", *cols, "created_at", "updated_at")
+    from_stream = current.select("source_id", "id", "updated_at").join(incoming, "source_id").join(
+        base_keys, "source_id", "left_anti").select(
+        "id", "source_id", *cols, F.col("first_ts").alias("created_at"), "updated_at")
+    floor = F.greatest(max_or_zero(base, "id"), max_or_zero(current, "id"))
+    fresh = assign_ids(incoming.join(base_keys, "source_id", "left_anti").join(
+        current_keys, "source_id", "left_anti"), ["first_run", "source_id"], floor).select(
+        "id", "source_id", *cols, F.col("first_ts").alias("created_at"),
+        F.col("first_ts").alias("updated_at"))
+    merged = (current.join(touched, "source_id", "left_anti").select(*PEOPLE.columns)
+              .unionByName(from_base).unionByName(from_stream).unionByName(fresh))
+    last_run = state.filter(F.col("entity_type") == spec.name).select(F.max("run_id")).scalar()
+    last_ts = runs.filter(F.col("run_id") == last_run).select(F.max("started_at")).scalar()
+    flags = landed.select("source_id").distinct().withColumn("_landed", F.lit(True))
+    stamped = merged.join(flags, "source_id", "left")
+    return stamped.select(*[F.when(F.col("_landed").isNotNull(), last_ts.cast("timestamp_ntz")).otherwise(
+        F.col("updated_at")).alias("updated_at") if c == "updated_at" else F.col(c) for c in PEOPLE.columns])
 
 
 def stream_ingest_pages(spark: SparkSession, source: str, base: DataFrame, runs: DataFrame,
@@ -55,14 +82,18 @@ def stream_ingest_pages(spark: SparkSession, source: str, base: DataFrame, runs:
     """Run the stream over everything available and return the current people table."""
     ok_runs = runs.filter(F.col("state") == "success").select("run_id")
     pages = file_stream(spark, FEED_PAGES, source, files_per_batch)
+    ensure_checkpoint_dir(spark)
+    base = base.select(*PEOPLE.columns)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counted = batch.filter((F.col("entity_type") == PEOPLE.name) & (F.col("status_code") == 200))
-        records = fetched_records(counted, ok_runs, None, PEOPLE.name)
-        current = warehouse.read(STATE) if warehouse.exists(STATE) else None
-        state = merge_landing_state(current, records)
-        warehouse.publish(STATE, state, tag=str(batch_id))
-        people = people_from_state(base, warehouse.read(STATE), runs, PEOPLE)
+        records = fetched_records(counted, ok_runs, None, PEOPLE.name).checkpoint(eager=True)
+        landed = warehouse.read(STATE) if warehouse.exists(STATE) else None
+        warehouse.publish(STATE, merge_landing_state(landed, records), tag=str(batch_id))
+        touched = records.select(_integer_key(F.col("record_key")).alias("source_id")).filter(
+            F.col("source_id").isNotNull()).distinct()
+        current = warehouse.read(PEOPLE.name, PEOPLE) if warehouse.exists(PEOPLE.name) else base
+        people = refresh_people(base, current, warehouse.read(STATE), touched, runs, PEOPLE)
         warehouse.publish(PEOPLE.name, people, spec=PEOPLE, tag=str(batch_id))
 
     run_to_end(pages, handle, checkpoint, "append")

@@ -104,3 +104,26 @@ def test_gender_stream_survives_restart(spark, scratch, data_root, data, order):
         "OR length(height) > 20 OR length(mass) > 20 OR length(birth_year) > 20 OR length(gender) > 20 "
         "OR length(hair_color) > 50 OR length(skin_color) > 50 OR length(eye_color) > 50").fetchall()}
     assert rejected == bad
+
+
+def test_page_stream_over_given_people_in_parts(spark, scratch, tiny):
+    from feedmart.streaming.reference_sql import STREAM_INGEST_PAGES_SQL
+    from tests.conftest import duck
+
+    pages = read_input(spark, tiny, "feed_pages")
+    people, runs = read_input(spark, tiny, "people"), read_input(spark, tiny, "ingest_runs")
+    dirs = _split(pages, f"{scratch}/parts", 3, ["fetched_at"])
+    inbox, wh, ckpt = f"{scratch}/inbox", Warehouse(spark, f"{scratch}/wh"), f"{scratch}/ckpt"
+    _arrive(dirs[:2], inbox)
+    stream_ingest_pages(spark, inbox, people, runs, wh, ckpt)
+    _arrive(dirs[2:], inbox)
+    got = stream_ingest_pages(spark, inbox, people, runs, wh, ckpt).collect()
+    want = duck(tiny).execute(STREAM_INGEST_PAGES_SQL).fetchall()
+    def strip(rows):
+        return sorted((tuple(r)[1:] for r in rows), key=repr)
+    assert strip(got) == strip(want)
+    old = {r.source_id: r.id for r in people.collect()}
+    top = max(old.values())
+    ids = [r.id for r in got]
+    assert len(set(ids)) == len(ids)
+    assert all(r.id == old[r.source_id] if r.source_id in old else r.id > top for r in got)
