@@ -119,6 +119,7 @@ def test_page_stream_over_given_people_in_parts(spark, scratch, tiny):
     _arrive(dirs[2:], inbox)
     got = stream_ingest_pages(spark, inbox, people, runs, wh, ckpt).collect()
     want = duck(tiny).execute(STREAM_INGEST_PAGES_SQL).fetchall()
+
     def strip(rows):
         return sorted((tuple(r)[1:] for r in rows), key=repr)
     assert strip(got) == strip(want)
