@@ -100,7 +100,7 @@ def assign_surrogate_ids(people: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 _LIMITS = list(PEOPLE_LENGTHS.items())
 

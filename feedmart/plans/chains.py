@@ -86,7 +86,7 @@ def newest_run_to_resume(pages: DataFrame, walk: DataFrame) -> int:
 
 
 # ---------------------------------------------------------------------------------
-# Reference SQL (DuckDB): the same walk as a recursive query.
+# Expected-result SQL (DuckDB): the same walk as a recursive query.
 
 _NODES = """
 n AS (

@@ -212,7 +212,7 @@ def ingest_run_health(pages: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 _DISTINCT_PAGES = "(SELECT DISTINCT * FROM feed_pages)"
 _VALID_RESULTS = "(CASE WHEN json_valid(body) THEN json_type(body, '$.results') END) = 'ARRAY'"

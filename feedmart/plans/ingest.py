@@ -321,7 +321,7 @@ def staged_rows(pages: DataFrame, run_id: int, floor: Column, loaded_at: Column)
 
 
 # ---------------------------------------------------------------------------------
-# Reference SQL (DuckDB). The run is the newest successful run that fetched the entity.
+# Expected-result SQL (DuckDB). The run is the newest successful run that fetched the entity.
 
 def _latest_run_sql(entity: str) -> str:
     return f"""(SELECT max(f.run_id) FROM feed_pages f JOIN ingest_runs r USING (run_id)

@@ -97,7 +97,7 @@ def eye_color_shares(people: DataFrame, run_ts) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the mart results. Measures become integers in
+# Expected-result SQL (DuckDB) for the mart results. Measures become integers in
 # millionths so every mean and share is computed and rounded exactly.
 
 _RUN_TS = "(SELECT max(started_at) FROM ingest_runs WHERE dag_id = 'marts' AND state = 'success')"

@@ -139,7 +139,7 @@ def approx_height_quantiles(people: DataFrame, accuracy: int = 10000) -> DataFra
 
 
 # ---------------------------------------------------------------------------------
-# Reference SQL (DuckDB). Parameters are derived the same way as in the jobs.
+# Expected-result SQL (DuckDB). Parameters are derived the same way as in the jobs.
 
 PEOPLE_LISTING_SQL = "SELECT name, height, mass, gender FROM people"
 

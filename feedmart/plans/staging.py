@@ -116,7 +116,7 @@ def parse_record_ids(staging: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 LATEST_PAYLOAD_PER_KEY_SQL = """
 SELECT entity_type, source_id, max(staging_id) AS staging_id,

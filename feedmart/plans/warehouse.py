@@ -64,7 +64,7 @@ def refresh_marts(warehouse: Warehouse, run_ts) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------
-# Reference SQL (DuckDB): the given tables exist, the three marts are created empty.
+# Expected-result SQL (DuckDB): the given tables exist, the three marts are created empty.
 
 ENSURE_TABLES_SQL = """
 SELECT 'people' AS table_name, true AS existed, CAST(count(*) AS BIGINT) AS row_count FROM people

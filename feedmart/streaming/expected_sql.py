@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the final results of the streaming jobs."""
+"""Expected-result SQL (DuckDB) for the final results of the streaming jobs."""
 
 from __future__ import annotations
 

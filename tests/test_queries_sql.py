@@ -7,7 +7,7 @@ import pytest
 from feedmart import jobs
 from feedmart.plans import batch, chains, feeds, ingest, people, staging, warehouse
 from feedmart.sources import jdbc
-from feedmart.streaming import reference_sql
+from feedmart.streaming import expected_sql
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
 
@@ -58,10 +58,10 @@ CASES = [
     (jobs.warehouse_roundtrip, jdbc.WAREHOUSE_ROUNDTRIP_SQL),
     (jobs.resume_ingest, ingest.RESUME_INGEST_SQL),
     (jobs.flatten_pages, feeds.FLATTEN_PAGES_SQL),
-    (jobs.stream_latest_payloads, reference_sql.STREAM_LATEST_PAYLOADS_SQL),
-    (jobs.fetch_rate_windows, reference_sql.FETCH_RATE_WINDOWS_SQL),
-    (jobs.stream_ingest_pages, reference_sql.STREAM_INGEST_PAGES_SQL),
-    (jobs.stream_gender_profile, reference_sql.STREAM_GENDER_PROFILE_SQL),
+    (jobs.stream_latest_payloads, expected_sql.STREAM_LATEST_PAYLOADS_SQL),
+    (jobs.fetch_rate_windows, expected_sql.FETCH_RATE_WINDOWS_SQL),
+    (jobs.stream_ingest_pages, expected_sql.STREAM_INGEST_PAGES_SQL),
+    (jobs.stream_gender_profile, expected_sql.STREAM_GENDER_PROFILE_SQL),
 ]
 
 

@@ -83,7 +83,7 @@ def test_fetch_windows_count_late_rows(spark, scratch, tiny):
 ])
 def test_gender_stream_survives_restart(spark, scratch, data_root, data, order):
     from feedmart.streaming.gender_profile import stream_gender_profile
-    from feedmart.streaming.reference_sql import STREAM_GENDER_PROFILE_SQL
+    from feedmart.streaming.expected_sql import STREAM_GENDER_PROFILE_SQL
     from tests.conftest import duck
     from tests.helpers import assert_same_rows
 
@@ -107,7 +107,7 @@ def test_gender_stream_survives_restart(spark, scratch, data_root, data, order):
 
 
 def test_page_stream_over_given_people_in_parts(spark, scratch, tiny):
-    from feedmart.streaming.reference_sql import STREAM_INGEST_PAGES_SQL
+    from feedmart.streaming.expected_sql import STREAM_INGEST_PAGES_SQL
     from tests.conftest import duck
 
     pages = read_input(spark, tiny, "feed_pages")
