@@ -61,3 +61,22 @@ def test_approx_distinct_is_exact_when_small_and_close_when_large(spark):
     big = spark.range(0, 50000).select(F.lit("b").alias("g"), F.col("id").cast("string").alias("k"))
     n = approx_distinct(big, ["g"], "k", "n").first().n
     assert abs(n - 50000) / 50000 < 0.05
+
+
+def test_upsert_on_made_up_rows(spark):
+    import datetime as dt
+
+    from feedmart.operators.merge import upsert
+    t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    target = spark.createDataFrame(
+        [(10, 1, "Ada", "50", t0, t0), (11, 2, "Bo", "60", t0, t0), (15, 3, "Cy", None, t0, t0)],
+        "id long, source_id long, name string, mass string, created_at timestamp_ntz, updated_at timestamp_ntz")
+    batch = spark.createDataFrame([(2, "Bo", None), (7, "Dee", "70"), (4, "Eli", "unknown")],
+                                  "source_id long, name string, mass string")
+    got = {r.source_id: r for r in upsert(target, batch, ["name", "mass"],
+                                          F.lit(t1).cast("timestamp_ntz"), with_action=True).collect()}
+    assert got[1].action == "retain" and got[1].updated_at == t0 and got[1].mass == "50"
+    assert got[2].action == "update" and got[2].mass is None  # an incoming null overwrites
+    assert (got[2].id, got[2].created_at, got[2].updated_at) == (11, t0, t1)
+    assert (got[4].id, got[7].id) == (16, 17)  # new keys above the old maximum, in key order
+    assert got[4].created_at == got[4].updated_at == t1
