@@ -106,6 +106,11 @@ def share_by_category(spark: SparkSession, folder: str, column: str = "hair_colo
     return marts.share_by_category(_read(spark, folder, "people"), column, sentinel)
 
 
+def planet_climate_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per known climate: planet count, exact mean and greatest known diameter."""
+    return marts.planet_climate_profile(_read(spark, folder, "planets"))
+
+
 # -- people and planets --------------------------------------------------------------
 
 def people_listing(spark: SparkSession, folder: str) -> DataFrame:

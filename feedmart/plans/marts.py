@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from feedmart.operators.profile import grouped_profile
 from feedmart.operators.ranking import BOARDS, measure_candidates, top_k
 from feedmart.operators.shares import share_by_value
-from feedmart.functions.measures import to_money
+from feedmart.functions.measures import strict_decimal, to_money
+from feedmart.functions.rounding import exact_mean_2dp, round_2dp
 
 CATEGORY_COLUMNS = ("hair_color", "skin_color", "eye_color", "birth_year", "gender")
 
@@ -96,6 +97,29 @@ def eye_color_shares(people: DataFrame, run_ts) -> DataFrame:
     return shares.withColumn("updated_at", as_timestamp(run_ts))
 
 
+# Texts meaning "not known" in planet measures.
+PLANET_MISSING = ("unknown", "N/A")
+
+
+def planet_climate_profile(planets: DataFrame) -> DataFrame:
+    """Per known climate: planet count, exact mean and greatest known diameter.
+
+    Climates are grouped by exact text; null and 'unknown' climates are left out. A
+    diameter is known when it is not null, 'unknown' or 'N/A'; any other text must be
+    a decimal number, or the job fails.
+    """
+    d = F.col("diameter")
+    known = d.isNotNull() & ~d.isin(*PLANET_MISSING)
+    rows = planets.filter(F.col("climate").isNotNull() & (F.col("climate") != "unknown")).select(
+        "climate", F.when(known, strict_decimal(d, "diameter")).alias("d"))
+    grouped = rows.groupBy("climate").agg(F.count(F.lit(1)).alias("planet_count"),
+                                          F.sum("d").alias("s"), F.count("d").alias("n"),
+                                          F.max("d").alias("mx"))
+    return grouped.select("climate", F.col("planet_count").cast("bigint"),
+                          exact_mean_2dp(F.col("s"), F.col("n"), "decimal(12,2)").alias("avg_diameter"),
+                          round_2dp(F.col("mx"), "decimal(12,2)").alias("max_diameter"))
+
+
 # ---------------------------------------------------------------------------------
 # Expected-result SQL (DuckDB) for the mart results. Measures become integers in
 # millionths so every mean and share is computed and rounded exactly.
@@ -186,3 +210,16 @@ FROM g, t
 EYE_COLOR_SHARES_SQL = _SHARE_TEMPLATE.format(
     col="eye_color", out="eye_color", extra=f", CAST({_RUN_TS} AS TIMESTAMP) AS updated_at")
 SHARE_BY_HAIR_COLOR_SQL = _SHARE_TEMPLATE.format(col="hair_color", out="category", extra="")
+
+PLANET_CLIMATE_PROFILE_SQL = """
+WITH p AS (
+  SELECT climate, CASE WHEN diameter IS NOT NULL AND diameter NOT IN ('unknown', 'N/A')
+                       THEN CAST(CAST(trim(diameter) AS DECIMAL(24,6)) * 1000000 AS HUGEINT) END AS d
+  FROM planets WHERE climate IS NOT NULL AND climate <> 'unknown'),
+g AS (SELECT climate, count(*) AS planet_count, sum(d) AS s, count(d) AS n, max(d) AS mx FROM p GROUP BY climate)
+SELECT climate, CAST(planet_count AS BIGINT) AS planet_count,
+  CAST(CAST(CASE WHEN n > 0 THEN (CASE WHEN s < 0 THEN -1 ELSE 1 END)
+       * ((2 * abs(s) + 10000 * n) // (20000 * n)) END AS DECIMAL(20,0)) * 0.01 AS DECIMAL(12,2)) AS avg_diameter,
+  CAST(CAST((CASE WHEN mx < 0 THEN -1 ELSE 1 END) * ((abs(mx) + 5000) // 10000) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(12,2)) AS max_diameter
+FROM g
+"""

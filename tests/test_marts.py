@@ -119,6 +119,7 @@ def test_share_by_eye_color_equals_eye_mart(spark, small):
     (jobs.profile_by_category, marts.PROFILE_BY_EYE_COLOR_SQL),
     (jobs.share_by_category, marts.SHARE_BY_HAIR_COLOR_SQL),
     (jobs.read_leaderboard, marts.READ_HEAVIEST_BOARD_SQL),
+    (jobs.planet_climate_profile, marts.PLANET_CLIMATE_PROFILE_SQL),
 ])
 def test_marts_match_sql(spark, small, job, sql):
     assert_same_rows(job(spark, small), duck(small).execute(sql).fetchall())
