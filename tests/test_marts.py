@@ -138,3 +138,20 @@ def test_marts_plan_has_no_python_and_no_global_window(spark, small):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan
         assert "TakeOrderedAndProject" in plan or "HashAggregate" in plan or "SortAggregate" in plan
+
+
+def test_group_counts_add_up(spark, small):
+    people = spark.read.parquet(f"{small}/people.parquet")
+    profile = marts.gender_profile(people, RUN_TS)
+    assert profile.agg({"total_count": "sum"}).first()[0] == people.filter("gender IS NOT NULL").count()
+    shares = marts.eye_color_shares(people, RUN_TS)
+    known = people.filter("eye_color IS NOT NULL AND eye_color <> 'unknown'").count()
+    assert shares.agg({"total_count": "sum"}).first()[0] == known
+
+
+def test_marts_do_not_depend_on_partitioning(spark, small):
+    people = spark.read.parquet(f"{small}/people.parquet")
+    for build in (marts.gender_profile, marts.character_leaderboards, marts.eye_color_shares):
+        a = build(people, RUN_TS)
+        b = build(people.repartition(7, "name"), RUN_TS)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
