@@ -21,13 +21,6 @@ def url_key_id(url: Column) -> Column:
     return F.when(key.rlike("^[0-9]+$"), key.try_cast("bigint"))
 
 
-def strict_key_id(key: Column, what: str) -> Column:
-    """A record key as a bigint; any other text fails the job with a clear message."""
-    return F.when(key.rlike("^[0-9]+$") & key.try_cast("bigint").isNotNull(),
-                  key.try_cast("bigint")).otherwise(
-        F.raise_error(F.concat(F.lit(f"{what}: key is not an integer: "), F.coalesce(key, F.lit("null")))))
-
-
 def link_id(url: Column) -> Column:
     """Id of an optional link: null when the link is missing, null or empty."""
     return F.when(url.isNotNull() & (url != F.lit("")), url_key_id(url))

@@ -31,11 +31,3 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str],
     grouped = rows.groupBy(*key).agg(*aggs)
     names = [c for c in grouped.columns if c not in (*key, "_last")]
     return grouped.select(*key, *[F.col("_last")[c].alias(c) for c in payload], *names)
-
-
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per ``key``: the row least by ``order``."""
-    key, order = list(key), list(order)
-    payload = [c for c in rows.columns if c not in key]
-    grouped = rows.groupBy(*key).agg(F.min_by(F.struct(*payload), F.struct(*order)).alias("_first"))
-    return grouped.select(*key, *[F.col("_first")[c].alias(c) for c in payload])

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedmart.sources.warehouse import Warehouse
 from feedmart.specs import TableSpec
@@ -41,7 +40,3 @@ def merge_by_key(warehouse: Warehouse, table: str, updates: DataFrame, key: Sequ
     else:
         merged = updates
     warehouse.publish(table, merged, spec=spec, tag=tag)
-
-
-def window_start(ts: str, minutes: int):
-    return F.window(F.col(ts), f"{minutes} minutes").start

@@ -101,3 +101,11 @@ def test_incremental_export_from_the_beginning(spark, small):
     people = read_input(spark, small, "people")
     everything = jobs.incremental_people_export(spark, small, since=F.lit("1970-01-01").cast("timestamp_ntz"))
     assert everything.count() == people.filter(F.col("updated_at").isNotNull()).count()
+
+
+def test_loadable_runs_are_those_without_violations(spark, small):
+    batch = read_input(spark, small, "people_batch")
+    loadable = {r.run_id for r in batch_plans.loadable_runs(batch).collect()}
+    violating = {r.run_id for r in batch_plans.validate_people_batch(batch).select("run_id").distinct().collect()}
+    every = {r.run_id for r in batch.select("run_id").distinct().collect()}
+    assert loadable == every - violating
