@@ -303,6 +303,11 @@ def ingest_run_health(spark: SparkSession, folder: str) -> DataFrame:
     return feed_plans.ingest_run_health(pages, runs)
 
 
+def page_fetch_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fetch run and entity: gaps between consecutive responses of a chain."""
+    return feed_plans.page_fetch_latency(_read(spark, folder, "feed_pages"))
+
+
 def record_changes_between_runs(spark: SparkSession, folder: str) -> DataFrame:
     pages, runs = _pages_and_runs(spark, folder)
     return feed_plans.record_changes_between_runs(pages, runs)

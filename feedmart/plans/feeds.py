@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.json import page_problem, parse_page
 from feedmart.functions.keys import url_key, url_key_id
 from feedmart.operators.dedupe import last_per_key
+from feedmart.operators.sequence import with_previous
 from feedmart.operators.sketches import approx_distinct
 
 PAGE_COLUMNS = ["run_id", "entity_type", "seed_url", "page_no", "page_url", "fetched_at"]
@@ -211,6 +212,28 @@ def ingest_run_health(pages: DataFrame, runs: DataFrame) -> DataFrame:
         F.coalesce(F.col("recovered"), F.lit(0)).cast("bigint").alias("recovered"))
 
 
+def page_fetch_latency(pages: DataFrame, bucket_width_us: int = 3_600_000_000) -> DataFrame:
+    """Per run and entity: responses, chains, and the mean and largest gap in seconds
+    between consecutive responses of the same chain (a throttling signal).
+
+    The previous response of a chain comes from the bucketed previous-row operator
+    (buckets of one hour of fetch time), so a chain holding most responses still
+    spreads over many tasks. Ties in fetch time give zero gaps whichever comes first.
+    """
+    rows = distinct_digests(digested(pages)).select(
+        "run_id", "entity_type", "seed_url",
+        F.unix_micros(F.col("fetched_at").cast("timestamp_ltz")).alias("t"))
+    marked = with_previous(rows, ["run_id", "seed_url"], "t", "t", bucket_width_us)
+    gap = F.when(F.col("has_prev"), F.col("t") - F.col("prev_t"))
+    per_run = marked.groupBy("run_id", "entity_type").agg(
+        F.count(F.lit(1)).alias("responses"), F.count_distinct("seed_url").alias("chains"),
+        F.avg(gap).alias("_avg"), F.max(gap).alias("_max"))
+    return per_run.select("run_id", "entity_type", F.col("responses").cast("bigint"),
+                          F.col("chains").cast("bigint"),
+                          F.round(F.col("_avg") / F.lit(1e6), 3).alias("avg_gap_sec"),
+                          (F.col("_max") / F.lit(1e6)).alias("max_gap_sec"))
+
+
 # ---------------------------------------------------------------------------------
 # Expected-result SQL (DuckDB).
 
@@ -309,3 +332,13 @@ SELECT run_id, entity_type, seed_url, page_no, fetched_at, CAST(pos AS INTEGER)
 FROM (SELECT *, unnest(range(CAST(json_array_length(CASE WHEN json_valid(body) THEN body END, '$.results') AS BIGINT))) AS pos
       FROM (SELECT DISTINCT * FROM feed_pages WHERE status_code = 200 AND run_id = {_LATEST_PEOPLE_RUN}))
 """
+
+PAGE_FETCH_LATENCY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM feed_pages),
+g AS (SELECT run_id, entity_type, seed_url,
+             epoch_us(fetched_at) - lag(epoch_us(fetched_at)) OVER (PARTITION BY run_id, seed_url ORDER BY fetched_at) AS gap
+      FROM d)
+SELECT run_id, entity_type, CAST(count(*) AS BIGINT) AS responses, CAST(count(DISTINCT seed_url) AS BIGINT) AS chains,
+       round(avg(gap) / 1e6, 3) AS avg_gap_sec, max(gap) / 1e6 AS max_gap_sec
+FROM g GROUP BY run_id, entity_type
+"""

@@ -109,3 +109,10 @@ def test_loadable_runs_are_those_without_violations(spark, small):
     violating = {r.run_id for r in batch_plans.validate_people_batch(batch).select("run_id").distinct().collect()}
     every = {r.run_id for r in batch.select("run_id").distinct().collect()}
     assert loadable == every - violating
+
+
+def test_fetch_latency_with_narrow_buckets(spark, small):
+    from tests.helpers import assert_same_rows
+    pages = read_input(spark, small, "feed_pages")
+    narrow = feeds.page_fetch_latency(pages, bucket_width_us=10_000_000)
+    assert_same_rows(narrow, duck(small).execute(feeds.PAGE_FETCH_LATENCY_SQL).fetchall())

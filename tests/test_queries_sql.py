@@ -45,6 +45,7 @@ CASES = [
     (jobs.record_changes_between_runs, feeds.RECORD_CHANGES_BETWEEN_RUNS_SQL),
     (jobs.stale_people, feeds.STALE_PEOPLE_SQL),
     (jobs.ingest_run_health, feeds.INGEST_RUN_HEALTH_SQL),
+    (jobs.page_fetch_latency, feeds.PAGE_FETCH_LATENCY_SQL),
     (jobs.ingest_people, ingest.INGEST_PEOPLE_SQL),
     (jobs.ingest_planets, ingest.INGEST_PLANETS_SQL),
     (jobs.land_raw_records, ingest.LAND_RAW_RECORDS_SQL),
