@@ -18,12 +18,14 @@ from feedmart.session import build_session
 
 
 def available() -> dict:
+    """The jobs that can be run, by name."""
     return {name: f for name, f in inspect.getmembers(jobs, inspect.isfunction)
             if not name.startswith("_") and f.__module__ == jobs.__name__
             and list(inspect.signature(f).parameters)[:2] == ["spark", "folder"]}
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job and show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m feedmart", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")

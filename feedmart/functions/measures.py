@@ -29,6 +29,7 @@ def known_text(text: Column, sentinel: str = UNKNOWN) -> Column:
 
 
 def strip_commas(text: Column) -> Column:
+    """The text with every comma removed."""
     return F.regexp_replace(text, ",", "")
 
 
@@ -56,10 +57,12 @@ def parse_measure(text: Column, what: str = "measure", strip: bool = False) -> C
 
 
 def parse_height(height: Column) -> Column:
+    """Known height as ``decimal(24,6)``; commas are not removed."""
     return parse_measure(height, "height")
 
 
 def parse_mass(mass: Column) -> Column:
+    """Known mass as ``decimal(24,6)``, thousands commas removed first."""
     return parse_measure(mass, "mass", strip=True)
 
 

@@ -71,16 +71,19 @@ def eye_color_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tallest_top5(spark: SparkSession, folder: str) -> DataFrame:
+    """The five characters with the greatest known height."""
     people, run_ts = _mart_inputs(spark, folder)
     return marts.leaderboard(people, "tallest", run_ts)
 
 
 def heaviest_top5(spark: SparkSession, folder: str) -> DataFrame:
+    """The five characters with the greatest known mass (thousands commas removed)."""
     people, run_ts = _mart_inputs(spark, folder)
     return marts.leaderboard(people, "heaviest", run_ts)
 
 
 def shortest_top5(spark: SparkSession, folder: str) -> DataFrame:
+    """The five characters with the least known height."""
     people, run_ts = _mart_inputs(spark, folder)
     return marts.leaderboard(people, "shortest", run_ts)
 
@@ -98,11 +101,13 @@ def measure_top_k(spark: SparkSession, folder: str, measure: str = "mass",
 
 
 def profile_by_category(spark: SparkSession, folder: str, column: str = "eye_color") -> DataFrame:
+    """Grouped profile (count, mean height and mass, height range) by one text attribute."""
     return marts.profile_by_category(_read(spark, folder, "people"), column)
 
 
 def share_by_category(spark: SparkSession, folder: str, column: str = "hair_color",
                       sentinel: str = "unknown") -> DataFrame:
+    """Count and percentage share of each known value of one text attribute."""
     return marts.share_by_category(_read(spark, folder, "people"), column, sentinel)
 
 
@@ -114,6 +119,7 @@ def planet_climate_profile(spark: SparkSession, folder: str) -> DataFrame:
 # -- people and planets --------------------------------------------------------------
 
 def people_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Name, height, mass and gender of every character, as stored."""
     return people_plans.people_listing(_read(spark, folder, "people"))
 
 
@@ -132,25 +138,30 @@ def planets_by_name(spark: SparkSession, folder: str, name: str | None = None) -
 
 
 def people_with_homeworld(spark: SparkSession, folder: str) -> DataFrame:
+    """Every character with the name, climate and terrain of its homeworld."""
     return people_plans.people_with_homeworld(_read(spark, folder, "people"),
                                               _read(spark, folder, "planets"))
 
 
 def dangling_homeworlds(spark: SparkSession, folder: str) -> DataFrame:
+    """Characters whose homeworld id matches no planet."""
     return people_plans.dangling_homeworlds(_read(spark, folder, "people"),
                                             _read(spark, folder, "planets"))
 
 
 def homeworld_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per homeworld: planet name, resident count and exact mean known height."""
     return people_plans.homeworld_profile(_read(spark, folder, "people"),
                                           _read(spark, folder, "planets"))
 
 
 def parse_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Height and mass of every character as exact numbers; bad text fails the job."""
     return people_plans.parse_measures(_read(spark, folder, "people"))
 
 
 def measure_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure texts in people and the incoming batch that would abort a mart build."""
     return people_plans.measure_parse_audit({"people": _read(spark, folder, "people"),
                                              "people_batch": _read(spark, folder, "people_batch")})
 
@@ -172,22 +183,26 @@ def export_people_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_height_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of known height per gender."""
     return people_plans.approx_height_quantiles(_read(spark, folder, "people"))
 
 
 # -- incoming batches ---------------------------------------------------------------
 
 def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Null counts of the required columns of people, planets and the incoming batch."""
     return batch_plans.check_required_columns(_read(spark, folder, "people"),
                                               _read(spark, folder, "planets"),
                                               _read(spark, folder, "people_batch"))
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Natural keys occurring more than once within one batch run."""
     return batch_plans.check_unique_keys(_read(spark, folder, "people_batch"))
 
 
 def check_column_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Incoming text longer than the people columns allow, per run and column."""
     return batch_plans.check_column_bounds(_read(spark, folder, "people_batch"))
 
 
@@ -220,6 +235,7 @@ def upsert_people_batch(spark: SparkSession, folder: str, run_id: int | None = N
 
 
 def assign_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids for batch keys new to people: unique, above every existing id, stable."""
     return batch_plans.assign_surrogate_ids(_read(spark, folder, "people"),
                                             _read(spark, folder, "people_batch"))
 
@@ -227,40 +243,49 @@ def assign_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
 # -- staging history ----------------------------------------------------------------
 
 def latest_payload_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest staged payload of every entity and key, with its version count."""
     return staging_plans.latest_payload_per_key(_read(spark, folder, "raw_staging"))
 
 
 def dedupe_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """The staging history without repeated deliveries of an unchanged payload."""
     return staging_plans.dedupe_staging(_read(spark, folder, "raw_staging"))
 
 
 def staged_payload_lookup(spark: SparkSession, folder: str, entity: str = "people",
                           keys: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    """Full staging history of given keys of one entity (by default people 1, 2, 3)."""
     return staging_plans.staged_payload_lookup(_read(spark, folder, "raw_staging"), entity, keys)
 
 
 def staging_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct keys and payload bytes per load day and entity type."""
     return staging_plans.staging_daily_volume(_read(spark, folder, "raw_staging"))
 
 
 def frequent_staging_keys(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
+    """Staging keys holding at least one percent of all staged rows, with their share."""
     return staging_plans.frequent_staging_keys(_read(spark, folder, "raw_staging"), min_share)
 
 
 def staged_field_values(spark: SparkSession, folder: str, entity: str = "people",
                         field: str = "eye_color") -> DataFrame:
+    """One top-level field of every latest payload of an entity (by default people eye colours)."""
     return staging_plans.staged_field_values(_read(spark, folder, "raw_staging"), entity, field)
 
 
 def normalize_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest staged people payloads as typed ten-column rows."""
     return staging_plans.normalize_people(_read(spark, folder, "raw_staging"))
 
 
 def find_missing_required(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged people payloads that cannot load: not a record, or url or name missing."""
     return staging_plans.find_missing_required(_read(spark, folder, "raw_staging"))
 
 
 def parse_record_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Record key, integer id and homeworld id of every staged people payload."""
     return staging_plans.parse_record_ids(_read(spark, folder, "raw_staging"))
 
 
@@ -278,22 +303,27 @@ def flatten_pages(spark: SparkSession, folder: str, run_id: int | None = None) -
 
 
 def page_body_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Status-200 pages whose body would abort an ingest, with the reason."""
     return feed_plans.page_body_audit(_read(spark, folder, "feed_pages"))
 
 
 def run_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses, good pages, records, distinct keys and unreadable pages per run and entity."""
     return feed_plans.run_counts(_read(spark, folder, "feed_pages"))
 
 
 def failed_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed responses, and whether a later fetch of the page in the same run succeeded."""
     return feed_plans.failed_fetches(_read(spark, folder, "feed_pages"))
 
 
 def duplicate_records_in_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Records served more than once within one fetch run."""
     return feed_plans.duplicate_records_in_run(_read(spark, folder, "feed_pages"))
 
 
 def approx_distinct_keys_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct records fetched per run and entity (mergeable sketches)."""
     return feed_plans.approx_distinct_keys_per_run(_read(spark, folder, "feed_pages"))
 
 
@@ -309,6 +339,7 @@ def page_fetch_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_changes_between_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields of a person changed between consecutive successful fetch runs."""
     pages, runs = _pages_and_runs(spark, folder)
     return feed_plans.record_changes_between_runs(pages, runs)
 

@@ -55,6 +55,7 @@ def walk_page_chains(pages: DataFrame) -> DataFrame:
 
 
 def walk_table(walk: DataFrame) -> DataFrame:
+    """The public columns of a walk."""
     return walk.select(*GROUP, "hop", "page_url", "records", "chain_complete")
 
 

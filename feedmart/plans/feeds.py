@@ -71,6 +71,7 @@ def page_records(pages: DataFrame, strict: bool, context: str = "") -> DataFrame
 
 
 def record_url(record_json: Column) -> Column:
+    """The ``url`` field of a record's JSON text."""
     return F.get_json_object(record_json, "$.url")
 
 

@@ -98,6 +98,7 @@ def land(records: DataFrame, landed: DataFrame | None = None, first_run: bool =
 # -- normalisation ------------------------------------------------------------------
 
 def record_schema(spec: TableSpec) -> str:
+    """Schema of the record fields an entity loads, all read as text."""
     fields = [*spec.attributes, *spec.links.values(), "url"]
     return "struct<" + ", ".join(f"{f} string" for f in fields) + ">"
 
@@ -144,6 +145,7 @@ def normalize(landing: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def value_columns(spec: TableSpec) -> list[str]:
+    """The columns an upsert takes from the incoming rows of an entity."""
     return [*spec.attributes, *spec.links.keys()]
 
 

@@ -17,6 +17,7 @@ S, L, I, TS = StringType(), LongType(), IntegerType(), TimestampNTZType()
 
 
 def schema(*cols: tuple[str, DataType]) -> StructType:
+    """A nullable struct schema from (name, type) pairs."""
     return StructType([StructField(n, t, True) for n, t in cols])
 
 

@@ -24,6 +24,7 @@ IDENTITY = ["run_id", "entity_type", "seed_url", "page_no", "page_url", "fetched
 
 
 def window_counts(pages: DataFrame, minutes: int = 10, lateness: str | None = None) -> DataFrame:
+    """Ok and failed responses per window and entity, duplicates counted once."""
     rows = pages.withColumn("_body_hash", F.xxhash64("body")).drop("body")
     if lateness:
         rows = rows.withWatermark("fetched_at", lateness)
@@ -38,6 +39,7 @@ def window_counts(pages: DataFrame, minutes: int = 10, lateness: str | None = No
 def stream_fetch_rate_windows(spark: SparkSession, source: str, warehouse: Warehouse,
                               checkpoint: str, files_per_batch: int | None = 1,
                               minutes: int = 10, lateness: str | None = None) -> DataFrame:
+    """Run the stream over everything available and return the current window counts."""
     counts = window_counts(file_stream(spark, FEED_PAGES, source, files_per_batch), minutes, lateness)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

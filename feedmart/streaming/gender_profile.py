@@ -39,6 +39,7 @@ PAIR = ["source_id", "run_id"]
 
 
 def gender_profile_rows(people: DataFrame) -> DataFrame:
+    """The gender mart's rows (without refresh time) over a people table."""
     return grouped_profile(people, "gender", "gender")
 
 

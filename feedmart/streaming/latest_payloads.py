@@ -20,6 +20,7 @@ KEY = ["entity_type", "source_id"]
 
 
 def latest_payload_updates(staging: DataFrame) -> DataFrame:
+    """Per key: the row with the greatest staging_id and the number of rows seen."""
     agg = staging.groupBy(*KEY).agg(
         F.max_by(F.struct("staging_id", "raw_json", "loaded_at"), "staging_id").alias("l"),
         F.count(F.lit(1)).alias("versions"))
