@@ -96,3 +96,25 @@ def test_upsert_rejects_violating_run(spark, small):
     with pytest.raises(Exception, match="breaks the people contract"):
         batch_plans.upsert_people_batch(people, batch, bad_runs[0],
                                         batch_plans.run_started_at(runs, bad_runs[0])).collect()
+
+
+def test_resume_ignores_a_crashed_publish(spark, scratch, tiny):
+    pages, runs = _inputs(spark, tiny)
+    run = latest_run_with_pages(pages, runs)
+    ts = batch_plans.run_started_at(runs, run)
+    people = read_input(spark, tiny, "people")
+    once = Warehouse(spark, f"{scratch}/once")
+    once.publish("people", people, spec=PEOPLE)
+    ingest.ingest_run(once, pages, runs, once.read("people", PEOPLE), PEOPLE, run, ts)
+    wh = Warehouse(spark, f"{scratch}/crashed")
+    wh.publish("people", people, spec=PEOPLE)
+    ingest.land_run(wh, pages, runs, run, PEOPLE)
+    # a made-up crash: a half-written table version without its commit marker
+    half = wh.version_path("people", 2)
+    spark.range(3).write.parquet(half)
+    ingest.resume_ingest(wh, pages, runs, PEOPLE, run, ts)
+    assert wh.committed_versions("people") == [1, 3]
+    a, b = once.read("people", PEOPLE), wh.read("people", PEOPLE)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    again = ingest.resume_ingest(wh, pages, runs, PEOPLE, run, ts)
+    assert again.counts == {"reused": True} and wh.committed_versions("people") == [1, 3]
