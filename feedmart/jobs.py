@@ -435,8 +435,10 @@ def stage_raw_payloads(spark: SparkSession, folder: str, run_id: int | None = No
 def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create the missing warehouse tables next to the given people, planets and staging."""
     wh = _fresh_warehouse(spark, "ensure_tables")
-    for spec, parts in ((specs.PEOPLE, None), (specs.PLANETS, None), (specs.RAW_STAGING, ["entity_type"])):
-        wh.publish(spec.name, _read(spark, folder, spec.name), partition_by=parts, spec=spec)
+    for spec in (specs.PEOPLE, specs.PLANETS):
+        wh.publish(spec.name, _read(spark, folder, spec.name), spec=spec)
+    wh.append(specs.RAW_STAGING.name, _read(spark, folder, "raw_staging"), partition_by=["entity_type"],
+              spec=specs.RAW_STAGING)
     return warehouse_plans.ensure_tables(wh)
 
 
