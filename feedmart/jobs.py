@@ -485,6 +485,9 @@ def resume_points(spark: SparkSession, folder: str, run_id: int | None = None) -
     The resume points are written as a table so a restarted fetch can read them.
     """
     pages = _read(spark, folder, "feed_pages")
+    if run_id is not None:
+        # only the given run's chains need walking
+        pages = pages.filter(F.col("run_id") == run_id)
     walk = chain_plans.walk_page_chains(pages).checkpoint(eager=True)
     run = run_id if run_id is not None else chain_plans.newest_run_to_resume(pages, walk)
     points = chain_plans.resume_points(pages, walk, run)
