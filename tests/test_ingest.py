@@ -118,3 +118,17 @@ def test_resume_ignores_a_crashed_publish(spark, scratch, tiny):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     again = ingest.resume_ingest(wh, pages, runs, PEOPLE, run, ts)
     assert again.counts == {"reused": True} and wh.committed_versions("people") == [1, 3]
+
+
+def test_versions_record_the_run_that_wrote_them(spark, scratch, tiny):
+    import json
+    pages, runs = _inputs(spark, tiny)
+    run = latest_run_with_pages(pages, runs)
+    wh = Warehouse(spark, scratch)
+    wh.publish("people", read_input(spark, tiny, "people"), spec=PEOPLE)
+    assert ingest.run_tag(wh, "people") is None
+    report = ingest.ingest_run(wh, pages, runs, wh.read("people", PEOPLE), PEOPLE, run,
+                               batch_plans.run_started_at(runs, run))
+    assert ingest.run_tag(wh, "people") == run and ingest.run_tag(wh, LANDING.name) == run
+    tag = json.loads(wh.version_tag("people"))
+    assert tag["run_id"] == run and tag["counts"]["landing_version"] == report.landing_version
