@@ -94,3 +94,14 @@ def test_export_documents_parse_back(spark, small):
     assert parsed.exceptAll(expected).count() == 0 and expected.exceptAll(parsed).count() == 0
     keys = docs.select(F.json_object_keys("doc").alias("k")).first().k
     assert len(keys) == 10
+
+
+def test_failed_append_adds_nothing(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.append("log", spark.range(5).withColumn("part", F.col("id") % 2), partition_by=["part"])
+    broken = spark.range(5, 50, numPartitions=4).select(
+        F.when(F.col("id") == 40, F.raise_error(F.lit("boom"))).otherwise(F.col("id")).alias("id")
+    ).withColumn("part", F.col("id") % 2)
+    with pytest.raises(Exception, match="boom"):
+        wh.append("log", broken, partition_by=["part"])
+    assert sorted(r.id for r in wh.read("log").collect()) == [0, 1, 2, 3, 4]
