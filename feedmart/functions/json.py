@@ -17,17 +17,22 @@ _PAGE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMIS
 
 
 def parse_page(body: Column) -> Column:
-    """Body as ``struct<next, results, _corrupt_record>``; null for an empty body."""
-    return F.from_json(body, PAGE_SCHEMA, _PAGE_OPTIONS)
+    """Body as ``struct<next, results, _corrupt_record>``; null unless it is one JSON document."""
+    return F.when(is_one_document(body), F.from_json(body, PAGE_SCHEMA, _PAGE_OPTIONS))
+
+
+def is_one_document(text: Column) -> Column:
+    """False when anything follows the first JSON value, which the parser would not notice."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
 
 
 def is_valid_json(text: Column, parsed_page: Column | None = None) -> Column:
     """True when the text is well-formed JSON of any kind."""
     ok_variant = F.try_parse_json(text).isNotNull()
     if parsed_page is None:
-        return ok_variant
+        return ok_variant & is_one_document(text)
     fits = parsed_page.isNotNull() & parsed_page["_corrupt_record"].isNull()
-    return ok_variant | fits
+    return (ok_variant & is_one_document(text)) | fits
 
 
 def page_problem(body: Column) -> Column:

@@ -19,8 +19,9 @@ UNKNOWN = "unknown"
 # A decimal number as accepted by the marts.
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
-# Working type for parsed measures: exact, wide enough for any stored value.
-MEASURE_TYPE = "decimal(24,6)"
+# Working type for parsed measures. Stored texts have at most 20 characters; it holds them
+# exactly up to 20 digits before and 18 after the point. Numbers beyond that fail.
+MEASURE_TYPE = "decimal(38,18)"
 
 
 def known_text(text: Column, sentinel: str = UNKNOWN) -> Column:
@@ -50,19 +51,19 @@ def strict_decimal(text: Column, what: str) -> Column:
 
 
 def parse_measure(text: Column, what: str = "measure", strip: bool = False) -> Column:
-    """Known measure text as ``decimal(24,6)``; null when missing; error when bad."""
+    """Known measure text as an exact decimal; null when missing; error when bad."""
     if strip:
         text = strip_commas(text)
     return F.when(known_text(text), strict_decimal(text, what))
 
 
 def parse_height(height: Column) -> Column:
-    """Known height as ``decimal(24,6)``; commas are not removed."""
+    """Known height as an exact decimal; commas are not removed."""
     return parse_measure(height, "height")
 
 
 def parse_mass(mass: Column) -> Column:
-    """Known mass as ``decimal(24,6)``, thousands commas removed first."""
+    """Known mass as an exact decimal, thousands commas removed first."""
     return parse_measure(mass, "mass", strip=True)
 
 

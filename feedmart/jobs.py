@@ -63,6 +63,16 @@ def character_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
                              marts.character_leaderboards(people, run_ts))
 
 
+def list_top_characters(spark: SparkSession, folder: str) -> DataFrame:
+    """The top-characters mart by category and rank."""
+    return character_leaderboards(spark, folder).orderBy("category", "rank")
+
+
+def list_eye_colors(spark: SparkSession, folder: str) -> DataFrame:
+    """The eye-colour mart, most frequent colour first."""
+    return eye_color_shares(spark, folder).orderBy(F.desc("total_count"))
+
+
 def eye_color_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the eye-colour mart and return it as published."""
     people, run_ts = _mart_inputs(spark, folder)
@@ -354,6 +364,11 @@ def stale_people(spark: SparkSession, folder: str) -> DataFrame:
     return feed_plans.stale_people(people, pages, run)
 
 
+def landing_history_by_key(spark: SparkSession, folder: str, entity: str = "people", key: str = "1") -> DataFrame:
+    """Every landed version of one record, oldest first."""
+    return ingest_plans.landing_history_by_key(*_pages_and_runs(spark, folder), entity, key)
+
+
 # -- ingest and warehouse ---------------------------------------------------------------
 
 def _fresh_warehouse(spark: SparkSession, job: str) -> Warehouse:

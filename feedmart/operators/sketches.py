@@ -26,14 +26,6 @@ def approx_distinct(rows: DataFrame, by: Sequence[str], column: str, out: str,
 
 def heavy_hitters(rows: DataFrame, key: Sequence[str], min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of all rows, with their exact share."""
-    key = list(key)
-    support = max(min_share / 2, 1e-4)
-    packed = rows.select(F.struct(*key).alias("_k"))
-    found = packed.freqItems(["_k"], support)
-    candidates = found.select(F.explode(F.col("_k_freqItems")).alias("_k")).select(
-        *[F.col("_k")[c].alias(c) for c in key]).distinct()
     total = rows.select(F.count(F.lit(1))).scalar()
-    counted = rows.select(*key).join(F.broadcast(candidates), key).groupBy(*key).agg(
-        F.count(F.lit(1)).alias("_n"))
-    shared = counted.select(*key, (F.col("_n") / total).cast("double").alias("share"))
-    return shared.filter(F.col("share") >= F.lit(min_share))
+    counted = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    return counted.select(*key, (F.col("_n") / total).cast("double").alias("share")).filter(F.col("share") >= F.lit(min_share))

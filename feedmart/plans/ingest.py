@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.json import parse_page
@@ -65,7 +65,7 @@ def fetched_records(pages: DataFrame, run_ids: DataFrame, strict_run: int | None
         F.lit("record without url on page "), F.col("page_url")))).otherwise(url)
     keyed = recs.withColumn("record_key", url_key(url)).filter(F.col("record_key").isNotNull())
     return keyed.select("entity_type", "record_key", F.col("record_json").alias("raw_json"),
-                        *LANDING_ORDER)
+                        "page_url", *LANDING_ORDER)
 
 
 def land(records: DataFrame, landed: DataFrame | None = None, first_run: bool = False) -> DataFrame:
@@ -173,17 +173,38 @@ def run_tag(warehouse: Warehouse, table: str) -> int | None:
         return None
 
 
+def landed_runs(warehouse: Warehouse) -> dict[str, dict]:
+    """Per entity in the landing: the run it stands at, and whether its records were checked."""
+    raw = warehouse.version_tag(LANDING.name) if warehouse.exists(LANDING.name) else None
+    try:
+        return json.loads(raw or "{}").get("entities", {})
+    except (ValueError, AttributeError):
+        return {}
+
+
 def land_run(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, run_id: int,
              spec: TableSpec | None, landed: DataFrame | None = None) -> dict:
     """Publish the landing after ``run_id``; returns counts observed during the write.
 
-    ``landed`` is the landing before the run. When it is not given, it is rebuilt from
-    the earlier successful runs' pages. With a ``spec`` only that entity's pages are
-    taken and every landed record of it is checked for loadability.
+    ``landed`` is the landing before the run. When it is not given, it is the one in the
+    warehouse; only runs that the entity's part lacks are read. A part that is missing,
+    unchecked, or ahead of the run is rebuilt from the pages, and other entities' records
+    stay. With a ``spec`` only that entity's pages are taken and every landed record
+    of it is checked for loadability.
     """
     entity = spec.name if spec is not None else None
+    entities = landed_runs(warehouse) if entity else {}
     if landed is None:
-        records = fetched_records(pages, counted_runs(runs, run_id), run_id, entity)
+        missing = counted_runs(runs, run_id)
+        if entity and warehouse.exists(LANDING.name):
+            landed = warehouse.read(LANDING.name, LANDING)
+            at = entities.get(entity, {})
+            if at.get("checked") and at["run_id"] < run_id and not counted_runs(runs, run_id).filter(
+                    F.col("run_id") == at["run_id"]).isEmpty():
+                missing = missing.filter(F.col("run_id") > at["run_id"])
+            else:
+                landed = landed.filter(F.col("entity_type") != entity)
+        records = fetched_records(pages, missing, run_id, entity)
     else:
         only_run = runs.filter(F.col("run_id") == run_id).select("run_id")
         records = fetched_records(pages, only_run, run_id, entity)
@@ -195,14 +216,30 @@ def land_run(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, run_id: in
     landed_obs = Observation("landed")
     landing = landing.observe(landed_obs, F.count(F.lit(1)).alias("landed"))
     counts = {}
+    if entity:
+        entities = entities | {entity: {"run_id": run_id, "checked": True}}
     version = warehouse.publish(LANDING.name, landing, partition_by=["entity_type"], spec=LANDING,
-                                tag=json.dumps({"run_id": run_id}))
+                                tag=json.dumps({"run_id": run_id, "entities": entities}))
     counts.update(fetched.get)
     counts.update(landed_obs.get)
     counts["landing_version"] = version
     return counts
 
 
+def landing_history_by_key(pages: DataFrame, runs: DataFrame, entity: str, key: str) -> DataFrame:
+    """Every landed version of one record key over all successful runs, in landing order.
+
+    Exact copies of a page row count once; a record that came unchanged or twice in a
+    run is a version each time.
+    """
+    succeeded = runs.filter(F.col("state") == "success").select("run_id")
+    own = pages.filter(F.col("entity_type") == entity).dropDuplicates()
+    found = fetched_records(own, succeeded, None, entity).filter(F.col("record_key") == key)
+    order = Window.orderBy(*LANDING_ORDER)  # one record's versions
+    return found.select(F.row_number().over(order).alias("version").cast("bigint"), "run_id", "page_url", "fetched_at",
+                        "raw_json").orderBy("version")
+
+
 def load_run(warehouse: Warehouse, target: DataFrame, spec: TableSpec, run_id: int,
              run_ts: Column, counts: dict | None = None) -> IngestReport:
     """Upsert every landed record of ``spec`` into ``target`` and publish the table."""
@@ -237,8 +274,8 @@ def resume_ingest(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, spec:
     """Finish (or redo) the ingest of ``run_id`` whatever an earlier attempt left behind.
 
     * the table's current version was written by this run: nothing to do;
-    * the landing's current version was written by this run: reuse it and load;
-    * otherwise land again from the current landing (or the feed history).
+    * the entity's records in the landing stand at this run and were checked: load them;
+    * otherwise land the runs that the landing lacks.
 
     Uncommitted folders of a crashed attempt are never read. Because the run time is
     the run's own start time, a rerun yields the same ids and timestamps.
@@ -247,11 +284,10 @@ def resume_ingest(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, spec:
         return IngestReport(run_id, warehouse.current_version(LANDING.name),
                             warehouse.current_version(spec.name), {"reused": True})
     target = warehouse.read(spec.name, spec)
-    if run_tag(warehouse, LANDING.name) == run_id:
+    if landed_runs(warehouse).get(spec.name) == {"run_id": run_id, "checked": True}:
         counts = {"landing_version": warehouse.current_version(LANDING.name), "landing_reused": True}
     else:
-        landed = warehouse.read(LANDING.name, LANDING) if warehouse.exists(LANDING.name) else None
-        counts = land_run(warehouse, pages, runs, run_id, spec, landed)
+        counts = land_run(warehouse, pages, runs, run_id, spec)
     return load_run(warehouse, target, spec, run_id, run_ts, counts)
 
 

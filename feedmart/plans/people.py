@@ -49,8 +49,12 @@ def planet_per_key(planets: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def people_with_homeworld(people: DataFrame, planets: DataFrame) -> DataFrame:
-    """Every character with the name, climate and terrain of its homeworld."""
-    worlds = planet_per_key(planets, ["name", "climate", "terrain"]).select(
+    """Every character with the name, climate and terrain of its homeworld.
+
+    A planet's source_id is unique, so planets are joined as they are. Nothing stands
+    between the shuffle and the join, and Spark can split a crowded homeworld.
+    """
+    worlds = planets.select(
         F.col("source_id").alias("homeworld_id"), F.col("name").alias("planet_name"),
         "climate", "terrain")
     base = people.select("source_id", "name", "gender", "homeworld_id")
@@ -84,8 +88,8 @@ def homeworld_profile(people: DataFrame, planets: DataFrame) -> DataFrame:
 
 def parse_measures(people: DataFrame) -> DataFrame:
     """Height and mass of every character as exact numbers; bad text fails the job."""
-    return people.select("source_id", parse_height(F.col("height")).alias("height_value"),
-                         parse_mass(F.col("mass")).alias("mass_value"))
+    return people.select("source_id", parse_height(F.col("height")).cast("decimal(24,6)").alias("height_value"),
+                         parse_mass(F.col("mass")).cast("decimal(24,6)").alias("mass_value"))
 
 
 def measure_parse_audit(tables: dict[str, DataFrame]) -> DataFrame:

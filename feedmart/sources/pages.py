@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 FETCHED_SCHEMA = ("entity_type string, seed_url string, page_no int, page_url string, "
                   "fetched_at timestamp_ntz, status_code int, body string")
@@ -54,11 +55,10 @@ def _next_url(body: str) -> tuple[bool, str | None]:
     return True, nxt if isinstance(nxt, str) and nxt else None
 
 
-def follow_chain(entity: str, seed: str, fetch: Fetch, retries: int, backoff: float,
-                 max_pages: int) -> Iterator[tuple]:
+def follow_chain(entity: str, seed: str, fetch: Fetch, retries: int, backoff: float) -> Iterator[tuple]:
     """Rows for every response while following one chain."""
     url, page_no, seen = seed, 1, set()
-    while url is not None and page_no <= max_pages and url not in seen:
+    while url is not None and url not in seen:
         seen.add(url)
         status, body = 0, ""
         for attempt in range(retries + 1):
@@ -80,13 +80,16 @@ def follow_chain(entity: str, seed: str, fetch: Fetch, retries: int, backoff: fl
 
 
 def fetch_chains(seeds: DataFrame, fetch: Fetch, retries: int = 3, backoff: float = 1.0,
-                 max_pages: int = 1_000_000, chunk: int = 500, tasks: int | None = None) -> DataFrame:
-    """Follow every chain of ``seeds`` (columns entity_type, seed_url) on the executors."""
+                 chunk: int = 500, tasks: int | None = None) -> DataFrame:
+    """Follow every chain of ``seeds`` (columns entity_type, seed_url) on the executors.
+
+    A chain ends at a page without a next link, or with one that the chain already fetched.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for entity, seed in zip(pdf["entity_type"], pdf["seed_url"]):
                 rows = []
-                for row in follow_chain(entity, seed, fetch, retries, backoff, max_pages):
+                for row in follow_chain(entity, seed, fetch, retries, backoff):
                     rows.append(row)
                     if len(rows) >= chunk:
                         yield pd.DataFrame(rows, columns=_COLUMNS)
@@ -97,3 +100,8 @@ def fetch_chains(seeds: DataFrame, fetch: Fetch, retries: int = 3, backoff: floa
     n = tasks or max(1, int(seeds.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     spread = seeds.select("entity_type", "seed_url").repartition(n, "seed_url")
     return spread.mapInPandas(run, FETCHED_SCHEMA)
+
+
+def logged_pages(fetched: DataFrame, run_id: int) -> DataFrame:
+    """Fetched responses as rows of the page log: stamped with the run that fetched them."""
+    return fetched.select(F.lit(run_id).cast("bigint").alias("run_id"), *_COLUMNS)

@@ -37,7 +37,7 @@ def window_counts(pages: DataFrame, minutes: int = 10, lateness: str | None = No
 
 
 def stream_fetch_rate_windows(spark: SparkSession, source: str, warehouse: Warehouse,
-                              checkpoint: str, files_per_batch: int | None = 1,
+                              checkpoint: str, files_per_batch: int | None = None,
                               minutes: int = 10, lateness: str | None = None) -> DataFrame:
     """Run the stream over everything available and return the current window counts."""
     counts = window_counts(file_stream(spark, FEED_PAGES, source, files_per_batch), minutes, lateness)

@@ -27,6 +27,7 @@ from feedmart.operators.merge import upsert
 from feedmart.operators.profile import grouped_profile
 from feedmart.operators.surrogate import max_or_zero
 from feedmart.plans.batch import BATCH_REQUIRED, UPSERT_COLUMNS
+from feedmart.session import ensure_checkpoint_dir
 from feedmart.sources.warehouse import Warehouse
 from feedmart.specs import PEOPLE, PEOPLE_BATCH, PEOPLE_LENGTHS
 from feedmart.streaming.common import file_stream, run_to_end
@@ -88,8 +89,9 @@ def merge_people(base: DataFrame, current: DataFrame, key_rows: DataFrame, flags
 
 def stream_gender_profile(spark: SparkSession, source: str, base: DataFrame, runs: DataFrame,
                           warehouse: Warehouse, checkpoint: str,
-                          files_per_batch: int | None = 1) -> DataFrame:
+                          files_per_batch: int | None = None) -> DataFrame:
     """Run the stream over everything available and return the current gender mart."""
+    ensure_checkpoint_dir(spark)
     batches = file_stream(spark, PEOPLE_BATCH, source, files_per_batch)
     base_people = base.select(*PEOPLE.columns)
 
@@ -99,21 +101,19 @@ def stream_gender_profile(spark: SparkSession, source: str, base: DataFrame, run
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(["run_id", "seq"])
         flags, flipped = merge_flags(state(RUN_FLAGS), rows)
-        flipped_runs = flipped.collect()  # at most the runs present in this batch
-        warehouse.publish(RUN_FLAGS, flags, tag=str(batch_id))
+        flags, flipped = flags.checkpoint(), flipped.select("run_id").checkpoint()
         warehouse.publish(KEY_ROWS, merge_key_rows(state(KEY_ROWS), rows), tag=str(batch_id))
-        key_rows, flags = warehouse.read(KEY_ROWS), warehouse.read(RUN_FLAGS)
-        affected = rows.select("source_id")
-        if flipped_runs:
-            dropped = key_rows.filter(F.col("run_id").isin([r.run_id for r in flipped_runs]))
-            affected = affected.unionByName(dropped.select("source_id"))
-        affected = affected.distinct()
+        key_rows = warehouse.read(KEY_ROWS)
+        dropped = key_rows.join(flipped, "run_id", "left_semi")
+        affected = rows.select("source_id").unionByName(dropped.select("source_id")).distinct()
         current = state(PEOPLE.name, PEOPLE)
         merged = merge_people(base_people, current if current is not None else base_people,
                               key_rows, flags, affected, runs)
         warehouse.publish(PEOPLE.name, merged, spec=PEOPLE, tag=str(batch_id))
         warehouse.publish(REJECTED, flags.filter(F.col("bad") == 1).select("run_id"), tag=str(batch_id))
         warehouse.publish(MART, gender_profile_rows(warehouse.read(PEOPLE.name, PEOPLE)), tag=str(batch_id))
+        # last, so a batch that is replayed after a crash still sees which runs it turned invalid
+        warehouse.publish(RUN_FLAGS, flags, tag=str(batch_id))
 
     run_to_end(batches, handle, checkpoint, "append")
     if not warehouse.exists(MART):

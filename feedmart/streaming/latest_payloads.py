@@ -29,7 +29,7 @@ def latest_payload_updates(staging: DataFrame) -> DataFrame:
 
 
 def stream_latest_payloads(spark: SparkSession, source: str, warehouse: Warehouse,
-                           checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+                           checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Run the stream over everything available and return the current table."""
     updates = latest_payload_updates(file_stream(spark, RAW_STAGING, source, files_per_batch))
 
