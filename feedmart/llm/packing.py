@@ -22,6 +22,7 @@ from feedmart.llm.tokens import encoder
 
 SEQUENCE_TOKENS = 4096
 OPEN_SEQUENCES = 8192
+_DOCUMENTS_AT_ONCE = 500
 
 
 class OpenSequences:
@@ -70,7 +71,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, id_column: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
-        for batch in batches:
+        parts = (batch.slice(i, _DOCUMENTS_AT_ONCE) for batch in batches for i in range(0, batch.num_rows, _DOCUMENTS_AT_ONCE))
+        for batch in parts:
             doc_ids, pieces, starts, ids = [], [], [], []
             for doc, text in zip(batch.column("doc_id"), batch.column("text")):
                 tokens = encode.encode(text.as_py() or "") + end
@@ -83,6 +85,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, id_column: str =
                 [pa.array(doc_ids, pa.int64()), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
                  pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                 ["doc_id", "piece", "start", "length", "ids"])
+        encode.clear()  # Spark keeps the process for other stages, which need the memory
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
         run, "doc_id bigint, piece int, start bigint, length bigint, ids binary")

@@ -10,6 +10,7 @@ text.
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
 
@@ -25,7 +26,7 @@ from feedmart.llm.common import free_name
 _BLANK = r"\t-\r \x85\xa0  -     　"
 _UNIT = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
 _CACHED_CHARS = 40
-_CACHED_UNITS = 500_000
+_CACHED_UNITS = 250_000
 LEAF_UNITS = 64
 TREE_TYPE = "struct<ends: array<int>, sums: array<int>>"
 
@@ -42,16 +43,22 @@ class UnitEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, unit: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(unit, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(unit) <= _CACHED_CHARS:
-            if len(self) >= _CACHED_UNITS:
-                self.clear()
-            self[unit] = ids
-        return ids
+        self._add([unit])
+        return self.pop(unit) if len(unit) > _CACHED_CHARS else self[unit]
+
+    def _add(self, units: list[str]) -> None:
+        found = self.tokenizer.encode_batch_fast(units, add_special_tokens=False)
+        self.update((u, np.array(e.ids, dtype="<u4").tobytes()) for u, e in zip(units, found))
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, four bytes each."""
-        return b"".join(map(self.__getitem__, _UNIT.findall(text)))
+        units = _UNIT.findall(text)
+        if len(self) > _CACHED_UNITS:
+            self.clear()
+        new = [u for u in set(units) if u not in self and len(u) <= _CACHED_CHARS]
+        if new:
+            self._add(new)
+        return b"".join(map(self.__getitem__, units))
 
     def count(self, text: str) -> int:
         return len(self.encode(text)) // 4
@@ -60,6 +67,7 @@ class UnitEncoder(dict):
 @lru_cache(maxsize=4)
 def encoder(path: str) -> UnitEncoder:
     """One encoder per file and Python process, so its cache outlives a batch."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
     return UnitEncoder(path)
 
 
@@ -69,6 +77,7 @@ def build_tree(text: str, encode: UnitEncoder, leaf_units: int = LEAF_UNITS) ->
     ``sums[1]`` is the whole count; node i has the children 2i and 2i + 1, and the
     leaves follow the inner nodes.
     """
+    encode.encode(text)  # all units of the text at once
     units = _UNIT.findall(text)
     ends = np.cumsum([len(u) for u in units], dtype=np.int64)[leaf_units - 1::leaf_units] if units else np.zeros(0, np.int64)
     counts = [sum(len(encode[u]) for u in units[i:i + leaf_units]) // 4 for i in range(0, len(units), leaf_units)]
