@@ -85,8 +85,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, id_column: str =
                 [pa.array(doc_ids, pa.int64()), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
                  pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                 ["doc_id", "piece", "start", "length", "ids"])
-        encode.clear()  # Spark keeps the process for other stages, which need the memory
-        pa.default_memory_pool().release_unused()
+        pa.default_memory_pool().release_unused()  # Spark keeps the process for other stages
 
     return docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
         run, "doc_id bigint, piece int, start bigint, length bigint, ids binary")

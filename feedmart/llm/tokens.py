@@ -43,19 +43,27 @@ class UnitEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, unit: str) -> bytes:
-        self._add([unit])
-        return self.pop(unit) if len(unit) > _CACHED_CHARS else self[unit]
+        ids = np.array(self.tokenizer.encode(unit, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if len(unit) <= _CACHED_CHARS:
+            self[unit] = ids
+        return ids
 
     def _add(self, units: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(units, add_special_tokens=False)
-        self.update((u, np.array(e.ids, dtype="<u4").tobytes()) for u, e in zip(units, found))
+        """Encode units that begin with white space in one go; each gets the tokens that begin in it."""
+        found = self.tokenizer.encode("".join(units), add_special_tokens=False)
+        ids, starts = np.array(found.ids, dtype="<u4"), np.array(found.offsets, dtype=np.int64).reshape(-1, 2)[:, 0]
+        cuts = np.searchsorted(starts, np.cumsum([len(u) for u in units]))
+        begin = 0
+        for unit, end in zip(units, cuts.tolist()):
+            self[unit] = ids[begin:end].tobytes()
+            begin = end
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, four bytes each."""
         units = _UNIT.findall(text)
         if len(self) > _CACHED_UNITS:
             self.clear()
-        new = [u for u in set(units) if u not in self and len(u) <= _CACHED_CHARS]
+        new = [u for u in set(units[1:-1]) if u not in self and len(u) <= _CACHED_CHARS]
         if new:
             self._add(new)
         return b"".join(map(self.__getitem__, units))
