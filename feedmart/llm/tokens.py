@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +36,14 @@ class UnitEncoder(dict):
     """Unit of text -> its token ids as little-endian 32-bit numbers, computed when missing.
 
     Needs a BPE tokenizer whose pre-tokenizer never joins characters across the start of
-    a run of white space, as those derived from GPT-2's and CLIP's do.
+    a run of white space, as those derived from GPT-2's and CLIP's do. When full, it
+    keeps the units that it was asked for more than once.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.repeated: set[str] = set()
 
     def __missing__(self, unit: str) -> bytes:
         ids = np.array(self.tokenizer.encode(unit, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -51,23 +54,34 @@ class UnitEncoder(dict):
     def _add(self, units: list[str]) -> None:
         """Encode units that begin with white space in one go; each gets the tokens that begin in it."""
         found = self.tokenizer.encode("".join(units), add_special_tokens=False)
-        ids, starts = np.array(found.ids, dtype="<u4"), np.array(found.offsets, dtype=np.int64).reshape(-1, 2)[:, 0]
-        cuts = np.searchsorted(starts, np.cumsum([len(u) for u in units]))
+        ids = np.array(found.ids, dtype="<u4").tobytes()
+        starts = np.fromiter(chain.from_iterable(found.offsets), dtype=np.int64, count=len(ids) // 2)[::2]
+        cuts = 4 * np.searchsorted(starts, np.cumsum([len(u) for u in units]))
         begin = 0
         for unit, end in zip(units, cuts.tolist()):
-            self[unit] = ids[begin:end].tobytes()
+            self[unit] = ids[begin:end]
             begin = end
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, four bytes each."""
         units = _UNIT.findall(text)
         if len(self) > _CACHED_UNITS:
-            self.clear()
-        new = [u for u in set(units[1:-1]) if u not in self and len(u) <= _CACHED_CHARS]
+            self.make_room()
+        inner = set(units[1:-1])
+        known = inner & self.keys()
+        self.repeated |= known
+        new = [u for u in inner - known if len(u) <= _CACHED_CHARS]
         if new:
             self._add(new)
         return b"".join(map(self.__getitem__, units))
 
+    def make_room(self) -> None:
+        """Forget the units met in one text only, or all if the others alone fill half the room."""
+        kept = {u: self[u] for u in self.repeated} if len(self.repeated) <= _CACHED_UNITS // 2 else {}
+        self.clear()
+        self.update(kept)
+        self.repeated.clear()
+
     def count(self, text: str) -> int:
         return len(self.encode(text)) // 4
 

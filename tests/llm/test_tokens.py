@@ -8,7 +8,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from feedmart.llm.tokens import build_tree, counts_after_replacing, encoder, recount
+from feedmart.llm.tokens import UnitEncoder, build_tree, counts_after_replacing, encoder, recount
 from tests.llm import corpus
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
@@ -59,3 +59,14 @@ def test_counts_over_a_table(spark):
             assert row.n_tokens_after == encode.count(text.replace("42", "[x]").replace("river", "[x]"))
     assert len(rows) == docs.count()
     assert counts_after_replacing(docs.limit(0), path, "a", "b").count() == 0
+
+
+def test_full_cache_keeps_repeated_units(monkeypatch):
+    monkeypatch.setattr("feedmart.llm.tokens._CACHED_UNITS", 20)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], FILES[0])
+    encode, whole = UnitEncoder(path), Tokenizer.from_file(path)
+    for i in range(50):
+        text = f"see the number{i} other{i} and the rest"
+        assert encode.count(text) == len(whole.encode(text, add_special_tokens=False).ids)
+        assert len(encode) < 30
+        assert i == 0 or " the" in encode
