@@ -63,6 +63,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     seen_twice = _seen_twice(texts, shortest, filter_bits)
     suspects = stored(_suspects(texts, seen_twice, shortest, filter_bits), "suspected-lines")
     first = suspects.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    # stored, so that the join has no aggregation below it and Spark can split a very common line
+    first = stored(first, "first-documents")
     later = suspects.join(first, "line").where("id != first")
     drops = stored(later.groupBy("id").agg(F.collect_set("line").alias("lines")), "repeated-lines")
 
