@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm import lines, mixing, packing, quality, queries, simhash
+from feedmart.llm import lines, mixing, packing, quality, queries, rules, simhash
 from feedmart.llm.common import free_name, stored
 
 
@@ -25,7 +25,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop lines that an earlier document holds, and documents of which nothing is left."""
     had, left = (free_name(docs, x) for x in ("_n_lines", "_n_dropped"))
     kept = lines.drop_repeated_lines(docs, counts=(had, left))
-    kept = kept.where((F.col(left) == 0) | (F.trim("text") != "")).drop(had, left)
+    kept = kept.where((F.col(left) == 0) | (F.btrim("text", F.lit(rules.BLANKS)) != "")).drop(had, left)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
