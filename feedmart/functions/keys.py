@@ -15,10 +15,14 @@ def url_key(url: Column) -> Column:
     return F.substring_index(F.regexp_replace(url, "/+$", ""), "/", -1)
 
 
+def integer_key(key: Column) -> Column:
+    """A key text as a bigint when it is all digits, else null."""
+    return F.when(key.rlike("^[0-9]+$"), key.try_cast("bigint"))
+
+
 def url_key_id(url: Column) -> Column:
     """The key of a link as a bigint when it is all digits, else null."""
-    key = url_key(url)
-    return F.when(key.rlike("^[0-9]+$"), key.try_cast("bigint"))
+    return integer_key(url_key(url))
 
 
 def link_id(url: Column) -> Column:

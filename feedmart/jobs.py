@@ -16,6 +16,7 @@ from feedmart import specs
 from feedmart.plans import batch as batch_plans
 from feedmart.plans import chains as chain_plans
 from feedmart.plans import feeds as feed_plans
+from feedmart.plans import history as history_plans
 from feedmart.plans import ingest as ingest_plans
 from feedmart.plans import marts
 from feedmart.plans import people as people_plans
@@ -369,6 +370,23 @@ def landing_history_by_key(spark: SparkSession, folder: str, entity: str = "peop
     return ingest_plans.landing_history_by_key(*_pages_and_runs(spark, folder), entity, key)
 
 
+def people_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each character's attributes over all successful fetches."""
+    return history_plans.people_history(*_pages_and_runs(spark, folder))
+
+
+def gender_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The gender mart's figures as they stood after every successful people fetch."""
+    return history_plans.gender_profile_history(*_pages_and_runs(spark, folder))
+
+
+def people_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the table that links characters to films, species, vehicles and starships."""
+    wh = _fresh_warehouse(spark, "people_links")
+    wh.publish("people_links", history_plans.people_links(*_pages_and_runs(spark, folder)))
+    return wh.read("people_links")
+
+
 # -- ingest and warehouse ---------------------------------------------------------------
 
 def _fresh_warehouse(spark: SparkSession, job: str) -> Warehouse:

@@ -51,7 +51,7 @@ def walk_page_chains(pages: DataFrame) -> DataFrame:
     done = walked.join(info, [*GROUP, "node"]).join(last, [*GROUP, "last"])
     complete = ~F.col("looped") & F.col("_last_ok") & F.col("_last_next").isNull()
     return done.select(*GROUP, "hop", F.col("node").alias("page_url"), "records",
-                       complete.alias("chain_complete"), "readable", "nxt")
+                       complete.alias("chain_complete"), "looped", "readable", "nxt")
 
 
 def walk_table(walk: DataFrame) -> DataFrame:
@@ -60,16 +60,20 @@ def walk_table(walk: DataFrame) -> DataFrame:
 
 
 def resume_points(pages: DataFrame, walk: DataFrame, run_id: int) -> DataFrame:
-    """For each incomplete chain of a run: the last page reached and where to resume."""
+    """For each incomplete chain of a run: the last page reached and where to resume.
+
+    ``resume_url`` is null when the last page is unreadable, or links back to a page that
+    the chain already holds, since following that link would fetch pages again.
+    """
     seeds = pages.filter(F.col("run_id") == run_id).select(*GROUP).distinct()
     run_walk = walk.filter(F.col("run_id") == run_id)
     ends = run_walk.groupBy(*GROUP).agg(
-        F.max_by(F.struct("page_url", "readable", "nxt", "chain_complete"), "hop").alias("e"),
+        F.max_by(F.struct("page_url", "looped", "readable", "nxt", "chain_complete"), "hop").alias("e"),
         F.max("hop").alias("hops"))
     joined = seeds.join(ends, GROUP, "left")
     reached = F.col("e").isNotNull()
     resume = (F.when(~reached, F.col("seed_url"))
-               .when(F.col("e.readable"), F.col("e.nxt")))
+               .when(F.col("e.readable") & ~F.col("e.looped"), F.col("e.nxt")))
     return joined.filter(~F.coalesce(F.col("e.chain_complete"), F.lit(False))).select(
         "seed_url", F.col("e.page_url").alias("last_page_url"), resume.alias("resume_url"),
         F.coalesce(F.col("hops"), F.lit(0)).cast("int").alias("hops"))
@@ -131,14 +135,14 @@ w(run_id, seed_url, hop, node, seen) AS (
   FROM w JOIN m c ON c.run_id = w.run_id AND c.seed_url = w.seed_url AND c.node = w.node
          JOIN m t ON t.run_id = w.run_id AND t.seed_url = w.seed_url AND t.node = c.nxt
   WHERE NOT list_contains(w.seen, t.node)),
-e AS (SELECT run_id, seed_url, arg_max(node, hop) AS last, max(hop) AS hops FROM w GROUP BY ALL),
+e AS (SELECT run_id, seed_url, arg_max(node, hop) AS last, max(hop) AS hops, list(node) AS seen FROM w GROUP BY ALL),
 s AS (SELECT e.*, c.readable, c.nxt, (c.readable AND c.nxt IS NULL) AS complete
       FROM e JOIN m c ON c.run_id = e.run_id AND c.seed_url = e.seed_url AND c.node = e.last),
-st AS (SELECT d.run_id, d.seed_url, s.last, s.hops, s.readable, s.nxt, coalesce(s.complete, false) AS complete
+st AS (SELECT d.run_id, d.seed_url, s.last, s.hops, s.readable, s.nxt, s.seen, coalesce(s.complete, false) AS complete
        FROM (SELECT DISTINCT run_id, seed_url FROM feed_pages) d LEFT JOIN s USING (run_id, seed_url)),
 r AS (SELECT coalesce((SELECT max(run_id) FROM st WHERE NOT complete), (SELECT max(run_id) FROM feed_pages)) AS run)
 SELECT seed_url, last AS last_page_url,
-       CASE WHEN last IS NULL THEN seed_url WHEN readable THEN nxt END AS resume_url,
+       CASE WHEN last IS NULL THEN seed_url WHEN readable AND NOT list_contains(seen, nxt) THEN nxt END AS resume_url,
        CAST(coalesce(hops, 0) AS INTEGER) AS hops
 FROM st WHERE run_id = (SELECT run FROM r) AND NOT complete
 """

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.json import parse_page
-from feedmart.functions.keys import object_key, url_key
+from feedmart.functions.keys import integer_key, object_key, url_key
 from feedmart.operators.dedupe import last_per_key
 from feedmart.operators.merge import upsert
 from feedmart.operators.surrogate import assign_ids
@@ -103,18 +103,14 @@ def record_schema(spec: TableSpec) -> str:
     return "struct<" + ", ".join(f"{f} string" for f in fields) + ">"
 
 
-def _integer_key(key: Column) -> Column:
-    return F.when(key.rlike("^[0-9]+$"), key.try_cast("bigint"))
-
-
 def _problems(spec: TableSpec, r: Column, key: Column) -> Column:
     """Reasons a landed record cannot load, joined by '; ' (null when it can)."""
     reasons = [
         F.when(r["name"].isNull(), F.lit("name missing")),
-        F.when(_integer_key(key).isNull(), F.lit("key is not an integer")),
+        F.when(integer_key(key).isNull(), F.lit("key is not an integer")),
         *[F.when(F.length(r[c]) > F.lit(n), F.lit(f"{c} longer than {n}"))
           for c, n in spec.lengths.items()],
-        *[F.when(r[link].isNotNull() & (r[link] != F.lit("")) & _integer_key(url_key(r[link])).isNull(),
+        *[F.when(r[link].isNotNull() & (r[link] != F.lit("")) & integer_key(url_key(r[link])).isNull(),
                  F.lit(f"{link} key is not an integer")) for link in spec.links.values()],
     ]
     found = F.filter(F.array(*reasons), lambda x: x.isNotNull())
@@ -135,10 +131,10 @@ def normalize(landing: DataFrame, spec: TableSpec) -> DataFrame:
     rows = landing.filter(F.col("entity_type") == spec.name).select(
         "record_key", F.from_json(F.col("raw_json"), record_schema(spec)).alias("r"), "run_id")
     typed = rows.select(
-        "record_key", "run_id", _integer_key(F.col("record_key")).alias("source_id"),
+        "record_key", "run_id", integer_key(F.col("record_key")).alias("source_id"),
         *[F.col(f"r.{a}").alias(a) for a in spec.attributes],
         *[F.when(F.col(f"r.{src}").isNotNull() & (F.col(f"r.{src}") != F.lit("")),
-                 _integer_key(url_key(F.col(f"r.{src}")))).alias(dst)
+                 integer_key(url_key(F.col(f"r.{src}")))).alias(dst)
           for dst, src in spec.links.items()])
     typed = typed.filter(F.col("source_id").isNotNull())
     return last_per_key(typed.drop("run_id"), ["source_id"], ["record_key"]).drop("record_key")
@@ -311,7 +307,7 @@ def replayed_table(pages: DataFrame, runs: DataFrame, spec: TableSpec) -> DataFr
     ensure_checkpoint_dir(pages.sparkSession)
     landing = checked_landing(land(records, first_run=True), spec).checkpoint(eager=True)
     values = normalize(landing, spec)
-    firsts = landing.select(_integer_key(F.col("record_key")).alias("source_id"), "first_run").groupBy(
+    firsts = landing.select(integer_key(F.col("record_key")).alias("source_id"), "first_run").groupBy(
         "source_id").agg(F.min("first_run").alias("first_run"))
     started = counted.select(F.col("run_id").alias("first_run"), F.col("started_at").alias("created_at"))
     last_ts = counted.select(F.max("started_at")).scalar()
@@ -347,8 +343,8 @@ def staged_rows(pages: DataFrame, run_id: int, floor: Column, loaded_at: Column)
     """
     run_pages = pages.filter((F.col("run_id") == run_id) & (F.col("status_code") == 200)).dropDuplicates()
     recs = fetched_records(run_pages, run_pages.select("run_id").distinct(), run_id)
-    keyed = recs.withColumn("source_id", F.when(_integer_key(F.col("record_key")).isNotNull(),
-                                                _integer_key(F.col("record_key"))).otherwise(
+    keyed = recs.withColumn("source_id", F.when(integer_key(F.col("record_key")).isNotNull(),
+                                                integer_key(F.col("record_key"))).otherwise(
         F.raise_error(F.concat(F.lit("record key is not an integer: "), F.col("record_key")))))
     ordered = keyed.select("entity_type", "source_id", "raw_json", "fetched_at", "page_no", "pos",
                            F.col("record_key"))
@@ -370,7 +366,7 @@ _VALID = "(CASE WHEN json_valid(body) THEN json_type(body, '$.results') END) = '
 _SQL_KEY = "regexp_extract(regexp_replace({u}, '/+$', ''), '[^/]*$')"
 
 
-def _records_sql(page_filter: str) -> str:
+def records_sql(page_filter: str) -> str:
     """Records of readable status-200 pages matching ``page_filter``, keyed by url."""
     return f"""
   (SELECT entity_type, run_id, fetched_at, page_no, pos, rec,
@@ -386,10 +382,10 @@ def _landing_sql(page_filter: str) -> str:
     return f"""
   (SELECT entity_type, record_key, arg_max(rec, (run_id, fetched_at, page_no, pos)) AS rec,
           arg_max(run_id, (run_id, fetched_at, page_no, pos)) AS run_id
-   FROM {_records_sql(page_filter)} GROUP BY entity_type, record_key)"""
+   FROM {records_sql(page_filter)} GROUP BY entity_type, record_key)"""
 
 
-def _int_key(expr: str) -> str:
+def int_key_sql(expr: str) -> str:
     return f"CASE WHEN regexp_matches({expr}, '^[0-9]+$') THEN TRY_CAST({expr} AS BIGINT) END"
 
 
@@ -397,13 +393,13 @@ def _normalized_sql(spec: TableSpec, landing: str) -> str:
     fields = ", ".join(f"json_extract_string(rec, '$.{a}') AS {a}" for a in spec.attributes)
     links = "".join(
         f", CASE WHEN json_extract_string(rec, '$.{src}') <> '' THEN "
-        f"{_int_key(_SQL_KEY.format(u=f'json_extract_string(rec, {chr(39)}$.{src}{chr(39)})'))} END AS {dst}"
+        f"{int_key_sql(_SQL_KEY.format(u=f'json_extract_string(rec, {chr(39)}$.{src}{chr(39)})'))} END AS {dst}"
         for dst, src in spec.links.items())
     cols = [*spec.attributes, *spec.links.keys()]
     picked = ", ".join(f"arg_max_null({c}, record_key) AS {c}" for c in cols)
     return f"""
   (SELECT source_id, {picked} FROM (
-     SELECT {_int_key('record_key')} AS source_id, record_key, {fields}{links}
+     SELECT {int_key_sql('record_key')} AS source_id, record_key, {fields}{links}
      FROM {landing} WHERE entity_type = '{spec.name}')
    WHERE source_id IS NOT NULL GROUP BY source_id)"""
 
@@ -450,8 +446,8 @@ _REPLAY_RUNS = ("run_id IN (SELECT f.run_id FROM feed_pages f JOIN ingest_runs r
 
 REPLAY_LANDING_HISTORY_SQL = f"""
 WITH n AS {_normalized_sql(PEOPLE, _landing_sql("entity_type = 'people' AND " + _REPLAY_RUNS))},
-rec AS {_records_sql("entity_type = 'people' AND " + _REPLAY_RUNS)},
-f AS (SELECT {_int_key('record_key')} AS source_id, min(run_id) AS first_run FROM rec GROUP BY 1),
+rec AS {records_sql("entity_type = 'people' AND " + _REPLAY_RUNS)},
+f AS (SELECT {int_key_sql('record_key')} AS source_id, min(run_id) AS first_run FROM rec GROUP BY 1),
 c AS (SELECT DISTINCT run_id, started_at FROM ingest_runs WHERE {_REPLAY_RUNS})
 SELECT CAST(row_number() OVER (ORDER BY f.first_run, n.source_id) AS BIGINT) AS id, n.source_id,
   {", ".join(f"n.{c}" for c in (*PEOPLE.attributes, "homeworld_id"))},
@@ -464,7 +460,7 @@ SELECT CAST((SELECT max(staging_id) FROM raw_staging)
             + row_number() OVER (ORDER BY fetched_at, page_no, entity_type, record_key, pos) AS BIGINT) AS staging_id,
        entity_type, CAST(record_key AS BIGINT) AS source_id, CAST(rec AS VARCHAR) AS raw_json,
        (SELECT started_at FROM ingest_runs WHERE run_id = {_latest_run_sql('people')}) AS loaded_at
-FROM (SELECT DISTINCT * FROM {_records_sql("run_id = " + _latest_run_sql('people'))})
+FROM (SELECT DISTINCT * FROM {records_sql("run_id = " + _latest_run_sql('people'))})
 """
 
 # Resuming a run gives what one uninterrupted run gives.

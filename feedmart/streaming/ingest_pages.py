@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.functions.keys import integer_key
 from feedmart.operators.surrogate import assign_ids, max_or_zero
 from feedmart.session import ensure_checkpoint_dir
 from feedmart.plans.ingest import fetched_records, land, normalize, value_columns
@@ -32,10 +33,6 @@ def merge_landing_state(state: DataFrame | None, records: DataFrame) -> DataFram
     return land(records, state, first_run=True)
 
 
-def _integer_key(key):
-    return F.when(key.rlike("^[0-9]+$"), key.try_cast("bigint"))
-
-
 def refresh_people(base: DataFrame, current: DataFrame, state: DataFrame, touched: DataFrame,
                    runs: DataFrame, spec: TableSpec) -> DataFrame:
     """People after a batch: touched keys recomputed, every landed key stamped anew.
@@ -48,7 +45,7 @@ def refresh_people(base: DataFrame, current: DataFrame, state: DataFrame, touche
     """
     cols = value_columns(spec)
     landed = state.filter(F.col("entity_type") == spec.name).withColumn(
-        "source_id", _integer_key(F.col("record_key"))).filter(F.col("source_id").isNotNull())
+        "source_id", integer_key(F.col("record_key"))).filter(F.col("source_id").isNotNull())
     part = landed.join(touched, "source_id", "left_semi")
     values = normalize(part.drop("source_id"), spec)
     firsts = part.groupBy("source_id").agg(F.min("first_run").alias("first_run"))
@@ -90,7 +87,7 @@ def stream_ingest_pages(spark: SparkSession, source: str, base: DataFrame, runs:
         records = fetched_records(counted, ok_runs, None, PEOPLE.name).checkpoint(eager=True)
         landed = warehouse.read(STATE) if warehouse.exists(STATE) else None
         warehouse.publish(STATE, merge_landing_state(landed, records), tag=str(batch_id))
-        touched = records.select(_integer_key(F.col("record_key")).alias("source_id")).filter(
+        touched = records.select(integer_key(F.col("record_key")).alias("source_id")).filter(
             F.col("source_id").isNotNull()).distinct()
         current = warehouse.read(PEOPLE.name, PEOPLE) if warehouse.exists(PEOPLE.name) else base
         people = refresh_people(base, current, warehouse.read(STATE), touched, runs, PEOPLE)

@@ -83,4 +83,4 @@ def test_resume_points(spark):
     pages = spark.createDataFrame(rows, FEED_PAGES.schema)
     walk = walk_page_chains(pages)
     got = {r.seed_url: (r.last_page_url, r.resume_url, r.hops) for r in resume_points(pages, walk, 1).collect()}
-    assert got == {"s2": ("x", "y", 2), "s3": ("m", None, 2), "s4": ("r", "p", 3), "s6": (None, "s6", 0)}
+    assert got == {"s2": ("x", "y", 2), "s3": ("m", None, 2), "s4": ("r", None, 3), "s6": (None, "s6", 0)}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from feedmart import jobs
-from feedmart.plans import batch, chains, feeds, ingest, people, staging, warehouse
+from feedmart.plans import batch, chains, feeds, history, ingest, people, staging, warehouse
 from feedmart.sources import jdbc
 from feedmart.streaming import expected_sql
 from tests.conftest import duck
@@ -46,6 +46,9 @@ CASES = [
     (jobs.stale_people, feeds.STALE_PEOPLE_SQL),
     (jobs.ingest_run_health, feeds.INGEST_RUN_HEALTH_SQL),
     (jobs.page_fetch_latency, feeds.PAGE_FETCH_LATENCY_SQL),
+    (jobs.people_history, history.PEOPLE_HISTORY_SQL),
+    (jobs.people_links, history.PEOPLE_LINKS_SQL),
+    (jobs.gender_profile_history, history.GENDER_PROFILE_HISTORY_SQL),
     (jobs.ingest_people, ingest.INGEST_PEOPLE_SQL),
     (jobs.ingest_planets, ingest.INGEST_PLANETS_SQL),
     (jobs.land_raw_records, ingest.LAND_RAW_RECORDS_SQL),
