@@ -389,8 +389,9 @@ def people_links(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- ingest and warehouse ---------------------------------------------------------------
 
-def _fresh_warehouse(spark: SparkSession, job: str) -> Warehouse:
-    return Warehouse(spark, job_folder(spark, job))
+def _fresh_warehouse(spark: SparkSession, job: str, folder: str | None = None, tables: tuple[str, ...] = ()) -> Warehouse:
+    """An empty warehouse for one job, over the named tables of the input folder."""
+    return Warehouse(spark, job_folder(spark, job), {name: _read(spark, folder, name) for name in tables})
 
 
 def _default_run(pages: DataFrame, runs: DataFrame, entity: str, run_id: int | None) -> int:
@@ -437,8 +438,7 @@ def resume_ingest(spark: SparkSession, folder: str, run_id: int | None = None) -
     """
     pages, runs = _pages_and_runs(spark, folder)
     run = _default_run(pages, runs, "people", run_id)
-    wh = _fresh_warehouse(spark, "resume_ingest")
-    wh.publish(specs.PEOPLE.name, _read(spark, folder, "people"), spec=specs.PEOPLE)
+    wh = _fresh_warehouse(spark, "resume_ingest", folder, ("people",))
     run_ts = batch_plans.run_started_at(runs, run)
     ingest_plans.land_run(wh, pages, runs, run, specs.PEOPLE)
     for _ in range(2):
@@ -467,22 +467,25 @@ def stage_raw_payloads(spark: SparkSession, folder: str, run_id: int | None = No
 
 def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create the missing warehouse tables next to the given people, planets and staging."""
-    wh = _fresh_warehouse(spark, "ensure_tables")
-    for spec in (specs.PEOPLE, specs.PLANETS):
-        wh.publish(spec.name, _read(spark, folder, spec.name), spec=spec)
-    wh.append(specs.RAW_STAGING.name, _read(spark, folder, "raw_staging"), partition_by=["entity_type"],
-              spec=specs.RAW_STAGING)
-    return warehouse_plans.ensure_tables(wh)
+    return warehouse_plans.ensure_tables(
+        _fresh_warehouse(spark, "ensure_tables", folder, ("people", "planets", "raw_staging")))
 
 
 def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the three marts from one pinned people version; report their sizes."""
-    wh = _fresh_warehouse(spark, "refresh_marts")
-    wh.publish(specs.PEOPLE.name, _read(spark, folder, "people"), spec=specs.PEOPLE)
+    wh = _fresh_warehouse(spark, "refresh_marts", folder, ("people",))
     run_ts = marts.latest_mart_run_ts(_read(spark, folder, "ingest_runs"))
     return warehouse_plans.refresh_marts(wh, run_ts)
 
 
+def refresh_warehouse(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """Ingest one run's people and planets, rebuild the marts, and report each step's counts."""
+    pages, runs = _pages_and_runs(spark, folder)
+    run = _default_run(pages, runs, "people", run_id)
+    wh = _fresh_warehouse(spark, "refresh_warehouse", folder, ("people", "planets"))
+    return warehouse_plans.refresh_warehouse(wh, pages, runs, run, batch_plans.run_started_at(runs, run))
+
+
 def publish_table_version(spark: SparkSession, folder: str) -> DataFrame:
     """Publish people over a table that already holds a version, reading from itself."""
     wh = _fresh_warehouse(spark, "publish_table_version")

@@ -27,7 +27,7 @@ from feedmart.functions.keys import integer_key, object_key, url_key
 from feedmart.operators.dedupe import last_per_key
 from feedmart.operators.merge import upsert
 from feedmart.operators.surrogate import assign_ids
-from feedmart.plans.feeds import PAGE_COLUMNS, record_url
+from feedmart.plans.feeds import PAGE_COLUMNS, record_url, run_counts
 from feedmart.session import ensure_checkpoint_dir
 from feedmart.sources.warehouse import Warehouse
 from feedmart.specs import LANDING, PEOPLE, PLANETS, TableSpec
@@ -149,6 +149,13 @@ def value_columns(spec: TableSpec) -> list[str]:
 
 @dataclass
 class IngestReport:
+    """What a run handled.
+
+    ``counts`` has the records fetched and landed by the run (repeats included), the landed
+    records of the entity that were transformed and loaded (those of earlier runs
+    included), and the rows inserted and updated.
+    """
+
     run_id: int
     landing_version: int | None
     table_version: int | None
@@ -178,9 +185,18 @@ def landed_runs(warehouse: Warehouse) -> dict[str, dict]:
         return {}
 
 
+def _landed_counts(warehouse: Warehouse, pages: DataFrame, run_id: int, entity: str | None) -> dict:
+    """The run's records, all of which are in the landing; stored copies of a page count once."""
+    own = pages.filter((F.col("run_id") == run_id) & (F.col("status_code") == 200))
+    if entity is not None:
+        own = own.filter(F.col("entity_type") == entity)
+    records = run_counts(own).agg(F.sum("records")).first()[0] or 0
+    return {"fetched": records, "landed": records, "landing_version": warehouse.current_version(LANDING.name)}
+
+
 def land_run(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, run_id: int,
              spec: TableSpec | None, landed: DataFrame | None = None) -> dict:
-    """Publish the landing after ``run_id``; returns counts observed during the write.
+    """Publish the landing after ``run_id``; returns how many records it fetched and landed.
 
     ``landed`` is the landing before the run. When it is not given, it is the one in the
     warehouse; only runs that the entity's part lacks are read. A part that is missing,
@@ -204,22 +220,14 @@ def land_run(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, run_id: in
     else:
         only_run = runs.filter(F.col("run_id") == run_id).select("run_id")
         records = fetched_records(pages, only_run, run_id, entity)
-    fetched = Observation("fetched")
-    records = records.observe(fetched, F.count_if(F.col("run_id") == run_id).alias("fetched"))
     landing = land(records, landed)
     if spec is not None:
         landing = checked_landing(landing, spec)
-    landed_obs = Observation("landed")
-    landing = landing.observe(landed_obs, F.count(F.lit(1)).alias("landed"))
-    counts = {}
     if entity:
         entities = entities | {entity: {"run_id": run_id, "checked": True}}
-    version = warehouse.publish(LANDING.name, landing, partition_by=["entity_type"], spec=LANDING,
-                                tag=json.dumps({"run_id": run_id, "entities": entities}))
-    counts.update(fetched.get)
-    counts.update(landed_obs.get)
-    counts["landing_version"] = version
-    return counts
+    warehouse.publish(LANDING.name, landing, partition_by=["entity_type"], spec=LANDING,
+                      tag=json.dumps({"run_id": run_id, "entities": entities}))
+    return _landed_counts(warehouse, pages, run_id, entity)
 
 
 def landing_history_by_key(pages: DataFrame, runs: DataFrame, entity: str, key: str) -> DataFrame:
@@ -243,17 +251,18 @@ def load_run(warehouse: Warehouse, target: DataFrame, spec: TableSpec, run_id: i
     rows = normalize(landing, spec)
     merged = upsert(target, rows, value_columns(spec), run_ts.cast("timestamp_ntz"), with_action=True,
                     materialize=True)
-    loaded = Observation("loaded")
-    merged = merged.observe(loaded, F.count_if(F.col("action") != "retain").alias("loaded"),
-                            F.count_if(F.col("action") == "insert").alias("inserted"),
+    written = Observation("written")
+    merged = merged.observe(written, F.count_if(F.col("action") == "insert").alias("inserted"),
                             F.count_if(F.col("action") == "update").alias("updated")).drop("action")
     counts = dict(counts or {})
+    counts["transformed"] = landing.filter(F.col("entity_type") == spec.name).count()
     report = IngestReport(run_id, counts.get("landing_version"), None, counts)
-    version = warehouse.publish(spec.name, merged, spec=spec, tag=report.tag())
-    counts.update(loaded.get)
-    counts["transformed"] = counts["loaded"]
-    report.table_version = version
-    report.counts = counts
+
+    def finished() -> str:
+        counts.update(written.get, loaded=counts["transformed"])
+        return report.tag()
+
+    report.table_version = warehouse.publish(spec.name, merged, spec=spec, tag=finished)
     return report
 
 
@@ -281,7 +290,7 @@ def resume_ingest(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, spec:
                             warehouse.current_version(spec.name), {"reused": True})
     target = warehouse.read(spec.name, spec)
     if landed_runs(warehouse).get(spec.name) == {"run_id": run_id, "checked": True}:
-        counts = {"landing_version": warehouse.current_version(LANDING.name), "landing_reused": True}
+        counts = _landed_counts(warehouse, pages, run_id, spec.name) | {"landing_reused": True}
     else:
         counts = land_run(warehouse, pages, runs, run_id, spec)
     return load_run(warehouse, target, spec, run_id, run_ts, counts)
@@ -357,7 +366,7 @@ def staged_rows(pages: DataFrame, run_id: int, floor: Column, loaded_at: Column)
 # ---------------------------------------------------------------------------------
 # Expected-result SQL (DuckDB). The run is the newest successful run that fetched the entity.
 
-def _latest_run_sql(entity: str) -> str:
+def latest_run_sql(entity: str) -> str:
     return f"""(SELECT max(f.run_id) FROM feed_pages f JOIN ingest_runs r USING (run_id)
   WHERE r.state = 'success' AND f.entity_type = '{entity}')"""
 
@@ -378,7 +387,7 @@ def records_sql(page_filter: str) -> str:
    WHERE json_extract_string(rec, '$.url') IS NOT NULL)"""
 
 
-def _landing_sql(page_filter: str) -> str:
+def landing_sql(page_filter: str) -> str:
     return f"""
   (SELECT entity_type, record_key, arg_max(rec, (run_id, fetched_at, page_no, pos)) AS rec,
           arg_max(run_id, (run_id, fetched_at, page_no, pos)) AS run_id
@@ -423,29 +432,34 @@ FROM j
 """
 
 
-def _ingest_sql(spec: TableSpec) -> str:
-    run = _latest_run_sql(spec.name)
-    counted = (f"entity_type = '{spec.name}' AND run_id IN (SELECT run_id FROM ingest_runs WHERE "
-               f"(state = 'success' AND run_id < {run}) OR run_id = {run})")
+def counted_sql(spec: TableSpec, run: str) -> str:
+    """Pages of the entity that count when ``run`` is ingested."""
+    return (f"entity_type = '{spec.name}' AND run_id IN (SELECT run_id FROM ingest_runs WHERE "
+            f"(state = 'success' AND run_id < {run}) OR run_id = {run})")
+
+
+def ingest_sql(spec: TableSpec, run: str) -> str:
+    """The entity table after ingesting ``run``."""
+    counted = counted_sql(spec, run)
     run_ts = f"(SELECT started_at FROM ingest_runs WHERE run_id = {run})"
-    return _upsert_sql(spec, _normalized_sql(spec, _landing_sql(counted)), run_ts)
+    return _upsert_sql(spec, _normalized_sql(spec, landing_sql(counted)), run_ts)
 
 
-INGEST_PEOPLE_SQL = _ingest_sql(PEOPLE)
-INGEST_PLANETS_SQL = _ingest_sql(PLANETS)
+INGEST_PEOPLE_SQL = ingest_sql(PEOPLE, latest_run_sql("people"))
+INGEST_PLANETS_SQL = ingest_sql(PLANETS, latest_run_sql("planets"))
 
 LAND_RAW_RECORDS_SQL = f"""
 SELECT entity_type, record_key, entity_type || '/' || record_key || '.json' AS object_key,
        CAST(rec AS VARCHAR) AS raw_json, run_id
-FROM {_landing_sql("run_id IN (SELECT run_id FROM ingest_runs WHERE (state = 'success' AND run_id < "
-                   + _latest_run_sql('people') + ") OR run_id = " + _latest_run_sql('people') + ")")}
+FROM {landing_sql("run_id IN (SELECT run_id FROM ingest_runs WHERE (state = 'success' AND run_id < "
+                   + latest_run_sql('people') + ") OR run_id = " + latest_run_sql('people') + ")")}
 """
 
 _REPLAY_RUNS = ("run_id IN (SELECT f.run_id FROM feed_pages f JOIN ingest_runs r USING (run_id) "
                 "WHERE r.state = 'success' AND f.entity_type = 'people' AND f.status_code = 200)")
 
 REPLAY_LANDING_HISTORY_SQL = f"""
-WITH n AS {_normalized_sql(PEOPLE, _landing_sql("entity_type = 'people' AND " + _REPLAY_RUNS))},
+WITH n AS {_normalized_sql(PEOPLE, landing_sql("entity_type = 'people' AND " + _REPLAY_RUNS))},
 rec AS {records_sql("entity_type = 'people' AND " + _REPLAY_RUNS)},
 f AS (SELECT {int_key_sql('record_key')} AS source_id, min(run_id) AS first_run FROM rec GROUP BY 1),
 c AS (SELECT DISTINCT run_id, started_at FROM ingest_runs WHERE {_REPLAY_RUNS})
@@ -459,8 +473,8 @@ STAGE_RAW_PAYLOADS_SQL = f"""
 SELECT CAST((SELECT max(staging_id) FROM raw_staging)
             + row_number() OVER (ORDER BY fetched_at, page_no, entity_type, record_key, pos) AS BIGINT) AS staging_id,
        entity_type, CAST(record_key AS BIGINT) AS source_id, CAST(rec AS VARCHAR) AS raw_json,
-       (SELECT started_at FROM ingest_runs WHERE run_id = {_latest_run_sql('people')}) AS loaded_at
-FROM (SELECT DISTINCT * FROM {records_sql("run_id = " + _latest_run_sql('people'))})
+       (SELECT started_at FROM ingest_runs WHERE run_id = {latest_run_sql('people')}) AS loaded_at
+FROM (SELECT DISTINCT * FROM {records_sql("run_id = " + latest_run_sql('people'))})
 """
 
 # Resuming a run gives what one uninterrupted run gives.

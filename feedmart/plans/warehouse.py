@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.plans import marts
+from feedmart.plans.ingest import counted_sql, ingest_sql, land_run, landing_sql, latest_run_sql, load_run, records_sql
 from feedmart.sources.warehouse import Warehouse
 from feedmart.specs import (
-    DM_EYE_COLOR_STATS, DM_GENDER_STATS, DM_TOP_CHARACTERS, MART_TABLES, PEOPLE, RAW_STAGING,
+    DM_EYE_COLOR_STATS, DM_GENDER_STATS, DM_TOP_CHARACTERS, MART_TABLES, PEOPLE, PLANETS, RAW_STAGING,
     WAREHOUSE_TABLES, TableSpec,
 )
 
@@ -66,6 +67,25 @@ def refresh_marts(warehouse: Warehouse, run_ts) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def refresh_warehouse(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, run_id: int, run_ts) -> DataFrame:
+    """Ingest a run's people and planets, rebuild the marts, and report what each step handled.
+
+    Both entities are landed and checked before either table changes. Each table's report is
+    saved with its new version.
+    """
+    entities = (PEOPLE, PLANETS)
+    landed = {spec.name: land_run(warehouse, pages, runs, run_id, spec) for spec in entities}
+    steps = ("fetched", "landed", "transformed", "loaded")
+    parts = []
+    for spec in entities:
+        counts = load_run(warehouse, warehouse.read(spec.name, spec), spec, run_id, run_ts, landed[spec.name]).counts
+        parts.append(warehouse.read(spec.name, spec).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(spec.name).alias("table_name"), *[F.lit(counts[s]).cast("bigint").alias(s) for s in steps], "row_count"))
+    built = refresh_marts(warehouse, run_ts).select(
+        F.col("mart").alias("table_name"), *[F.lit(None).cast("bigint").alias(s) for s in steps], "row_count")
+    return parts[0].unionByName(parts[1]).unionByName(built)
+
+
 # ---------------------------------------------------------------------------------
 # Expected-result SQL (DuckDB): the given tables exist, the three marts are created empty.
 
@@ -89,4 +109,24 @@ UNION ALL SELECT 'dm_top_characters', ({_count_sql(marts.CHARACTER_LEADERBOARDS_
 UNION ALL SELECT 'dm_eye_color_stats', ({_count_sql(marts.EYE_COLOR_SHARES_SQL)})
 """
 
+_RUN = latest_run_sql("people")
+
+
+def _entity_report_sql(spec: TableSpec) -> str:
+    own = f"entity_type = '{spec.name}' AND run_id = {_RUN}"
+    fetched = f"(SELECT count(*) FROM {records_sql(own).replace('FROM feed_pages', 'FROM (SELECT DISTINCT * FROM feed_pages)')})"
+    keys = f"(SELECT count(*) FROM {landing_sql(counted_sql(spec, _RUN))})"
+    return (f"SELECT '{spec.name}' AS table_name, {fetched} AS fetched, {fetched} AS landed, {keys} AS transformed, "
+            f"{keys} AS loaded, ({_count_sql(ingest_sql(spec, _RUN))}) AS row_count")
+
+
+REFRESH_WAREHOUSE_SQL = f"""
+WITH new_people AS ({ingest_sql(PEOPLE, _RUN)})
+{_entity_report_sql(PEOPLE)} UNION ALL {_entity_report_sql(PLANETS)}
+UNION ALL SELECT 'dm_gender_stats', NULL, NULL, NULL, NULL, count(DISTINCT gender) FROM new_people
+UNION ALL SELECT 'dm_top_characters', NULL, NULL, NULL, NULL,
+  2 * least(5, count(nullif(height, 'unknown'))) + least(5, count(nullif(replace(mass, ',', ''), 'unknown'))) FROM new_people
+UNION ALL SELECT 'dm_eye_color_stats', NULL, NULL, NULL, NULL, count(DISTINCT nullif(eye_color, 'unknown')) FROM new_people
+"""
+
 PUBLISH_TABLE_VERSION_SQL = "SELECT * FROM people"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from feedmart.plans.ingest import _landing_sql, _normalized_sql, records_sql, int_key_sql
+from feedmart.plans.ingest import landing_sql, _normalized_sql, records_sql, int_key_sql
 from feedmart.plans.marts import profile_sql
 from feedmart.plans.staging import LATEST_PAYLOAD_PER_KEY_SQL
 from feedmart.specs import PEOPLE, PEOPLE_LENGTHS
@@ -20,7 +20,7 @@ _COUNTED = ("entity_type = 'people' AND run_id IN (SELECT run_id FROM ingest_run
 _COLS = [*PEOPLE.attributes, "homeworld_id"]
 
 STREAM_INGEST_PAGES_SQL = f"""
-WITH n AS {_normalized_sql(PEOPLE, _landing_sql(_COUNTED))},
+WITH n AS {_normalized_sql(PEOPLE, landing_sql(_COUNTED))},
 rec AS {records_sql(_COUNTED)},
 f AS (SELECT {int_key_sql('record_key')} AS source_id, min(run_id) AS first_run FROM rec GROUP BY 1),
 lr AS (SELECT max(run_id) AS r FROM (SELECT arg_max(run_id, (run_id, fetched_at, page_no, pos)) AS run_id

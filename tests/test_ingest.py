@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,8 +44,10 @@ def test_ingest_reports_counts(spark, scratch, tiny):
     report = ingest.ingest_run(wh, pages, runs, read_input(spark, tiny, "people"), PEOPLE, run,
                                batch_plans.run_started_at(runs, run))
     c = report.counts
-    assert c["fetched"] > 0 and c["landed"] >= c["loaded"] > 0
-    assert c["inserted"] + c["updated"] == c["loaded"]
+    own = pages.filter((F.col("run_id") == run) & (F.col("entity_type") == "people") & (F.col("status_code") == 200)).dropDuplicates()
+    assert c["fetched"] == c["landed"] == own.agg(F.sum(F.json_array_length(F.get_json_object("body", "$.results")))).first()[0] > 0
+    assert c["transformed"] == c["loaded"] == wh.read(LANDING.name, LANDING).count() >= c["inserted"] + c["updated"] > 0
+    assert json.loads(wh.version_tag("people"))["counts"] == c
     assert wh.read("people", PEOPLE).count() == read_input(spark, tiny, "people").count() + c["inserted"]
 
 
@@ -121,7 +125,6 @@ def test_resume_ignores_a_crashed_publish(spark, scratch, tiny):
 
 
 def test_versions_record_the_run_that_wrote_them(spark, scratch, tiny):
-    import json
     pages, runs = _inputs(spark, tiny)
     run = latest_run_with_pages(pages, runs)
     wh = Warehouse(spark, scratch)

@@ -58,6 +58,7 @@ CASES = [
     (jobs.resume_points, chains.RESUME_POINTS_SQL),
     (jobs.ensure_tables, warehouse.ENSURE_TABLES_SQL),
     (jobs.refresh_marts, warehouse.REFRESH_MARTS_SQL),
+    (jobs.refresh_warehouse, warehouse.REFRESH_WAREHOUSE_SQL),
     (jobs.publish_table_version, warehouse.PUBLISH_TABLE_VERSION_SQL),
     (jobs.warehouse_roundtrip, jdbc.WAREHOUSE_ROUNDTRIP_SQL),
     (jobs.resume_ingest, ingest.RESUME_INGEST_SQL),
@@ -78,7 +79,7 @@ def test_query_matches_sql(spark, small, job, sql):
 # jobs rightly fail instead of loading
 ODD_SAFE = [c for c in CASES if c[0] not in (
     jobs.upsert_people_batch, jobs.ingest_people, jobs.land_raw_records, jobs.resume_ingest,
-    jobs.replay_landing_history, jobs.stage_raw_payloads, jobs.flatten_pages)]
+    jobs.replay_landing_history, jobs.stage_raw_payloads, jobs.flatten_pages, jobs.refresh_warehouse)]
 
 
 @pytest.mark.parametrize("job,sql", ODD_SAFE, ids=[c[0].__name__ for c in ODD_SAFE])
