@@ -50,7 +50,10 @@ def with_previous(rows: DataFrame, key: Sequence[str], order: str, value: str,
 
 def drop_repeats(rows: DataFrame, key: Sequence[str], order: str, value: str,
                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Keep a row when it is its key's first or its value differs from the previous row's."""
-    marked = with_previous(rows, key, order, value, bucket_width)
-    keep = ~F.col("has_prev") | ~F.col(value).eqNullSafe(F.col(f"prev_{value}"))
+    """Keep a row when it is its key's first or its value differs from the previous row's.
+
+    Text values are compared by SHA-256, so the summary of last values stays small.
+    """
+    marked = with_previous(rows.withColumn("_digest", F.sha2(F.col(value), 256)), key, order, "_digest", bucket_width)
+    keep = ~F.col("has_prev") | ~F.col("_digest").eqNullSafe(F.col("prev__digest"))
     return marked.filter(keep).select(*rows.columns)

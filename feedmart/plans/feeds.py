@@ -107,18 +107,15 @@ def run_counts(pages: DataFrame) -> DataFrame:
     readable = ok & page["results"].isNotNull()
     facts = digested(pages, ok.alias("ok"), readable.alias("readable"),
                      F.when(readable, record_keys(page)).alias("keys"))
-    rows = distinct_digests(facts)
-    per_page = rows.groupBy("run_id", "entity_type").agg(
-        F.count(F.lit(1)).alias("responses"),
-        F.count_if("ok").alias("ok_pages"),
-        F.sum(F.coalesce(F.size("keys"), F.lit(0))).alias("records"),
-        F.count_if(F.col("ok") & ~F.col("readable")).alias("unreadable_pages"))
-    keys = rows.select("run_id", "entity_type", F.explode("keys").alias("k")).filter(F.col("k").isNotNull())
-    distinct = keys.groupBy("run_id", "entity_type").agg(F.count_distinct("k").alias("distinct_keys"))
-    out = per_page.join(distinct, ["run_id", "entity_type"], "left")
-    return out.select("run_id", "entity_type",
-                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                        for c in ("responses", "ok_pages", "records", "distinct_keys", "unreadable_pages")])
+    # one row per record, or one for a page without records, so one pass gives every count
+    rows = distinct_digests(facts).select("run_id", "entity_type", "ok", "readable", F.posexplode_outer("keys").alias("at", "key"))
+    first = F.coalesce(F.col("at"), F.lit(0)) == 0
+    counts = rows.groupBy("run_id", "entity_type").agg(
+        F.count_if(first).alias("responses"), F.count_if(first & F.col("ok")).alias("ok_pages"),
+        F.count("at").alias("records"), F.count_distinct("key").alias("distinct_keys"),
+        F.count_if(first & F.col("ok") & ~F.col("readable")).alias("unreadable_pages"))
+    return counts.select("run_id", "entity_type", *[
+        F.col(c).cast("bigint").alias(c) for c in ("responses", "ok_pages", "records", "distinct_keys", "unreadable_pages")])
 
 
 def failed_fetches(pages: DataFrame) -> DataFrame:

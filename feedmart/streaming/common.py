@@ -40,3 +40,4 @@ def merge_by_key(warehouse: Warehouse, table: str, updates: DataFrame, key: Sequ
     else:
         merged = updates
     warehouse.publish(table, merged, spec=spec, tag=tag)
+    warehouse.drop_superseded()

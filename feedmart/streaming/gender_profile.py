@@ -114,6 +114,7 @@ def stream_gender_profile(spark: SparkSession, source: str, base: DataFrame, run
         warehouse.publish(MART, gender_profile_rows(warehouse.read(PEOPLE.name, PEOPLE)), tag=str(batch_id))
         # last, so a batch that is replayed after a crash still sees which runs it turned invalid
         warehouse.publish(RUN_FLAGS, flags, tag=str(batch_id))
+        warehouse.drop_superseded()
 
     run_to_end(batches, handle, checkpoint, "append")
     if not warehouse.exists(MART):

@@ -9,7 +9,7 @@ touched are normalised again from the landing state and merged into the people
 table, every landed key takes the start of the newest counted run as updated_at, and
 the table is published as a new version. The result equals applying the ingest upsert
 once per counted run in run order. Unreadable pages of counted runs contribute no
-records.
+records; they are set aside in a table of their own.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.functions.json import page_problem
 from feedmart.functions.keys import integer_key
 from feedmart.operators.surrogate import assign_ids, max_or_zero
 from feedmart.session import ensure_checkpoint_dir
@@ -26,6 +27,7 @@ from feedmart.specs import FEED_PAGES, PEOPLE, TableSpec
 from feedmart.streaming.common import file_stream, run_to_end
 
 STATE = "landing_state"
+UNREADABLE = "unreadable_pages"
 
 
 def merge_landing_state(state: DataFrame | None, records: DataFrame) -> DataFrame:
@@ -85,6 +87,11 @@ def stream_ingest_pages(spark: SparkSession, source: str, base: DataFrame, runs:
     def handle(batch: DataFrame, batch_id: int) -> None:
         counted = batch.filter((F.col("entity_type") == PEOPLE.name) & (F.col("status_code") == 200))
         records = fetched_records(counted, ok_runs, None, PEOPLE.name).checkpoint(eager=True)
+        unreadable = counted.join(ok_runs, "run_id", "left_semi").select(
+            "run_id", "page_url", "fetched_at", page_problem(F.col("body")).alias("problem")).filter("problem is not null")
+        if warehouse.exists(UNREADABLE):
+            unreadable = warehouse.read(UNREADABLE).unionByName(unreadable)
+        warehouse.publish(UNREADABLE, unreadable.distinct(), tag=str(batch_id))
         landed = warehouse.read(STATE) if warehouse.exists(STATE) else None
         warehouse.publish(STATE, merge_landing_state(landed, records), tag=str(batch_id))
         touched = records.select(integer_key(F.col("record_key")).alias("source_id")).filter(
@@ -92,6 +99,7 @@ def stream_ingest_pages(spark: SparkSession, source: str, base: DataFrame, runs:
         current = warehouse.read(PEOPLE.name, PEOPLE) if warehouse.exists(PEOPLE.name) else base
         people = refresh_people(base, current, warehouse.read(STATE), touched, runs, PEOPLE)
         warehouse.publish(PEOPLE.name, people, spec=PEOPLE, tag=str(batch_id))
+        warehouse.drop_superseded()
 
     run_to_end(pages, handle, checkpoint, "append")
     if not warehouse.exists(PEOPLE.name):

@@ -128,3 +128,41 @@ def test_page_stream_over_given_people_in_parts(spark, scratch, tiny):
     ids = [r.id for r in got]
     assert len(set(ids)) == len(ids)
     assert all(r.id == old[r.source_id] if r.source_id in old else r.id > top for r in got)
+
+
+@pytest.mark.parametrize("stream,after", [("payloads", 0), ("gender", 2), ("pages", 2)])
+def test_stream_repeats_a_batch_after_a_crash(spark, scratch, tiny, monkeypatch, stream, after):
+    from feedmart.streaming.gender_profile import stream_gender_profile
+
+    table, order = {"payloads": ("raw_staging", ["staging_id"]), "gender": ("people_batch", ["seq", "run_id"]),
+                    "pages": ("feed_pages", ["fetched_at"])}[stream]
+    people, runs = read_input(spark, tiny, "people"), read_input(spark, tiny, "ingest_runs")
+    dirs = _split(read_input(spark, tiny, table), f"{scratch}/parts", 2, order)
+
+    def run(name):
+        wh, ckpt = Warehouse(spark, f"{scratch}/{name}/wh"), f"{scratch}/{name}/ckpt"
+        if stream == "payloads":
+            return stream_latest_payloads(spark, f"{scratch}/{name}/inbox", wh, ckpt)
+        job = stream_gender_profile if stream == "gender" else stream_ingest_pages
+        return job(spark, f"{scratch}/{name}/inbox", people, runs, wh, ckpt)
+
+    for name in ("whole", "crashed"):
+        _arrive(dirs[:1], f"{scratch}/{name}/inbox")
+        run(name)
+        _arrive(dirs[1:], f"{scratch}/{name}/inbox")
+    want = run("whole")
+
+    publish, done = Warehouse.publish, []
+
+    def failing(self, *args, **kwargs):
+        if len(done) == after:
+            raise RuntimeError("made-up crash")
+        done.append(publish(self, *args, **kwargs))
+        return done[-1]
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Warehouse, "publish", failing)
+        with pytest.raises(Exception, match="made-up crash"):
+            run("crashed")
+    got = run("crashed")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

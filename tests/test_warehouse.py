@@ -105,3 +105,12 @@ def test_failed_append_adds_nothing(spark, scratch):
     with pytest.raises(Exception, match="boom"):
         wh.append("log", broken, partition_by=["part"])
     assert sorted(r.id for r in wh.read("log").collect()) == [0, 1, 2, 3, 4]
+
+
+def test_only_own_old_versions_are_dropped(spark, scratch):
+    Warehouse(spark, scratch).publish("t", spark.range(1))
+    wh = Warehouse(spark, scratch)
+    for n in range(2, 6):
+        wh.publish("t", spark.range(n))
+    wh.drop_superseded()
+    assert wh.committed_versions("t") == [1, 4, 5] and wh.read("t").count() == 5
