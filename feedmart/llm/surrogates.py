@@ -8,7 +8,8 @@ tell which it was.
 
 Two entities could draw the same surrogate, or one that is somebody's real data. The
 different entities of the corpus are therefore checked against each other, and all but
-one of a clash draw again until none is left. Only these exceptions are remembered and
+one of a clash draw again until none is left. Names get longer with every draw, numbers
+after some draws, so there are always enough. Only these exceptions are remembered and
 joined to the documents. Everything is a DataFrame expression.
 """
 
@@ -41,6 +42,7 @@ GIVEN = {
 }
 SYLLABLES = {"latin": ["ba", "del", "fo", "gan", "hel", "ko", "lin", "mar", "nor", "pe", "ran", "sel", "to", "ver", "win", "zan"],
              "cyrillic": ["ба", "вел", "го", "дан", "зел", "ко", "лин", "мар", "нор", "пе", "ран", "сел", "то", "вер", "фин", "ян"]}
+SAME_LENGTH_DRAWS = 8  # numbers that clash more often get further digits
 
 
 def entity_type(value: Column) -> Column:
@@ -71,6 +73,14 @@ def _pick(words: list[str], digest: Column, at: int) -> Column:
     return F.get(F.array(*[F.lit(w) for w in words]), _number(digest, at, len(words)))
 
 
+def _syllables(script: str, digest: Column, count: Column) -> Column:
+    """``count`` syllables, one for each hex digit of a digest."""
+    words = F.array(*[F.lit(w) for w in SYLLABLES[script]])
+    places = F.slice(F.sequence(F.lit(1), F.lit(64)), F.lit(1), count)
+    return F.array_join(F.transform(places, lambda i: F.get(words, (
+        F.conv(F.substr(digest, i, F.lit(1)), 16, 10).cast("int") % len(SYLLABLES[script])))), "")
+
+
 def surrogates(found: Column, draw, key: str) -> Column:
     """The replacements of an array of entities.
 
@@ -78,14 +88,14 @@ def surrogates(found: Column, draw, key: str) -> Column:
     """
     digest = lambda part, e: F.sha2(F.concat_ws("|", F.lit(key), F.lit(part), draw(e["normal"]).cast("string"), e["normal"]), 256)
     keyed = F.transform(found, lambda e: F.struct(e["value"].alias("value"), e["kind"].alias("kind"),
-                                                  digest("a", e).alias("a"), digest("b", e).alias("b")))
-    return F.transform(keyed, lambda e: _surrogate(e["value"], e["kind"], e["a"], e["b"]))
+                                                  digest("a", e).alias("a"), digest("b", e).alias("b"), draw(e["normal"]).alias("draw")))
+    return F.transform(keyed, lambda e: _surrogate(e["value"], e["kind"], e["a"], e["b"], e["draw"]))
 
 
-def _surrogate(value: Column, kind: Column, digest: Column, more: Column) -> Column:
+def _surrogate(value: Column, kind: Column, digest: Column, more: Column, draw: Column) -> Column:
     return (F.when(kind == "mail", _like(value, _mail(digest))).when(kind == "network", _network(digest))
             .when(kind == "secret", _like(value, F.substr(digest, F.lit(1), F.length(value))))
-            .when(kind == "name", _name(value, digest)).otherwise(_digits(value, F.concat(digest, more))))
+            .when(kind == "name", _name(value, digest, more, draw)).otherwise(_digits(value, F.concat(digest, more), draw)))
 
 
 def _like(value: Column, new: Column) -> Column:
@@ -102,22 +112,23 @@ def _network(digest: Column) -> Column:
     return F.concat_ws(".", *[(_number(digest, 1 + 6 * i, 254) + 1).cast("string") for i in range(4)])
 
 
-def _digits(value: Column, digest: Column) -> Column:
+def _digits(value: Column, digest: Column, draw: Column) -> Column:
     """New digits in the old format; a country code stays.
 
     The n-th digit becomes the n-th of the key's digits, whatever stands between them.
     """
     drawn = F.translate(digest, "abcdef", "")
     country = F.length(F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0))
-    return F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(
+    further = F.substr(drawn, F.lit(40), F.greatest(draw - SAME_LENGTH_DRAWS, F.lit(0)))
+    return F.concat(F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(
         c.rlike("[0-9]") & (i >= country),
-        F.substr(drawn, F.length(F.regexp_replace(F.substr(value, F.lit(1), i + 1), "[^0-9]", "")), F.lit(1))).otherwise(c)), "")
+        F.substr(drawn, F.length(F.regexp_replace(F.substr(value, F.lit(1), i + 1), "[^0-9]", "")), F.lit(1))).otherwise(c)), ""), further)
 
 
-def _name(value: Column, digest: Column) -> Column:
-    """A name of the same title, gender, script and number of words."""
+def _name(value: Column, digest: Column, more: Column, draw: Column) -> Column:
+    """A name of the same title, gender, script and number of words; longer with each draw."""
     def words(script: str) -> Column:
-        surname = F.initcap(F.concat(*[_pick(SYLLABLES[script], digest, 7 + 6 * i) for i in range(4)]))
+        surname = F.initcap(_syllables(script, more, draw + 4))
         given = F.when(value.rlike(_FEMALE), _pick(GIVEN[script, True], digest, 1)).otherwise(_pick(GIVEN[script, False], digest, 1))
         return F.when(value.rlike(r"^\p{L}+\.? [^ ]+ "), F.concat_ws(" ", given, surname)).otherwise(surname)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from feedmart.llm import surrogates
 from feedmart.llm.surrogates import replace_personal_data
 from tests.llm import corpus
 
@@ -49,6 +50,13 @@ def test_clashing_surrogates_are_drawn_again(spark):
     assert all(b == first[i - 1][0] for i, (_, b) in enumerate(first))
 
 
+def test_more_entities_than_first_surrogates(spark, monkeypatch):
+    monkeypatch.setitem(surrogates.SYLLABLES, "latin", ["ba", "ko"])  # 16 surnames of four syllables
+    names = [f"Mr Q{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)]
+    out = replace_personal_data(spark.createDataFrame([(n,) for n in names], "text string"), "key").collect()
+    assert len({r.text for r in out} - set(names)) == len(names)
+
+
 def test_odd_rows(spark, capsys):
     docs = corpus.with_odd_rows(spark)
     out = replace_personal_data(docs, "key")
