@@ -4,7 +4,8 @@ Mail addresses, phone numbers, card and account numbers, network addresses, secr
 titled names are found by patterns. Each gets a replacement of the same form, computed
 from a secret key and the entity's normal form. So one person's number becomes the same
 new number everywhere, however it is written, while without the key nobody can
-tell which it was.
+tell which it was. Surnames and given names are replaced separately: a person named in
+full and later by surname only keeps one surname.
 
 Two entities could draw the same surrogate, or one that is somebody's real data. The
 different entities of the corpus are therefore checked against each other, and all but
@@ -28,10 +29,11 @@ PATTERNS = {
     "secret": r"(?<![0-9A-Za-z])(?=[0-9]*[A-Fa-f])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])",
     "account": r"(?<![0-9A-Za-z])(?:[A-Z]{2}[0-9]{2}(?: ?[0-9]{4}){3,7}(?: ?[0-9]{1,3})?|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9](?:[ -]?[0-9]){12,18})(?![0-9])",
     "name": (r"(?<!\p{L})(?:Mrs?|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Господин|Госпожа)\.? "
-             r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?"),
+             r"\p{Lu}[\p{L}'-]+(?:(?<!'s) \p{Lu}[\p{L}'-]+)?"),
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-_TITLE = r"^(\p{L}+\.?) .*$"
+# title, given name if there is one, surname, and what follows the surname, as in "Mr Miller's"
+_NAME = r"^(\p{L}+\.?) (?:([^ ]+) )?([^ ]+?)((?:'s|['-])*)$"
 _FEMALE = r"^(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа)\b.*"
 # Given names by script and gender, and syllables for surnames.
 GIVEN = {
@@ -54,14 +56,24 @@ def entity_type(value: Column) -> Column:
 
 
 def entities(values: Column) -> Column:
-    """Array of extracted strings -> array of (value, kind, normal).
+    """Array of extracted strings -> array of (value, kind, normal, given).
 
-    ``normal`` is type and content, the same for all ways to write an entity.
+    ``normal`` is type and content, the same for all ways to write an entity; of a name it
+    is the surname. ``given`` is the gender and given name of a name that has one, else null.
     """
     typed = F.transform(values, lambda v: F.struct(v.alias("value"), entity_type(v).alias("kind")))
-    return F.transform(typed, lambda e: F.struct(e["value"].alias("value"), e["kind"].alias("kind"), F.concat(
-        e["kind"], F.lit(":"), F.when(e["kind"].isin("phone", "account"), F.upper(F.regexp_replace(e["value"], r"[^0-9A-Za-z]", "")))
-        .otherwise(F.lower(e["value"]))).alias("normal")))
+    part = lambda e, i: F.lower(F.regexp_extract(e["value"], _NAME, i))
+    return F.transform(typed, lambda e: F.struct(
+        e["value"].alias("value"), e["kind"].alias("kind"),
+        F.concat(e["kind"], F.lit(":"), F.when(e["kind"].isin("phone", "account"), F.upper(F.regexp_replace(e["value"], r"[^0-9A-Za-z]", "")))
+                 .when(e["kind"] == "name", part(e, 3)).otherwise(F.lower(e["value"]))).alias("normal"),
+        F.when((e["kind"] == "name") & (part(e, 2) != ""), F.concat(
+            F.when(e["value"].rlike(_FEMALE), "female:").otherwise("male:"), part(e, 2))).alias("given")))
+
+
+def _person(given: Column, surname: Column) -> Column:
+    """The normal form under which a given name is drawn: given names differ within a surname."""
+    return F.concat(given, F.lit(" "), surname)
 
 
 def _number(digest: Column, at: int, below: int) -> Column:
@@ -84,18 +96,22 @@ def _syllables(script: str, digest: Column, count: Column) -> Column:
 def surrogates(found: Column, draw, key: str) -> Column:
     """The replacements of an array of entities.
 
-    ``draw`` gives, for an entity's normal form, how often it had to draw again.
+    ``draw`` gives, for a normal form, how often it had to draw again.
     """
-    digest = lambda part, e: F.sha2(F.concat_ws("|", F.lit(key), F.lit(part), draw(e["normal"]).cast("string"), e["normal"]), 256)
-    keyed = F.transform(found, lambda e: F.struct(e["value"].alias("value"), e["kind"].alias("kind"),
-                                                  digest("a", e).alias("a"), digest("b", e).alias("b"), draw(e["normal"]).alias("draw")))
-    return F.transform(keyed, lambda e: _surrogate(e["value"], e["kind"], e["a"], e["b"], e["draw"]))
+    digest = lambda part, normal: F.sha2(F.concat_ws("|", F.lit(key), F.lit(part), draw(normal).cast("string"), normal), 256)
+    person = lambda e: _person(e["given"], e["normal"])
+    keyed = F.transform(found, lambda e: F.struct(
+        e["value"].alias("value"), e["kind"].alias("kind"), digest("a", e["normal"]).alias("a"), digest("b", e["normal"]).alias("b"),
+        draw(e["normal"]).alias("draw"), F.when(e["given"].isNotNull(), F.struct(
+            digest("a", person(e)).alias("a"), draw(person(e)).alias("draw"))).alias("given")))
+    return F.transform(keyed, _surrogate)
 
 
-def _surrogate(value: Column, kind: Column, digest: Column, more: Column, draw: Column) -> Column:
+def _surrogate(e: Column) -> Column:
+    value, kind, digest = e["value"], e["kind"], e["a"]
     return (F.when(kind == "mail", _like(value, _mail(digest))).when(kind == "network", _network(digest))
             .when(kind == "secret", _like(value, F.substr(digest, F.lit(1), F.length(value))))
-            .when(kind == "name", _name(value, digest, more, draw)).otherwise(_digits(value, F.concat(digest, more), draw)))
+            .when(kind == "name", _name(value, digest, e["draw"], e["given"])).otherwise(_digits(value, F.concat(digest, e["b"]), e["draw"])))
 
 
 def _like(value: Column, new: Column) -> Column:
@@ -125,28 +141,33 @@ def _digits(value: Column, digest: Column, draw: Column) -> Column:
         F.substr(drawn, F.length(F.regexp_replace(F.substr(value, F.lit(1), i + 1), "[^0-9]", "")), F.lit(1))).otherwise(c)), ""), further)
 
 
-def _name(value: Column, digest: Column, more: Column, draw: Column) -> Column:
+def _name(value: Column, digest: Column, draw: Column, given: Column) -> Column:
     """A name of the same title, gender, script and number of words; longer with each draw."""
-    def words(script: str) -> Column:
-        surname = F.initcap(_syllables(script, more, draw + 4))
-        given = F.when(value.rlike(_FEMALE), _pick(GIVEN[script, True], digest, 1)).otherwise(_pick(GIVEN[script, False], digest, 1))
-        return F.when(value.rlike(r"^\p{L}+\.? [^ ]+ "), F.concat_ws(" ", given, surname)).otherwise(surname)
+    part = lambda i: F.regexp_extract(value, _NAME, i)
+    by_script = lambda word, new: F.when(word.rlike(r"\p{IsCyrillic}"), new("cyrillic")).otherwise(new("latin"))
+
+    def first(script: str) -> Column:
+        start = F.when(value.rlike(_FEMALE), _pick(GIVEN[script, True], given["a"], 1)).otherwise(_pick(GIVEN[script, False], given["a"], 1))
+        return F.concat(start, _syllables(script, F.substr(given["a"], F.lit(7)), given["draw"]))
 
-    return F.concat_ws(" ", F.regexp_extract(value, _TITLE, 1),
-                       F.when(value.rlike(r"\p{IsCyrillic}"), words("cyrillic")).otherwise(words("latin")))
+    surname = by_script(part(3), lambda script: F.initcap(_syllables(script, digest, draw + 4)))
+    return F.concat(F.concat_ws(" ", part(1), F.when(given.isNotNull(), by_script(part(2), first)), surname), part(4))
 
 
 def redrawn_entities(different: DataFrame, key: str) -> DataFrame:
-    """(normal, draw): the entities of (normal, value) whose first surrogate is not theirs alone.
+    """(normal, draw): the entities of (normal, surname, value) whose first surrogate is not theirs alone.
 
     Of those that meet, the first in order of its normal form keeps the surrogate, unless it
-    is real data of the corpus. Entities differ in ``normal``.
+    is real data of the corpus. Entities differ in ``normal``. ``surname`` is set for given
+    names, which are compared with those of the same surname.
     """
     current = stored(different.withColumn("draw", F.lit(0)), "entities")
     real = current.select(F.col("normal").alias("new"), F.lit(True).alias("real"))
     while True:
-        new = entities(surrogates(entities(F.array("value")), lambda _: F.col("draw"), key))
-        drawn = stored(current.withColumn("new", F.get(new, F.lit(0))["normal"]), "drawn-surrogates")
+        new = F.get(entities(surrogates(entities(F.array("value")), lambda _: F.col("draw"), key)), F.lit(0))
+        drawn = stored(current.withColumn("_new", new).withColumn(
+            "new", F.when(F.col("surname").isNull(), F.col("_new.normal")).otherwise(_person(F.col("_new.given"), F.col("surname")))).drop("_new"),
+            "drawn-surrogates")
         owners = drawn.groupBy("new").agg(F.min(F.struct((-F.col("draw")).alias("order"), F.col("normal"))).alias("owner"),
                                           F.count(F.lit(1)).alias("drawers")).join(real, "new", "left").where("real or drawers > 1")
         again = drawn.join(owners, "new").where(F.col("real") | (F.col("owner.normal") != F.col("normal"))).select(
@@ -155,7 +176,7 @@ def redrawn_entities(different: DataFrame, key: str) -> DataFrame:
         if again.isEmpty():
             return current.where("draw > 0").select("normal", "draw")
         current = stored(current.join(again, F.col("normal") == F.col("again"), "left").select(
-            "normal", "value", (F.col("draw") + F.col("again").isNotNull().cast("int")).alias("draw")), "entities")
+            "normal", "surname", "value", (F.col("draw") + F.col("again").isNotNull().cast("int")).alias("draw")), "entities")
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text", count_column: str | None = None) -> DataFrame:
@@ -167,9 +188,12 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text",
     """
     text = F.col(text_column)
     some = docs.where(text.rlike(ANY)).select(F.xxhash64(text).alias("text_key"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("found"))
-    found = stored(some.select("text_key", F.explode(entities(F.col("found"))).alias("one")).select(
-        "text_key", "one.normal", "one.value").distinct(), "found-entities")
-    redrawn = redrawn_entities(found.groupBy("normal").agg(F.min("value").alias("value")), key)
+    one = some.select("text_key", F.explode(entities(F.col("found"))).alias("one")).select("text_key", "one.*")
+    own = F.struct("normal", F.lit(None).cast("string").alias("surname"))
+    given = F.struct(_person(F.col("given"), F.col("normal")).alias("normal"), F.col("normal").alias("surname"))
+    found = stored(one.select("text_key", "value", F.explode(F.when(F.col("given").isNull(), F.array(own)).otherwise(F.array(own, given))).alias(
+        "part")).select("text_key", "part.*", "value").distinct(), "found-entities")
+    redrawn = redrawn_entities(found.groupBy("normal", "surname").agg(F.min("value").alias("value")), key)
     by_text = stored(found.select("text_key", "normal").distinct().join(redrawn, "normal").groupBy("text_key").agg(
         F.map_from_entries(F.collect_list(F.struct("normal", "draw"))).alias("draws")), "redrawn-by-text")
 

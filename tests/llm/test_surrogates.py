@@ -57,6 +57,23 @@ def test_more_entities_than_first_surrogates(spark, monkeypatch):
     assert len({r.text for r in out} - set(names)) == len(names)
 
 
+def test_short_and_full_names_share_the_surname(spark):
+    text = "Mr. Smith|Mr Smith|Mr John Smith|Mr. John Smith's|Mr Peter Smith|Mrs Smith|Mr Jones"
+    dotted, plain, full, owner, brother, wife, other = replace_personal_data(
+        spark.createDataFrame([(text,)], "text string"), "key").first().text.split("|")
+    surname = plain.removeprefix("Mr ")
+    assert surname not in ("Smith", other.split()[-1]) and " " not in surname
+    assert (dotted, wife) == (f"Mr. {surname}", f"Mrs {surname}")
+    assert re.fullmatch(rf"Mr \w+ {surname}", full) and owner == full.replace("Mr", "Mr.") + "'s"
+    assert re.fullmatch(rf"Mr \w+ {surname}", brother) and brother != full
+
+
+def test_given_names_of_one_surname_differ(spark):
+    names = [f"Frau Q{chr(97 + i // 26)}{chr(97 + i % 26)} Schmidt" for i in range(60)]
+    out = replace_personal_data(spark.createDataFrame([(n,) for n in names], "text string"), "key").collect()
+    assert len({r.text for r in out}) == len(names) and len({r.text.split()[-1] for r in out}) == 1
+
+
 def test_odd_rows(spark, capsys):
     docs = corpus.with_odd_rows(spark)
     out = replace_personal_data(docs, "key")
