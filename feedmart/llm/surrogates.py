@@ -25,12 +25,16 @@ from feedmart.llm.common import free_name, stored
 PATTERNS = {
     "mail": r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]{1,64}+@[\p{L}0-9-]{1,63}(?:\.[\p{L}0-9-]{1,63})*\.\p{L}{2,24}",
     "network": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
-    "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-]?[0-9]{4}(?![0-9])",
+    # grouped 3-3-4, or international: a plus and 8 to 15 digits, but no card number
+    "phone": (r"(?<![0-9A-Za-z])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-]?[0-9]{4}"
+              r"|\+(?!(?:[0-9]{4}[ -]){3}[0-9]{4})[0-9](?:[ .()/-]{0,2}[0-9]){7,14})(?![0-9])"),
     "secret": r"(?<![0-9A-Za-z])(?=[0-9]*[A-Fa-f])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])",
     "account": r"(?<![0-9A-Za-z])(?:[A-Z]{2}[0-9]{2}(?: ?[0-9]{4}){3,7}(?: ?[0-9]{1,3})?|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9](?:[ -]?[0-9]){12,18})(?![0-9])",
     "name": (r"(?<!\p{L})(?:Mrs?|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Господин|Госпожа)\.? "
              r"\p{Lu}[\p{L}'-]+(?:(?<!'s) \p{Lu}[\p{L}'-]+)?"),
 }
+# Country codes by their first digits, so that they end at the same place with and without a separator.
+_COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # title, given name if there is one, surname, and what follows the surname, as in "Mr Miller's"
 _NAME = r"^(\p{L}+\.?) (?:([^ ]+) )?([^ ]+?)((?:'s|['-])*)$"
@@ -65,7 +69,7 @@ def entities(values: Column) -> Column:
     part = lambda e, i: F.lower(F.regexp_extract(e["value"], _NAME, i))
     return F.transform(typed, lambda e: F.struct(
         e["value"].alias("value"), e["kind"].alias("kind"),
-        F.concat(e["kind"], F.lit(":"), F.when(e["kind"].isin("phone", "account"), F.upper(F.regexp_replace(e["value"], r"[^0-9A-Za-z]", "")))
+        F.concat(e["kind"], F.lit(":"), F.when(e["kind"].isin("phone", "account"), F.upper(F.regexp_replace(e["value"], r"\(0\)|[^0-9A-Za-z+]", "")))
                  .when(e["kind"] == "name", part(e, 3)).otherwise(F.lower(e["value"]))).alias("normal"),
         F.when((e["kind"] == "name") & (part(e, 2) != ""), F.concat(
             F.when(e["value"].rlike(_FEMALE), "female:").otherwise("male:"), part(e, 2))).alias("given")))
@@ -129,16 +133,18 @@ def _network(digest: Column) -> Column:
 
 
 def _digits(value: Column, digest: Column, draw: Column) -> Column:
-    """New digits in the old format; a country code stays.
+    """New digits in the old format; a country code stays, and so does a "(0)" after it.
 
     The n-th digit becomes the n-th of the key's digits, whatever stands between them.
     """
     drawn = F.translate(digest, "abcdef", "")
-    country = F.length(F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0))
+    country = F.length(F.regexp_extract(value, _COUNTRY, 0))
     further = F.substr(drawn, F.lit(40), F.greatest(draw - SAME_LENGTH_DRAWS, F.lit(0)))
-    return F.concat(F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(
+    marked = F.replace(value, F.lit("(0)"), F.lit("(o)"))
+    new = F.array_join(F.transform(F.split(marked, ""), lambda c, i: F.when(
         c.rlike("[0-9]") & (i >= country),
-        F.substr(drawn, F.length(F.regexp_replace(F.substr(value, F.lit(1), i + 1), "[^0-9]", "")), F.lit(1))).otherwise(c)), ""), further)
+        F.substr(drawn, F.length(F.regexp_replace(F.substr(marked, F.lit(1), i + 1), "[^0-9]", "")), F.lit(1))).otherwise(c)), "")
+    return F.concat(F.replace(new, F.lit("(o)"), F.lit("(0)")), further)
 
 
 def _name(value: Column, digest: Column, draw: Column, given: Column) -> Column:

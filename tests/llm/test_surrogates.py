@@ -14,8 +14,7 @@ ENTITIES = ["jo.doe7@mail2.example.com", "+1 (017) 555-7713", "4521940886194967"
 
 
 def test_replacements(spark):
-    texts = [f"Write to {e}, or not. Again {e}!!" for e in ENTITIES] + [ENTITIES[0], "", None, "No data: version 4.0. Call 112 in 2024.", "at +10175557713 now"]
-    texts[-1] = "at +1 017 555 7713 now"
+    texts = [f"Write to {e}, or not. Again {e}!!" for e in ENTITIES] + [ENTITIES[0], "", None, "No data: version 4.0. Call 112 in 2024.", "at +1 017 555 7713 now"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     out = {r.doc_id: r for r in replace_personal_data(docs, "a key", count_column="n").collect()}
     new = {}
@@ -74,6 +73,19 @@ def test_given_names_of_one_surname_differ(spark):
     assert len({r.text for r in out}) == len(names) and len({r.text.split()[-1] for r in out}) == 1
 
 
+def test_international_numbers(spark):
+    numbers = ["+10175557713", "+1 017 555 7713", "+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958", "+33 1 23 45 67 89", "+37612345"]
+    rows = [(i, f"at {n} now") for i, n in enumerate([*numbers, "+4521 9408 8619 4967"])]
+    out = [r.text[3:-4] for r in sorted(replace_personal_data(spark.createDataFrame(rows, "doc_id int, text string"), "key").collect())]
+    assert not set(out) & set(numbers)
+    shape = lambda x: re.sub(r"[0-9]", "9", x)
+    assert [shape(x) for x in out[:-1]] == [shape(n) for n in numbers]
+    plain = [re.sub(r"\(0\)|[^0-9]", "", x) for x in out]
+    assert plain[0] == plain[1] and plain[2] == plain[3] == plain[4] and len(set(plain)) == 5
+    assert [x[:3] for x in out[2:6]] == ["+44", "+44", "+44", "+33"] and out[6].startswith("+376")
+    assert not out[7].endswith("4967")
+
+
 def test_odd_rows(spark, capsys):
     docs = corpus.with_odd_rows(spark)
     out = replace_personal_data(docs, "key")
