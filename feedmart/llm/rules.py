@@ -1,7 +1,7 @@
 """Quality rules for documents: plain counts, and lines that a host repeats on many pages.
 
-A line that more than a small share of a host's different texts hold is that host's
-boilerplate. A document that keeps too little once these lines are gone is rejected.
+A line that more than a small share of a host's different texts hold, or very many of
+them, is that host's boilerplate. A document that keeps too little once these lines are gone is rejected.
 Copies of one text count once, so a page does not turn into boilerplate by being
 crawled often. Everything is a DataFrame expression; only hashes are shuffled, never text.
 """
@@ -21,6 +21,7 @@ MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
 MAX_LINE_SHARE = 0.01
 MIN_LINE_TEXTS = 10
+MANY_LINE_TEXTS = 1000
 MIN_LEFT_SHARE = 0.3
 
 
@@ -70,11 +71,12 @@ def document_counts(docs: DataFrame) -> DataFrame:
 
 
 def depleted_texts(docs: DataFrame, max_share: float = MAX_LINE_SHARE, min_texts: int = MIN_LINE_TEXTS,
-                   min_left: float = MIN_LEFT_SHARE) -> DataFrame:
+                   min_left: float = MIN_LEFT_SHARE, many_texts: int = MANY_LINE_TEXTS) -> DataFrame:
     """(text_key): texts of (host, text_key, text) that lose most characters with their host's frequent lines.
 
     A line is frequent if more than ``min_texts`` and more than ``max_share`` of the host's
-    different texts hold it, compared without outer blanks and in lower case. A text
+    different texts hold it, compared without outer blanks and in lower case; however large
+    the host is, more than ``many_texts`` are enough. A text
     left with less than ``min_left`` of its characters is returned.
     """
     line = F.explode(F.transform(_lines(F.col("text")), lambda x: F.struct(
@@ -84,14 +86,15 @@ def depleted_texts(docs: DataFrame, max_share: float = MAX_LINE_SHARE, min_texts
     lines = stored(lines, "line-hashes")
     hosts = lines.select("host", "text_key").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_texts"))
     frequent = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > min_texts).join(
-        hosts, "host").where(F.col("texts") > max_share * F.col("host_texts")).select("host", "line", F.lit(True).alias("frequent"))
+        hosts, "host").where((F.col("texts") > max_share * F.col("host_texts")) | (F.col("texts") > many_texts)).select("host", "line", F.lit(True).alias("frequent"))
     # distinct in (host, line): the join adds no rows
     left = lines.join(stored(frequent, "frequent-lines"), ["host", "line"], "left").groupBy("text_key").agg(
         F.sum("chars").alias("all"), F.sum(F.when(F.col("frequent"), 0).otherwise(F.col("chars"))).alias("left"))
     return left.where(F.col("left") < min_left * F.col("all")).select("text_key")
 
 
-def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source") -> DataFrame:
+def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source",
+          many_texts: int = MANY_LINE_TEXTS) -> DataFrame:
     """Counts and verdict per row of ``docs``.
 
     ``base_failed``: under 20 words, or over 30 % of them in repeated runs. ``kept``: not so,
@@ -100,7 +103,7 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(host_column).alias("host"), F.col(text_column).alias("text"),
                        F.xxhash64(host_column, text_column).alias("text_key"))
-    depleted = stored(depleted_texts(rows.where("text is not null")), "depleted-texts").select(
+    depleted = stored(depleted_texts(rows.where("text is not null"), many_texts=many_texts), "depleted-texts").select(
         "text_key", F.lit(True).alias("depleted"))
     counts = document_counts(rows.drop("host")).join(depleted, "text_key", "left")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))

@@ -50,6 +50,17 @@ def test_boilerplate(spark):
     assert sorted(r.doc_id for r in found if not r.kept and not r.base_failed) == list(range(1000, 1020))
 
 
+def test_boilerplate_of_a_large_host(spark):
+    rng = random.Random(11)
+    fresh = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    menu = " ".join(f"menu-entry-{i}" for i in range(30))
+    rows = [(i, fresh(25), "a") for i in range(3000)] + [(5000 + i, menu + "\n" + fresh(3), "a") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    rejected = lambda **limits: sorted(r.doc_id for r in rules.judge(docs, **limits).where("not kept").collect())
+    assert rejected() == []  # under 1 % of the texts
+    assert rejected(many_texts=15) == list(range(5000, 5020))
+
+
 def test_plan_runs_no_python(spark, capsys):
     docs = corpus.with_odd_rows(spark)
     out = rules.judge(docs)
