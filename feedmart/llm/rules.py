@@ -1,9 +1,9 @@
 """Quality rules for documents: plain counts, and lines that a host repeats on many pages.
 
 A line that more than a small share of a host's different texts hold, or very many of
-them, is that host's boilerplate. A document that keeps too little once these lines are gone is rejected.
+them, is that host's boilerplate and removed. A document that keeps too little is rejected.
 Copies of one text count once, so a page does not turn into boilerplate by being
-crawled often. Everything is a DataFrame expression; only hashes are shuffled, never text.
+crawled often. Everything is a DataFrame expression; lines are compared by hash.
 """
 
 from __future__ import annotations
@@ -70,42 +70,48 @@ def document_counts(docs: DataFrame) -> DataFrame:
     return found.withColumn("n_repeat_words", F.coalesce(_covered(places), F.lit(0)).cast("bigint")).drop("placed")
 
 
-def depleted_texts(docs: DataFrame, max_share: float = MAX_LINE_SHARE, min_texts: int = MIN_LINE_TEXTS,
-                   min_left: float = MIN_LEFT_SHARE, many_texts: int = MANY_LINE_TEXTS) -> DataFrame:
-    """(text_key): texts of (host, text_key, text) that lose most characters with their host's frequent lines.
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(F.lower(F.btrim(line, F.lit(BLANKS))))
+
+
+def _line_chars(text: Column) -> Column:
+    """How many characters the lines that hold more than blanks have."""
+    return F.aggregate(_lines(text), F.lit(0).cast("bigint"), lambda seen, line: seen + F.length(line))
+
+
+def frequent_lines(docs: DataFrame, max_share: float = MAX_LINE_SHARE, min_texts: int = MIN_LINE_TEXTS,
+                   many_texts: int = MANY_LINE_TEXTS) -> DataFrame:
+    """(text_key, frequent): hashes of the lines in texts of (host, text_key, text) that are frequent on their host.
 
     A line is frequent if more than ``min_texts`` and more than ``max_share`` of the host's
     different texts hold it, compared without outer blanks and in lower case; however large
-    the host is, more than ``many_texts`` are enough. A text
-    left with less than ``min_left`` of its characters is returned.
+    the host is, more than ``many_texts`` are enough. Texts without such lines are left out.
     """
-    line = F.explode(F.transform(_lines(F.col("text")), lambda x: F.struct(
-        F.xxhash64(F.lower(F.btrim(x, F.lit(BLANKS)))).alias("line"), F.length(x).alias("chars"))))
-    lines = docs.select("host", "text_key", line.alias("found")).groupBy("host", "text_key", "found.line").agg(
-        F.sum("found.chars").alias("chars"))
-    lines = stored(lines, "line-hashes")
+    lines = stored(docs.select("host", "text_key", F.explode(F.transform(_lines(F.col("text")), _line_hash)).alias("line")).distinct(),
+                   "line-hashes")
     hosts = lines.select("host", "text_key").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_texts"))
     frequent = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > min_texts).join(
-        hosts, "host").where((F.col("texts") > max_share * F.col("host_texts")) | (F.col("texts") > many_texts)).select("host", "line", F.lit(True).alias("frequent"))
+        hosts, "host").where((F.col("texts") > max_share * F.col("host_texts")) | (F.col("texts") > many_texts)).select("host", "line")
     # distinct in (host, line): the join adds no rows
-    left = lines.join(stored(frequent, "frequent-lines"), ["host", "line"], "left").groupBy("text_key").agg(
-        F.sum("chars").alias("all"), F.sum(F.when(F.col("frequent"), 0).otherwise(F.col("chars"))).alias("left"))
-    return left.where(F.col("left") < min_left * F.col("all")).select("text_key")
+    return lines.join(stored(frequent, "frequent-lines"), ["host", "line"]).groupBy("text_key").agg(F.collect_list("line").alias("frequent"))
 
 
 def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source",
-          many_texts: int = MANY_LINE_TEXTS) -> DataFrame:
-    """Counts and verdict per row of ``docs``.
+          many_texts: int = MANY_LINE_TEXTS, min_left: float = MIN_LEFT_SHARE) -> DataFrame:
+    """Counts, verdict and ``text`` without its host's frequent lines, per row of ``docs``.
 
-    ``base_failed``: under 20 words, or over 30 % of them in repeated runs. ``kept``: not so,
-    and not depleted by its host's frequent lines. Rows without a host form a host of
-    their own; ids may repeat or be null, as nothing is joined by them.
+    The counts are those of the whole text. ``base_failed``: under 20 words, or over 30 % of
+    them in repeated runs. ``kept``: not so, and at least ``min_left`` of the characters are
+    left in ``text``. Rows without a host form a host of their own; ids may repeat or be
+    null, as nothing is joined by them.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(host_column).alias("host"), F.col(text_column).alias("text"),
                        F.xxhash64(host_column, text_column).alias("text_key"))
-    depleted = stored(depleted_texts(rows.where("text is not null"), many_texts=many_texts), "depleted-texts").select(
-        "text_key", F.lit(True).alias("depleted"))
-    counts = document_counts(rows.drop("host")).join(depleted, "text_key", "left")
+    frequent = stored(frequent_lines(rows.where("text is not null"), many_texts=many_texts), "frequent-lines-by-text")
+    counts = document_counts(rows.drop("host").withColumn("whole", F.col("text"))).join(frequent, "text_key", "left")
+    rest = F.array_join(F.filter(F.split("whole", "\n", -1), lambda line: ~F.array_contains("frequent", _line_hash(line))), "\n")
+    cleaned = counts.withColumn("text", F.when(F.col("frequent").isNull(), F.col("whole")).otherwise(rest))
+    depleted = F.col("frequent").isNotNull() & (_line_chars(F.col("text")) < min_left * _line_chars(F.col("whole")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return counts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         failed.alias("base_failed"), (~failed & F.col("depleted").isNull()).alias("kept"))
+    return cleaned.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                          failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), "text")

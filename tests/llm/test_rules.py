@@ -48,6 +48,9 @@ def test_boilerplate(spark):
     rows += [(4000 + i, copied, "a") for i in range(100)]  # one text, however often it was fetched
     found = rules.judge(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
     assert sorted(r.doc_id for r in found if not r.kept and not r.base_failed) == list(range(1000, 1020))
+    # the menu is gone where it is one, and only there
+    whole = {i: text for i, text, _ in rows}
+    assert all(r.text == (whole[r.doc_id].removeprefix(menu + "\n") if r.doc_id < 3000 else whole[r.doc_id]) for r in found)
 
 
 def test_boilerplate_of_a_large_host(spark):
