@@ -11,9 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm import lines, mixing, neighbours, packing, quality, rules, simhash, surrogates, tokens
+from feedmart.llm import lines, mixing, neighbours, packing, quality, rules, simhash, surrogates, tokens, toxicity
 
 GOOD_FROM = 0.3  # a document is taken for good from this probability on
+TOXIC_FROM = 0.5
 SOURCE_WEIGHTS = (3, 1, 2)
 TEXT_SHARE = 1.5  # words in the mix by words in the sources
 MOST_COPIES = 2
@@ -64,6 +65,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that a document is toxic, and the verdict; learned without the held-out ids."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, table(spark, folder, "labels").where(~held_out(F.col("doc_id"))))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprints of four-word shingles and the groups within four bits."""
     found = simhash.near_duplicates(table(spark, folder, "documents"))
