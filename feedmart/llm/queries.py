@@ -19,8 +19,8 @@ SOURCE_WEIGHTS = (3, 1, 2)
 TEXT_SHARE = 1.5  # words in the mix by words in the sources
 MOST_COPIES = 2
 END_OF_DOCUMENT = 1
-# Numbers of eight digits and more, and mail addresses
-LONG_NUMBER_OR_MAIL = r"[0-9]{8,}|[^\s@]+@[^\s@]+\.[A-Za-z]+"
+# Numbers of eight digits and more, and mail addresses; their parts are bounded, so that a long text without spaces takes linear time
+LONG_NUMBER_OR_MAIL = r"[0-9]{8,}|[^\s@]{1,64}@[^\s@]{1,253}\.[A-Za-z]{1,63}"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

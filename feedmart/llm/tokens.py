@@ -10,13 +10,18 @@ text.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
+from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,66 +31,117 @@ from feedmart.llm.common import free_name
 # Unicode's White_Space characters
 _BLANK = r"\t-\r \x85\xa0  -     　"
 _UNIT = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
+_BLANK_FOR_SPLIT_ONLY = "\x1c\x1d\x1e\x1f"  # str.split takes these for white space, tokenizers don't
+_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-įıĳ-ňŊ-ſА-я]+(?![^\W\d_])")  # all letters up to the next other character
+_WORD_END = b"\xff"  # occurs in no text
 _CACHED_CHARS = 40
 _CACHED_UNITS = 250_000
 LEAF_UNITS = 64
 TREE_TYPE = "struct<ends: array<int>, sums: array<int>>"
 
 
-class UnitEncoder(dict):
-    """Unit of text -> its token ids as little-endian 32-bit numbers, computed when missing.
+class UnitEncoder:
+    """Token ids, as little-endian 32-bit numbers, of texts and of their units, which it remembers.
 
     Needs a BPE tokenizer whose pre-tokenizer never joins characters across the start of
-    a run of white space, as those derived from GPT-2's and CLIP's do. When full, it
-    keeps the units that it was asked for more than once.
+    a run of white space, as those derived from GPT-2's and CLIP's do. When half full, it sets
+    its units aside, and takes back those that are asked for again before it next does so.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.repeated: set[str] = set()
+        self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+        self.drops_blanks = self._ids("a b\n\t c ") == self._ids("a") + self._ids("b") + self._ids("c")
+        self.merge_word = word_merger(self.tokenizer) if self.drops_blanks else None
 
-    def __missing__(self, unit: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(unit, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(unit) <= _CACHED_CHARS:
-            self[unit] = ids
-        return ids
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def __getitem__(self, unit: str) -> bytes:
+        return self.known[unit] if unit in self.known else self._ids(unit)
+
+    def _units(self, text: str) -> list[str]:
+        """Units of a text, without the white space where the tokenizer drops it."""
+        if self.drops_blanks and not any(c in text for c in _BLANK_FOR_SPLIT_ONLY):
+            return text.split()
+        return _UNIT.findall(text)
 
     def _add(self, units: list[str]) -> None:
-        """Encode units that begin with white space in one go; each gets the tokens that begin in it."""
-        found = self.tokenizer.encode("".join(units), add_special_tokens=False)
+        """Encode units, which begin with white space if it counts, in one go; each gets the tokens that begin in it."""
+        between = " " if self.drops_blanks else ""
+        found = self.tokenizer.encode(between.join(units), add_special_tokens=False)
         ids = np.array(found.ids, dtype="<u4").tobytes()
         starts = np.fromiter(chain.from_iterable(found.offsets), dtype=np.int64, count=len(ids) // 2)[::2]
-        cuts = 4 * np.searchsorted(starts, np.cumsum([len(u) for u in units]))
+        cuts = 4 * np.searchsorted(starts, np.cumsum([len(u) + len(between) for u in units]))
         begin = 0
         for unit, end in zip(units, cuts.tolist()):
-            self[unit] = ids[begin:end]
+            self.known[unit] = ids[begin:end]
             begin = end
 
+    def _add_merged(self, units: list[str]) -> list[str]:
+        """Encode the units that begin with a word by its merges alone; returns the others."""
+        others = []
+        for unit in units:
+            word = _WORD.match(unit)
+            if word is None or not is_normalized("NFC", unit):
+                others.append(unit)
+                continue
+            ids, rest = self.merge_word(word[0].lower().encode() + _WORD_END), unit[word.end():]
+            if rest and rest not in self.known:
+                self.known[rest] = self._ids(rest)
+            self.known[unit] = pack(f"<{len(ids)}I", *ids) + (self.known[rest] if rest else b"")
+        return others
+
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, four bytes each."""
-        units = _UNIT.findall(text)
-        if len(self) > _CACHED_UNITS:
-            self.make_room()
-        inner = set(units[1:-1])
-        known = inner & self.keys()
-        self.repeated |= known
-        new = [u for u in inner - known if len(u) <= _CACHED_CHARS]
-        if new:
-            self._add(new)
-        return b"".join(map(self.__getitem__, units))
-
-    def make_room(self) -> None:
-        """Forget the units met in one text only, or all if the others alone fill half the room."""
-        kept = {u: self[u] for u in self.repeated} if len(self.repeated) <= _CACHED_UNITS // 2 else {}
-        self.clear()
-        self.update(kept)
-        self.repeated.clear()
+        units = self._units(text)
+        if len(self.known) > _CACHED_UNITS // 2:
+            self.earlier, self.known = self.known, {}
+        new = set(units).difference(self.known)
+        again = new & self.earlier.keys()
+        self.known.update((u, self.earlier[u]) for u in again)
+        new -= again
+        alone = {u for u in new if len(u) > _CACHED_CHARS}
+        if new and not self.drops_blanks:  # the first may lack white space before it, the last may be nothing else
+            alone |= new & {units[0], units[-1]}
+        rest = list(new - alone)
+        if self.merge_word:
+            rest = self._add_merged(rest)
+        if rest:
+            self._add(rest)
+        self.known.update((u, self._ids(u)) for u in alone)
+        ids = b"".join(map(self.known.__getitem__, units))
+        for unit in alone:
+            del self.known[unit]
+        return ids
 
     def count(self, text: str) -> int:
         return len(self.encode(text)) // 4
 
 
+def word_merger(tokenizer: Tokenizer) -> Callable[[bytes], list[int]] | None:
+    """A function from a lower-case word's bytes and ``_WORD_END`` to its ids, for byte-level BPE with word ends.
+
+    It skips the normalising and splitting that a single word doesn't need. None for
+    tokenizers of another kind.
+    """
+    model = json.loads(tokenizer.to_str())["model"]
+    if model["type"] != "BPE" or model["end_of_word_suffix"] != "</w>" or model["dropout"]:
+        return None
+    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    vocabulary = {t: i for t, i in model["vocab"].items() if t not in special}
+    order = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if order != sorted(order) or len(order) + 512 != len(vocabulary) or min(order) < 512:
+        return None  # ids don't tell which merge comes first
+    # printable bytes stand for themselves, the others for the characters from 256 on
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
+    ranks = {bytes(byte[c] for c in t.removesuffix("</w>")) + (_WORD_END if t.endswith("</w>") else b""): i
+             for t, i in vocabulary.items()}
+    return tiktoken.Encoding("words", pat_str=".", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
+
+
 @lru_cache(maxsize=4)
 def encoder(path: str) -> UnitEncoder:
     """One encoder per file and Python process, so its cache outlives a batch."""

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import time
 
 import pytest
+import numpy as np
 from tokenizers import Tokenizer
 
+from feedmart.llm.queries import LONG_NUMBER_OR_MAIL
 from feedmart.llm.tokens import UnitEncoder, build_tree, counts_after_replacing, encoder, recount
 from tests.llm import corpus
 
@@ -68,5 +72,26 @@ def test_full_cache_keeps_repeated_units(monkeypatch):
     for i in range(50):
         text = f"see the number{i} other{i} and the rest"
         assert encode.count(text) == len(whole.encode(text, add_special_tokens=False).ids)
-        assert len(encode) < 30
-        assert i == 0 or " the" in encode
+        assert len(encode.known) + len(encode.earlier) < 50
+        assert " the" in encode.known
+
+
+def test_encodes_random_texts_like_the_tokenizer():
+    """Letters that change when lowered or composed, split words, odd blanks and special strings."""
+    rng, parts = random.Random(1), ["a", "B", "Σ", "σ", "é", "é", "ß", "İ", "ı", "ŉ", "ĳ", "'s", "'S", "'t", "7", "½", "ª", ".", " ", "\n", "\x1c",
+                                    "\x85", "日", "Ж", "й", "ﬁ", "_", "​", "x̧", "<|endoftext|>", "</w>"]
+    for name in FILES:
+        encode = UnitEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+        for _ in range(5000):
+            text = "".join(rng.choice(parts) for _ in range(rng.randint(1, 14)))
+            assert np.frombuffer(encode.encode(text), "<u4").tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_masking_pattern_takes_linear_time():
+    """Made-up texts of a million characters without a space."""
+    find = re.compile(LONG_NUMBER_OR_MAIL).findall
+    for text in ("x" * 1_000_000, "1234567x" * 125_000, "a@" * 500_000, "a@" + "b" * 1_000_000, "a@b" + ".1" * 500_000):
+        begun = time.monotonic()
+        find(text)
+        assert time.monotonic() - begun < 10
+    assert find("mail jo.81@mail7.example.com or 12345678.") == ["jo.81@mail7.example.com", "12345678"]
