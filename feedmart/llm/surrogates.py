@@ -23,7 +23,7 @@ from feedmart.llm.common import free_name, stored
 
 # One pattern per type of entity, tried in this order.
 PATTERNS = {
-    "mail": r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]{1,64}+@[\p{L}0-9-]{1,63}(?:\.[\p{L}0-9-]{1,63})*\.\p{L}{2,24}",
+    "mail": r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]{1,64}+@[\p{L}0-9-]{1,63}(?:\.[\p{L}0-9-]{1,63}){0,126}\.\p{L}{2,24}",  # a host name has at most 127 parts
     "network": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     # grouped 3-3-4, or international: a plus and 8 to 15 digits, but no card number
     "phone": (r"(?<![0-9A-Za-z])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-]?[0-9]{4}"

@@ -94,3 +94,11 @@ def test_odd_rows(spark, capsys):
     out.explain()
     assert "Python" not in capsys.readouterr().out
     assert replace_personal_data(docs.limit(0), "key").count() == 0
+
+
+def test_address_with_very_many_parts(spark):
+    """A made-up address that is no host name: the text comes through, and an address behind it is still replaced."""
+    rows = [(1, "a@b" + ".c" * 100_000 + " and jo@example.com"), (2, "x" * 1_000_000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r.text for r in replace_personal_data(docs, "key").collect()}
+    assert "jo@example.com" not in found[1] and len(found[1]) > 200_000 and found[2] == rows[1][1]
