@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 1500  # of each label
-SAMPLE_CHARS = 20_000  # longer texts are not used for fitting
+SAMPLE_CHARS = 20_000  # of a longer text, a passage of this length is used for fitting
 DICTIONARY_BYTES = 32_768
 _PIECE = 4096
 _COMPRESSION = {"level": 3, "write_content_size": False, "write_checksum": False, "write_dict_id": False}
@@ -57,9 +57,11 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
         some = labels.where((label == value) & F.col(id_column).isNotNull()).select(
             F.col(id_column).alias("labelled"), F.lit(value).alias("label")).distinct().orderBy(F.xxhash64("labelled"), "labelled").limit(rows)
         chosen = some if chosen is None else chosen.union(some)
-    # at most 2 * rows ids
-    found = docs.join(F.broadcast(chosen), F.col(id_column) == F.col("labelled")).where(
-        F.length(text_column) <= chars).orderBy(order, id_column).select("label", F.col(text_column).alias("text")).limit(4 * rows)
+    text, length = F.coalesce(text_column, F.lit("")), F.length(text_column)
+    # at most 2 * rows ids; the place of a passage depends on the id
+    passage = F.when(length > chars, F.substr(text, (1 + F.pmod(order, length - chars + 1)).cast("int"), F.lit(chars))).otherwise(text)
+    found = docs.join(F.broadcast(chosen), F.col(id_column) == F.col("labelled")).orderBy(order, id_column).select(
+        "label", passage.alias("text")).limit(4 * rows)
     examples: tuple[list, list] = [], []
     for row in found.toLocalIterator():
         examples[row.label].append(row.text.encode())

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from zlib import crc32
 
 from pyspark.sql import functions as F
 
 from feedmart.llm.quality import fit, quality_score
+from feedmart.llm.queries import document_quality
 from tests.llm import corpus
 
 GOOD = "the river runs past old stone houses while people walk home and talk about bread weather music or nothing at all".split()
@@ -40,3 +42,20 @@ def test_odd_rows(spark):
     for model in (fit(docs, labels), fit(odd, labels), fit(docs, labels.limit(0)), fit(docs.limit(0), labels)):
         scores = odd.withColumn("score", quality_score(F.col("text"), model)).where("score between 0 and 1")
         assert scores.count() == odd.count()
+
+
+def test_learns_from_long_texts_alone(spark):
+    docs, labels = labelled(spark, 120)
+    long = docs.withColumn("text", F.repeat(F.concat("text", F.lit("\n")), 60)).where("length(text) > 20000")
+    model = fit(long, labels.where("doc_id % 4 > 0"))
+    scored = long.where("doc_id % 4 = 0").withColumn("score", quality_score(F.col("text"), model)).join(labels, "doc_id").collect()
+    assert model.weights and sum((r.score >= 0.5) == (r.quality == 1) for r in scored) >= 0.9 * len(scored) > 5
+
+
+def test_document_quality_query(spark, tiny):
+    """The held-out ids, the limit of a verdict, and held-out accuracy on the given tables."""
+    scored = {r.doc_id: r for r in document_quality(spark, tiny).collect()}
+    labels = spark.read.parquet(f"{tiny}/labels.parquet").where("quality is not null").collect()
+    assert all(r.held_out == (crc32(str(i).encode()) % 5 == 0) and r.predicted == int(r.score >= 0.3) for i, r in scored.items())
+    right = [scored[r.doc_id].predicted == r.quality for r in labels if scored[r.doc_id].held_out]
+    assert sum(right) >= 0.8 * len(right) > 5
