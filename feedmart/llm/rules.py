@@ -1,9 +1,11 @@
 """Quality rules for documents: plain counts, and lines that a host repeats on many pages.
 
-A line that more than a small share of a host's different texts hold, or very many of
+A line that more than a small share of a host's documents hold, or very many of
 them, is that host's boilerplate and removed. A document that keeps too little is rejected.
-Copies of one text count once, so a page does not turn into boilerplate by being
-crawled often. Everything is a DataFrame expression; lines are compared by hash.
+Everything is a DataFrame expression; lines are compared by hash.
+
+Few documents hold a frequent line, and only these have to meet the lines to remove. A bitmap
+of fixed size tells them from the others, which therefore never leave the task that reads them.
 """
 
 from __future__ import annotations
@@ -20,9 +22,11 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
 MAX_LINE_SHARE = 0.01
-MIN_LINE_TEXTS = 10
-MANY_LINE_TEXTS = 1000
+MIN_LINE_DOCUMENTS = 10
+MANY_LINE_DOCUMENTS = 1000
 MIN_LEFT_SHARE = 0.3
+_BITMAP_BITS = 4096 * 8  # of each bitmap that bitmap_construct_agg makes
+_BITMAPS = 1024  # 4 MB together
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -79,25 +83,51 @@ def _line_chars(text: Column) -> Column:
     return F.aggregate(_lines(text), F.lit(0).cast("bigint"), lambda seen, line: seen + F.length(line))
 
 
-def frequent_lines(docs: DataFrame, max_share: float = MAX_LINE_SHARE, min_texts: int = MIN_LINE_TEXTS,
-                   many_texts: int = MANY_LINE_TEXTS) -> DataFrame:
-    """(text_key, frequent): hashes of the lines in texts of (host, text_key, text) that are frequent on their host.
+def frequent_lines(docs: DataFrame, max_share: float = MAX_LINE_SHARE, min_documents: int = MIN_LINE_DOCUMENTS,
+                   many_documents: int = MANY_LINE_DOCUMENTS) -> DataFrame:
+    """(text_key, frequent): hashes of the lines in documents of (host, text_key, text) that are frequent on their host.
 
-    A line is frequent if more than ``min_texts`` and more than ``max_share`` of the host's
-    different texts hold it, compared without outer blanks and in lower case; however large
-    the host is, more than ``many_texts`` are enough. Texts without such lines are left out.
+    A line is frequent if more than ``min_documents`` and more than ``max_share`` of the host's
+    documents hold it, compared without outer blanks and in lower case; however large
+    the host is, more than ``many_documents`` are enough. Texts without such lines are left out.
     """
-    lines = stored(docs.select("host", "text_key", F.explode(F.transform(_lines(F.col("text")), _line_hash)).alias("line")).distinct(),
-                   "line-hashes")
-    hosts = lines.select("host", "text_key").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_texts"))
-    frequent = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > min_texts).join(
-        hosts, "host").where((F.col("texts") > max_share * F.col("host_texts")) | (F.col("texts") > many_texts)).select("host", "line")
+    held = F.array_distinct(F.transform(_lines(F.col("text")), _line_hash))
+    lines = docs.select("host", "text_key", F.explode(held).alias("line")).groupBy("host", "text_key", "line").agg(
+        F.count(F.lit(1)).alias("copies"))  # documents of one text, which hold the same lines
+    lines = stored(lines, "line-hashes")
+    hosts = docs.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
+    documents = F.col("documents")
+    frequent = lines.groupBy("host", "line").agg(F.sum("copies").alias("documents")).where(documents > min_documents).join(
+        hosts, "host").where((documents > max_share * F.col("host_documents")) | (documents > many_documents)).select("host", "line")
     # distinct in (host, line): the join adds no rows
     return lines.join(stored(frequent, "frequent-lines"), ["host", "line"]).groupBy("text_key").agg(F.collect_list("line").alias("frequent"))
 
 
+def _place(key: Column) -> Column:
+    """Where a key's bit stands, counted from 1 as the bitmap functions do."""
+    return F.pmod(key, F.lit(_BITMAPS * _BITMAP_BITS)) + 1
+
+
+def key_bitmaps(keys: DataFrame) -> DataFrame:
+    """One row with ``bitmaps``, an array of bitmaps in which the bits of the keys in the only column are set."""
+    place = _place(F.col(keys.columns[0]))
+    some = keys.groupBy(F.bitmap_bucket_number(place).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    every = keys.sparkSession.range(1, _BITMAPS + 1).withColumnRenamed("id", "at").join(some, "at", "left")
+    return every.agg(F.transform(F.array_sort(F.collect_list(F.struct("at", F.coalesce("bits", F.lit(b"")).alias("bits")))),
+                                 lambda x: x["bits"]).alias("bitmaps"))
+
+
+def may_hold(bitmaps: Column, key: Column) -> Column:
+    """False for nearly all keys that are not in the bitmaps, true for all that are."""
+    place = _place(key)
+    bit = F.bitmap_bit_position(place)
+    byte = F.substr(F.get(bitmaps, F.bitmap_bucket_number(place).cast("int") - 1), (F.floor(bit / 8) + 1).cast("int"), F.lit(1))
+    number = F.conv(F.hex(byte), 16, 10).cast("int")
+    return F.when(F.length(byte) == 1, F.getbit(number, (bit % 8).cast("int")) == 1).otherwise(False)
+
+
 def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source",
-          many_texts: int = MANY_LINE_TEXTS, min_left: float = MIN_LEFT_SHARE) -> DataFrame:
+          many_documents: int = MANY_LINE_DOCUMENTS, min_left: float = MIN_LEFT_SHARE) -> DataFrame:
     """Counts, verdict and ``text`` without its host's frequent lines, per row of ``docs``.
 
     The counts are those of the whole text. ``base_failed``: under 20 words, or over 30 % of
@@ -107,8 +137,18 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(host_column).alias("host"), F.col(text_column).alias("text"),
                        F.xxhash64(host_column, text_column).alias("text_key"))
-    frequent = stored(frequent_lines(rows.where("text is not null"), many_texts=many_texts), "frequent-lines-by-text")
-    counts = document_counts(rows.drop("host").withColumn("whole", F.col("text"))).join(frequent, "text_key", "left")
+    frequent = stored(frequent_lines(rows.where("text is not null"), many_documents=many_documents), "frequent-lines-by-text")
+    bitmaps = stored(key_bitmaps(frequent.select("text_key")), "texts-with-frequent-lines").scalar()
+    marked = may_hold(bitmaps, F.col("text_key"))
+    rows = rows.drop("host")
+    met = rows.where(marked).join(frequent, "text_key", "left")
+    others = rows.where(~marked).withColumn("frequent", F.lit(None).cast("array<bigint>"))
+    return _judged(others, min_left).unionByName(_judged(met, min_left))
+
+
+def _judged(rows: DataFrame, min_left: float) -> DataFrame:
+    """The result of ``judge`` for rows with the lines to remove, or null, in ``frequent``."""
+    counts = document_counts(rows.withColumn("whole", F.col("text")))
     rest = F.array_join(F.filter(F.split("whole", "\n", -1), lambda line: ~F.array_contains("frequent", _line_hash(line))), "\n")
     cleaned = counts.withColumn("text", F.when(F.col("frequent").isNull(), F.col("whole")).otherwise(rest))
     depleted = F.col("frequent").isNotNull() & (_line_chars(F.col("text")) < min_left * _line_chars(F.col("whole")))

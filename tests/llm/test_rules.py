@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from feedmart.llm import rules
 from tests.llm import corpus
@@ -45,12 +48,49 @@ def test_boilerplate(spark):
     rows += [(2000 + i, menu + "\n" + fresh(60), "a") for i in range(20)]
     rows += [(3000, menu + "\n" + fresh(3), "b"), (3001, menu + "\n" + fresh(3), None)]  # not a menu there
     copied = fresh(50)
-    rows += [(4000 + i, copied, "a") for i in range(100)]  # one text, however often it was fetched
+    rows += [(4000 + i, copied, "a") for i in range(100)]  # every copy is a document, so its line is on many of them
     found = rules.judge(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
-    assert sorted(r.doc_id for r in found if not r.kept and not r.base_failed) == list(range(1000, 1020))
+    assert sorted(r.doc_id for r in found if not r.kept and not r.base_failed) == [*range(1000, 1020), *range(4000, 4100)]
     # the menu is gone where it is one, and only there
     whole = {i: text for i, text, _ in rows}
-    assert all(r.text == (whole[r.doc_id].removeprefix(menu + "\n") if r.doc_id < 3000 else whole[r.doc_id]) for r in found)
+    assert all(r.text == (whole[r.doc_id].removeprefix(menu + "\n") if r.doc_id < 3000 else whole[r.doc_id]) for r in found if r.doc_id < 4000)
+
+
+def test_verdict_equals_counting_documents(spark):
+    """Random lines, some of them common, on hosts of different sizes, with copies and repeated ids."""
+    rng = random.Random(12)
+    common = [" ".join(f"c{i}-{k}" for k in range(12)) for i in range(40)]
+    rows = []
+    for i in range(900):
+        lines = [rng.choice(common[:rng.choice([3, 40])]) for _ in range(rng.randint(0, 4))]
+        lines += [" ".join(f"w{rng.randrange(10**6)}" for _ in range(rng.randint(1, 15))) for _ in range(rng.randint(1, 3))]
+        rng.shuffle(lines)
+        rows.append((i, "\n".join(f"  {x.upper()}\t" if rng.random() < 0.2 else x for x in lines), rng.choice("aaab") if i % 9 else None))
+    rows += [rng.choice(rows) for _ in range(100)]
+    key = lambda line: line.strip(" \t\n\x0b\f\r").lower()
+    documents, hosts = Counter(), Counter()
+    for _, text, host in rows:
+        hosts[host] += 1
+        documents.update((host, k) for k in {key(line) for line in text.split("\n")} if k)
+    wanted = []
+    for i, text, host in rows:
+        often = lambda line: documents[host, key(line)] > 10 and documents[host, key(line)] > min(0.01 * hosts[host], 60)
+        rest = [line for line in text.split("\n") if not often(line)]
+        size = lambda lines: sum(len(line) for line in lines if key(line))
+        words, _, _, _, repeated = plain_counts(text)
+        kept = words >= 20 and 100 * repeated <= 30 * words and size(rest) >= 0.3 * size(text.split("\n"))
+        wanted.append((i, kept, "\n".join(rest)))
+    found = rules.judge(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), many_documents=60).collect()
+    assert sorted((r.doc_id, r.kept, r.text) for r in found) == sorted(wanted)
+    assert 100 < sum(kept for _, kept, _ in wanted) < 900
+
+
+def test_bitmaps_hold_their_keys(spark):
+    keys = spark.range(1000).select(F.xxhash64("id").alias("key"))
+    bitmaps = rules.key_bitmaps(keys).scalar()
+    assert keys.where(rules.may_hold(bitmaps, F.col("key"))).count() == 1000
+    assert spark.range(1000, 11_000).where(rules.may_hold(bitmaps, F.xxhash64("id"))).count() < 20
+    assert spark.range(10).where(rules.may_hold(rules.key_bitmaps(keys.limit(0)).scalar(), F.col("id"))).count() == 0
 
 
 def test_boilerplate_of_a_large_host(spark):
@@ -60,8 +100,8 @@ def test_boilerplate_of_a_large_host(spark):
     rows = [(i, fresh(25), "a") for i in range(3000)] + [(5000 + i, menu + "\n" + fresh(3), "a") for i in range(20)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
     rejected = lambda **limits: sorted(r.doc_id for r in rules.judge(docs, **limits).where("not kept").collect())
-    assert rejected() == []  # under 1 % of the texts
-    assert rejected(many_texts=15) == list(range(5000, 5020))
+    assert rejected() == []  # under 1 % of the documents
+    assert rejected(many_documents=15) == list(range(5000, 5020))
 
 
 def test_plan_runs_no_python(spark, capsys):
