@@ -71,8 +71,13 @@ def refresh_warehouse(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, r
     """Ingest a run's people and planets, rebuild the marts, and report what each step handled.
 
     Both entities are landed and checked before either table changes. Each table's report is
-    saved with its new version.
+    saved with its new version. All tables change in one commit, or none does.
     """
+    with warehouse.together():
+        return _refreshed(warehouse, pages, runs, run_id, run_ts)
+
+
+def _refreshed(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, run_id: int, run_ts) -> DataFrame:
     entities = (PEOPLE, PLANETS)
     landed = {spec.name: land_run(warehouse, pages, runs, run_id, spec) for spec in entities}
     steps = ("fetched", "landed", "transformed", "loaded")

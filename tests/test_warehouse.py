@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from feedmart import jobs
 from feedmart.plans.warehouse import MartRefreshError, ensure_tables, refresh_marts
 from feedmart.sources.tables import read_input
-from feedmart.sources.warehouse import Warehouse
+from feedmart.sources.warehouse import Conflict, Warehouse
 from feedmart.specs import PEOPLE
 
 
@@ -114,3 +115,71 @@ def test_only_own_old_versions_are_dropped(spark, scratch):
         wh.publish("t", spark.range(n))
     wh.drop_superseded()
     assert wh.committed_versions("t") == [1, 4, 5] and wh.read("t").count() == 5
+
+
+def split_people(spark, keys):
+    rows = spark.createDataFrame([(k, k, f"name {k}") for k in keys], "id long, source_id long, name string")
+    return rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in PEOPLE.schema.fields])
+
+
+def test_tables_change_together_or_not_at_all(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.publish("a", spark.range(1))
+    with pytest.raises(ValueError, match="stop"):
+        with wh.together():
+            wh.publish("a", spark.range(2))
+            wh.publish("b", spark.range(2))
+            assert wh.read("a").count() == 2  # its own changes
+            assert Warehouse(spark, scratch).read("a").count() == 1
+            raise ValueError("stop")
+    assert wh.read("a").count() == 1 and not wh.exists("b")
+    with wh.together():
+        wh.publish("a", spark.range(3))
+        wh.publish("b", spark.range(3))
+    other = Warehouse(spark, scratch)
+    assert other.read("a").count() == other.read("b").count() == 3
+
+
+def test_change_computed_from_an_old_version_is_refused(spark, scratch):
+    one, other = Warehouse(spark, scratch), Warehouse(spark, scratch)
+    one.publish("a", spark.range(1))
+    with pytest.raises(Conflict):
+        with one.together():
+            one.publish("a", one.read("a"))
+            other.publish("a", spark.range(5))
+    assert one.read("a").count() == 5
+
+
+def test_small_update_rewrites_only_its_parts(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.publish_split("people", split_people(spark, range(200)), "source_id", PEOPLE)
+    before = set(wh.read("people").inputFiles())
+    renamed = lambda rows, whole: rows.withColumn("name", F.when(F.col("source_id") == 7, "new").otherwise(F.col("name")))
+    assert wh.update("people", spark.createDataFrame([(7,)], "source_id long"), renamed, PEOPLE) == 1
+    after = wh.read("people", PEOPLE)
+    assert len(before & set(after.inputFiles())) >= len(before) - 1 > 10
+    assert {r.source_id: r.name for r in after.collect()} == {k: "new" if k == 7 else f"name {k}" for k in range(200)}
+    assert wh.read("people", PEOPLE, version=1).where("name = 'new'").count() == 0
+
+
+def test_updates_at_once_all_take_effect(spark, scratch):
+    Warehouse(spark, scratch).publish_split("people", split_people(spark, range(20)), "source_id", PEOPLE, parts=2)
+
+    def add(key):
+        more = split_people(spark, [key])
+        Warehouse(spark, scratch).update("people", more, lambda rows, whole: rows.unionByName(more), PEOPLE)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(add, range(100, 106)))
+    assert sorted(r.source_id for r in Warehouse(spark, scratch).read("people", PEOPLE).collect()) == [*range(20), *range(100, 106)]
+
+
+def test_files_are_renamed_only_to_free_names(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    for name in ("x", "y"):
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write(name)
+    with pytest.raises(Exception, match="exist"):
+        wh._rename_new(f"{scratch}/x", f"{scratch}/y")
+    wh._rename_new(f"{scratch}/x", f"{scratch}/z")
+    assert wh._read_text(f"{scratch}/y") == "y" and wh._read_text(f"{scratch}/z") == "x"
