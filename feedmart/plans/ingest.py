@@ -19,18 +19,19 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedmart.functions.json import parse_page
 from feedmart.functions.keys import integer_key, object_key, url_key
 from feedmart.operators.dedupe import last_per_key
 from feedmart.operators.merge import upsert
-from feedmart.operators.surrogate import assign_ids
+from feedmart.operators.surrogate import assign_ids, dense_positions, max_or_zero
 from feedmart.plans.feeds import PAGE_COLUMNS, record_url, run_counts
 from feedmart.session import ensure_checkpoint_dir
+from feedmart.sources.pages import logged_pages
 from feedmart.sources.warehouse import Warehouse
-from feedmart.specs import LANDING, PEOPLE, PLANETS, TableSpec
+from feedmart.specs import FEED_PAGES, LANDING, PEOPLE, PLANETS, TableSpec
 
 LANDING_ORDER = ["run_id", "fetched_at", "page_no", "pos"]
 LANDING_COLUMNS = LANDING.columns
@@ -42,17 +43,23 @@ def counted_runs(runs: DataFrame, run_id: int) -> DataFrame:
     return runs.filter(keep).select("run_id")
 
 
-def fetched_records(pages: DataFrame, run_ids: DataFrame, strict_run: int | None,
+def run_list(runs: DataFrame) -> list[int]:
+    """The ids in a selection of the run log, which has one small row per run."""
+    return sorted(r[0] for r in runs.select("run_id").distinct().collect())
+
+
+def fetched_records(pages: DataFrame, run_ids: DataFrame | list[int], strict_run: int | None,
                     entity: str | None = None) -> DataFrame:
     """Records of status-200 pages of the given runs, with their landing key.
 
     Pages and records of run ``strict_run`` must be readable and keyed, or the job
-    fails; unreadable pages and url-less records of other runs are skipped.
+    fails; unreadable pages and url-less records of other runs are skipped. With a list of
+    runs, the scan skips what other runs fetched.
     """
     sel = pages.filter(F.col("status_code") == 200)
     if entity is not None:
         sel = sel.filter(F.col("entity_type") == entity)
-    sel = sel.join(run_ids, "run_id", "left_semi")
+    sel = sel.filter(F.col("run_id").isin(run_ids)) if isinstance(run_ids, list) else sel.join(run_ids, "run_id", "left_semi")
     parsed = sel.select(*PAGE_COLUMNS, parse_page(F.col("body")).alias("page"))
     results = F.col("page.results")
     is_strict = F.lit(False) if strict_run is None else (F.col("run_id") == strict_run)
@@ -65,7 +72,7 @@ def fetched_records(pages: DataFrame, run_ids: DataFrame, strict_run: int | None
         F.lit("record without url on page "), F.col("page_url")))).otherwise(url)
     keyed = recs.withColumn("record_key", url_key(url)).filter(F.col("record_key").isNotNull())
     return keyed.select("entity_type", "record_key", F.col("record_json").alias("raw_json"),
-                        "page_url", *LANDING_ORDER)
+                        "seed_url", "page_url", *LANDING_ORDER)
 
 
 def land(records: DataFrame, landed: DataFrame | None = None, first_run: bool = False) -> DataFrame:
@@ -103,15 +110,15 @@ def record_schema(spec: TableSpec) -> str:
     return "struct<" + ", ".join(f"{f} string" for f in fields) + ">"
 
 
-def _problems(spec: TableSpec, r: Column, key: Column) -> Column:
-    """Reasons a landed record cannot load, joined by '; ' (null when it can)."""
+def _problems(spec: TableSpec, r: Column, key: Column, links: bool = True) -> Column:
+    """Reasons a landed record cannot load, joined by '; ' (null when it can); bad ``links`` are one unless told."""
     reasons = [
         F.when(r["name"].isNull(), F.lit("name missing")),
         F.when(integer_key(key).isNull(), F.lit("key is not an integer")),
         *[F.when(F.length(r[c]) > F.lit(n), F.lit(f"{c} longer than {n}"))
           for c, n in spec.lengths.items()],
         *[F.when(r[link].isNotNull() & (r[link] != F.lit("")) & integer_key(url_key(r[link])).isNull(),
-                 F.lit(f"{link} key is not an integer")) for link in spec.links.values()],
+                 F.lit(f"{link} key is not an integer")) for link in (spec.links.values() if links else ())],
     ]
     found = F.filter(F.array(*reasons), lambda x: x.isNotNull())
     return F.when(F.size(found) > 0, F.array_join(found, "; "))
@@ -177,7 +184,7 @@ def run_tag(warehouse: Warehouse, table: str) -> int | None:
 
 
 def landed_runs(warehouse: Warehouse) -> dict[str, dict]:
-    """Per entity in the landing: the run it stands at, and whether its records were checked."""
+    """Per entity in the landing: the runs it was made from, the last ingested one, and whether records were checked."""
     raw = warehouse.version_tag(LANDING.name) if warehouse.exists(LANDING.name) else None
     try:
         return json.loads(raw or "{}").get("entities", {})
@@ -199,35 +206,55 @@ def land_run(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, run_id: in
     """Publish the landing after ``run_id``; returns how many records it fetched and landed.
 
     ``landed`` is the landing before the run. When it is not given, it is the one in the
-    warehouse; only runs that the entity's part lacks are read. A part that is missing,
-    unchecked, or ahead of the run is rebuilt from the pages, and other entities' records
+    warehouse, and the runs it was made from are compared with those that count now. A run
+    that succeeded late is added, and one that has since failed is taken out. A part that is
+    missing or unchecked is rebuilt from the pages, and other entities' records
     stay. With a ``spec`` only that entity's pages are taken and every landed record
     of it is checked for loadability.
     """
     entity = spec.name if spec is not None else None
     entities = landed_runs(warehouse) if entity else {}
+    had = set(entities.get(entity, {}).get("runs", []))
     if landed is None:
-        missing = counted_runs(runs, run_id)
+        counted = set(run_list(counted_runs(runs, run_id))) | {run_id}
+        missing, again = counted, None
         if entity and warehouse.exists(LANDING.name):
             landed = warehouse.read(LANDING.name, LANDING)
-            at = entities.get(entity, {})
-            if at.get("checked") and at["run_id"] < run_id and not counted_runs(runs, run_id).filter(
-                    F.col("run_id") == at["run_id"]).isEmpty():
-                missing = missing.filter(F.col("run_id") > at["run_id"])
+            if entities.get(entity, {}).get("checked"):
+                missing = counted - had | {run_id}
+                landed, again = without_runs(landed, pages, had - counted, counted, entity)
             else:
                 landed = landed.filter(F.col("entity_type") != entity)
-        records = fetched_records(pages, missing, run_id, entity)
+        records = fetched_records(pages, sorted(missing), run_id, entity)
+        records = records if again is None else records.unionByName(again)
     else:
-        only_run = runs.filter(F.col("run_id") == run_id).select("run_id")
-        records = fetched_records(pages, only_run, run_id, entity)
+        counted = had | {run_id}
+        records = fetched_records(pages, [run_id], run_id, entity)
     landing = land(records, landed)
     if spec is not None:
         landing = checked_landing(landing, spec)
+    publish_landing(warehouse, landing, run_id, entities, entity, counted)
+    return _landed_counts(warehouse, pages, run_id, entity)
+
+
+def without_runs(landed: DataFrame, pages: DataFrame, gone: set[int], counted: set[int], entity: str) -> tuple[DataFrame, DataFrame | None]:
+    """The landing without the records of the runs ``gone``, and those that they had replaced.
+
+    Only then are the pages of all counted runs read again, for the keys concerned.
+    """
+    if not gone:
+        return landed, None
+    key = ["entity_type", "record_key"]
+    lost = landed.filter((F.col("entity_type") == entity) & F.col("run_id").isin(sorted(gone))).select(*key)
+    return landed.join(lost, key, "left_anti"), fetched_records(pages, sorted(counted), None, entity).join(lost, key, "left_semi")
+
+
+def publish_landing(warehouse: Warehouse, landing: DataFrame, run_id: int, entities: dict, entity: str | None, counted: set[int]) -> None:
+    """Publish the landing with the ledger of the runs that each entity's part was made from."""
     if entity:
-        entities = entities | {entity: {"run_id": run_id, "checked": True}}
+        entities = entities | {entity: {"run_id": run_id, "runs": sorted(counted), "checked": True}}
     warehouse.publish(LANDING.name, landing, partition_by=["entity_type"], spec=LANDING,
                       tag=json.dumps({"run_id": run_id, "entities": entities}))
-    return _landed_counts(warehouse, pages, run_id, entity)
 
 
 def landing_history_by_key(pages: DataFrame, runs: DataFrame, entity: str, key: str) -> DataFrame:
@@ -239,9 +266,8 @@ def landing_history_by_key(pages: DataFrame, runs: DataFrame, entity: str, key:
     succeeded = runs.filter(F.col("state") == "success").select("run_id")
     own = pages.filter(F.col("entity_type") == entity).dropDuplicates()
     found = fetched_records(own, succeeded, None, entity).filter(F.col("record_key") == key)
-    order = Window.orderBy(*LANDING_ORDER)  # one record's versions
-    return found.select(F.row_number().over(order).alias("version").cast("bigint"), "run_id", "page_url", "fetched_at",
-                        "raw_json").orderBy("version")
+    numbered = dense_positions(found, [*LANDING_ORDER, "page_url", "raw_json"], "version")
+    return numbered.select(F.col("version").cast("bigint"), "run_id", "page_url", "fetched_at", "raw_json").orderBy("version")
 
 
 def load_run(warehouse: Warehouse, target: DataFrame, spec: TableSpec, run_id: int,
@@ -279,7 +305,7 @@ def resume_ingest(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, spec:
     """Finish (or redo) the ingest of ``run_id`` whatever an earlier attempt left behind.
 
     * the table's current version was written by this run: nothing to do;
-    * the entity's records in the landing stand at this run and were checked: load them;
+    * the entity's records in the landing come from this run and all that count before it: load them;
     * otherwise land the runs that the landing lacks.
 
     Uncommitted folders of a crashed attempt are never read. Because the run time is
@@ -289,13 +315,99 @@ def resume_ingest(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, spec:
         return IngestReport(run_id, warehouse.current_version(LANDING.name),
                             warehouse.current_version(spec.name), {"reused": True})
     target = warehouse.read(spec.name, spec)
-    if landed_runs(warehouse).get(spec.name) == {"run_id": run_id, "checked": True}:
+    at = landed_runs(warehouse).get(spec.name, {})
+    if at.get("checked") and at["run_id"] == run_id and set(at["runs"]) == {*run_list(counted_runs(runs, run_id)), run_id}:
         counts = _landed_counts(warehouse, pages, run_id, spec.name) | {"landing_reused": True}
     else:
         counts = land_run(warehouse, pages, runs, run_id, spec)
     return load_run(warehouse, target, spec, run_id, run_ts, counts)
 
 
+# -- fetch to table ---------------------------------------------------------------------
+
+PAGE_LOG = "page_log"
+
+
+def fetch_and_load(warehouse: Warehouse, fetched: DataFrame, target: DataFrame, spec: TableSpec, run_id: int,
+                   run_ts: Column) -> IngestReport:
+    """Log freshly fetched pages, land their records, check them, and upsert them into ``target``.
+
+    ``fetched`` is what ``sources.pages`` reads from the API; it is fetched once, while the page log
+    is written. The landing starts anew. Of records with one key the last by seed, page and
+    position counts. Log, landing and table change in one commit; if a page is missing or
+    unreadable, or a record breaks the contract, nothing changes.
+    """
+    with warehouse.together():
+        warehouse.extend(PAGE_LOG, logged_pages(fetched, run_id), FEED_PAGES, tag=str(run_id))
+        pages = warehouse.read(PAGE_LOG, FEED_PAGES).filter(F.col("run_id") == run_id)
+        key = ["entity_type", "record_key"]
+        records = last_per_key(fetched_records(pages, [run_id], run_id, spec.name), key, ["seed_url", "page_no", "pos"],
+                               payload=["raw_json", *LANDING_ORDER])
+        publish_landing(warehouse, checked_landing(land(records), spec), run_id, {}, spec.name, {run_id})
+        return load_run(warehouse, target, spec, run_id, run_ts, _landed_counts(warehouse, pages, run_id, spec.name))
+
+
+# -- keeping a table in line with the run log -----------------------------------------------
+
+CHANGES = "table_changes"
+
+
+def loadable_records(pages: DataFrame, run_ids: list[int], spec: TableSpec) -> DataFrame:
+    """Records of the given runs, without those that could not be loaded."""
+    records = fetched_records(pages, run_ids, None, spec.name)
+    parsed = F.from_json(F.col("raw_json"), record_schema(spec))
+    return records.filter(_problems(spec, parsed, F.col("record_key"), links=False).isNull())
+
+
+def build_from_runs(warehouse: Warehouse, pages: DataFrame, run_ids: list[int], spec: TableSpec, run_ts: Column) -> None:
+    """Publish landing and table from the loadable records of exactly these runs."""
+    with warehouse.together():
+        publish_landing(warehouse, land(loadable_records(pages, run_ids, spec)), max(run_ids, default=0), {}, spec.name, set(run_ids))
+        rows = normalize(warehouse.read(LANDING.name, LANDING), spec)
+        empty = pages.sparkSession.createDataFrame([], spec.schema)
+        warehouse.publish_split(spec.name, upsert(empty, rows, value_columns(spec), run_ts.cast("timestamp_ntz")), "source_id", spec)
+
+
+def sync_landed_runs(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, spec: TableSpec, run_ts: Column) -> DataFrame:
+    """Bring landing and table in line with the runs that count as successful now; returns the changed rows.
+
+    The landing's ledger tells which runs it was made from. Runs that succeeded late are
+    added, without replacing records of later runs, and runs that have since failed are taken
+    out: their records give way to those they had replaced, or go. Only rows of keys that these
+    runs hold are compared, and only the parts of the table with changed rows are written. Rows
+    that stay keep their id. All tables change in one commit.
+    """
+    ensure_checkpoint_dir(pages.sparkSession)
+    entities = landed_runs(warehouse)
+    had, wanted = set(entities[spec.name]["runs"]), set(run_list(runs.filter(F.col("state") == "success")))
+    key, columns = ["entity_type", "record_key"], value_columns(spec)
+    landed = warehouse.read(LANDING.name, LANDING)
+    lost = landed.filter((F.col("entity_type") == spec.name) & F.col("run_id").isin(sorted(had - wanted))).select(*key).checkpoint()
+    late = loadable_records(pages, sorted(wanted - had), spec).checkpoint()
+    records = late
+    if had - wanted:
+        records = late.unionByName(loadable_records(pages, sorted(wanted), spec).join(lost, key, "left_semi"))
+    touched = lost.union(late.select(*key)).select(integer_key(F.col("record_key")).alias("source_id")).distinct().checkpoint()
+    with warehouse.together():
+        publish_landing(warehouse, land(records, landed.join(lost, key, "left_anti")), max(wanted, default=0), entities, spec.name, wanted)
+        now = warehouse.read(LANDING.name, LANDING).withColumn("source_id", integer_key(F.col("record_key"))).join(touched, "source_id", "left_semi")
+        new = normalize(now.drop("source_id"), spec).select("source_id", F.struct(*columns).alias("new"))
+        old = warehouse.read(spec.name, spec).join(touched, "source_id", "left_semi").select("source_id", F.struct(*columns).alias("old"))
+        action = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+        changes = old.join(new, "source_id", "full_outer").filter(~F.col("old").eqNullSafe(F.col("new"))).select(
+            "source_id", action.alias("action"), *[F.col(f"new.{c}").alias(c) for c in columns])
+        warehouse.publish(CHANGES, changes)
+        changes = warehouse.read(CHANGES)
+
+        def change(rows: DataFrame, whole: DataFrame) -> DataFrame:
+            gone = changes.filter(F.col("action") == "delete").select("source_id")
+            return upsert(rows.join(gone, "source_id", "left_anti"), changes.filter(F.col("action") != "delete"), columns,
+                          run_ts.cast("timestamp_ntz"), id_floor=max_or_zero(whole, "id"))
+
+        warehouse.update(spec.name, changes, change, spec)
+    return changes
+
+
 # -- replay ---------------------------------------------------------------------------
 
 def replayed_table(pages: DataFrame, runs: DataFrame, spec: TableSpec) -> DataFrame:

@@ -22,8 +22,9 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 FETCHED_SCHEMA = ("entity_type string, seed_url string, page_no int, page_url string, "
                   "fetched_at timestamp_ntz, status_code int, body string")
@@ -102,6 +103,41 @@ def fetch_chains(seeds: DataFrame, fetch: Fetch, retries: int = 3, backoff: floa
     return spread.mapInPandas(run, FETCHED_SCHEMA)
 
 
+def read_chains(spark: SparkSession, seeds: list[tuple[str, str]], fetch: Fetch, retries: int = 3, backoff: float = 1.0) -> DataFrame:
+    """Every response of the chains that begin at ``seeds``, pairs of entity and URL; one task follows one chain.
+
+    A chain ends at a page without a next link, or with one that it already fetched. Unlike
+    ``fetch_chains``, a page that stays without a good answer fails the job.
+    """
+
+    class Reader(DataSourceReader):
+        def partitions(self) -> list[InputPartition]:
+            return [InputPartition(seed) for seed in seeds]
+
+        def read(self, partition: InputPartition) -> Iterator[tuple]:
+            row = None
+            for row in follow_chain(*partition.value, fetch, retries, backoff):
+                yield row
+            if row[5] != 200:
+                raise RuntimeError(f"no answer for {row[3]}: status {row[5]}")
+
+    class PagedApi(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "paged_api"
+
+        def schema(self) -> str:
+            return FETCHED_SCHEMA
+
+        def reader(self, schema) -> DataSourceReader:
+            return Reader()
+
+    if not seeds:
+        return spark.createDataFrame([], FETCHED_SCHEMA)
+    spark.dataSource.register(PagedApi)
+    return spark.read.format("paged_api").load()
+
+
 def logged_pages(fetched: DataFrame, run_id: int) -> DataFrame:
     """Fetched responses as rows of the page log: stamped with the run that fetched them."""
     return fetched.select(F.lit(run_id).cast("bigint").alias("run_id"), *_COLUMNS)
