@@ -22,8 +22,13 @@ def parse_page(body: Column) -> Column:
 
 
 def is_one_document(text: Column) -> Column:
-    """False when anything follows the first JSON value, which the parser would not notice."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    """False when anything follows the first JSON value, which the parser would not notice.
+
+    The text is read as the first of two values, the second being its own hash. Whatever
+    closes or adds a value in the text puts something else in the second place.
+    """
+    mark = F.xxhash64(text).cast("string")
+    return F.coalesce(F.get_json_object(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "$[1]") == mark, F.lit(False))
 
 
 def is_valid_json(text: Column, parsed_page: Column | None = None) -> Column:

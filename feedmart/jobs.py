@@ -245,6 +245,12 @@ def upsert_people_batch(spark: SparkSession, folder: str, run_id: int | None = N
     return _publish_and_read(spark, "upsert_people_batch", specs.PEOPLE, merged)
 
 
+def merge_overlapping_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """People after all batch runs were merged at the same time by separate writers."""
+    wh = _fresh_warehouse(spark, "merge_overlapping_loads")
+    return batch_plans.merge_runs_at_once(wh, *[_read(spark, folder, t) for t in ("people", "people_batch", "ingest_runs")])
+
+
 def assign_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ids for batch keys new to people: unique, above every existing id, stable."""
     return batch_plans.assign_surrogate_ids(_read(spark, folder, "people"),
@@ -446,6 +452,22 @@ def resume_ingest(spark: SparkSession, folder: str, run_id: int | None = None) -
     return wh.read(specs.PEOPLE.name, specs.PEOPLE)
 
 
+def sync_landed_runs(spark: SparkSession, folder: str, landed: list[int] | None = None) -> DataFrame:
+    """What changes in people when the table is brought in line with the run log.
+
+    The table was built from the runs ``landed``; by default from all that fetched people but
+    the newest successful one, as if that had still been running and no failure been noticed.
+    """
+    pages, runs = _pages_and_runs(spark, folder)
+    if landed is None:
+        fetched = runs.join(pages.filter(F.col("entity_type") == "people").select("run_id"), "run_id", "left_semi")
+        landed = [r for r in ingest_plans.run_list(fetched) if r != feed_plans.latest_run_with_pages(pages, runs)]
+    wh = _fresh_warehouse(spark, "sync_landed_runs")
+    run_ts = runs.select(F.max("started_at")).scalar()
+    ingest_plans.build_from_runs(wh, pages, landed, specs.PEOPLE, run_ts)
+    return ingest_plans.sync_landed_runs(wh, pages, runs, specs.PEOPLE, run_ts)
+
+
 def replay_landing_history(spark: SparkSession, folder: str) -> DataFrame:
     """People rebuilt from nothing by every successful run; published as a new version."""
     pages, runs = _pages_and_runs(spark, folder)

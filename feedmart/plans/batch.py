@@ -8,8 +8,12 @@ fails the write and the published table stays as it was.
 
 from __future__ import annotations
 
+import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from feedmart.operators.contracts import (
     any_violation, guard, length_violations, null_counts, repeated_keys, violating_rows,
@@ -17,7 +21,9 @@ from feedmart.operators.contracts import (
 from feedmart.operators.dedupe import last_per_key
 from feedmart.operators.merge import match_keys, upsert
 from feedmart.operators.surrogate import assign_ids, max_or_zero
-from feedmart.specs import PEOPLE_ATTRIBUTES, PEOPLE_LENGTHS
+from feedmart.session import ensure_checkpoint_dir
+from feedmart.sources.warehouse import Warehouse
+from feedmart.specs import PEOPLE, PEOPLE_ATTRIBUTES, PEOPLE_LENGTHS, TableSpec
 
 BATCH_REQUIRED = ("name",)
 UPSERT_COLUMNS = [*PEOPLE_ATTRIBUTES, "homeworld_id"]
@@ -99,6 +105,59 @@ def assign_surrogate_ids(people: DataFrame, batch: DataFrame) -> DataFrame:
     return assign_ids(new_keys, ["source_id"], max_or_zero(people, "id")).select("source_id", "id")
 
 
+# -- loads at the same time -----------------------------------------------------------
+
+# People with the run that last wrote a row, and for rows that loads added the lowest run that
+# holds the key. Both are null for rows that no load has touched.
+LOADED_PEOPLE = TableSpec("people", StructType([*PEOPLE.schema.fields, StructField("written_by", LongType()), StructField("first_in", LongType())]),
+                          key=PEOPLE.key)
+NOT_LOADED = "runs_not_loaded"
+
+
+def merge_run(warehouse: Warehouse, batch: DataFrame, run_id: int, run_ts: dt.datetime) -> None:
+    """Merge one loadable run into the warehouse's people, whatever other runs are merged meanwhile.
+
+    The result does not depend on the order of the loads: a row keeps the values of the
+    greatest run, and a new row was created by the lowest. So a load that finds newer values
+    leaves them, and one that another writer overtook is computed again on what that one wrote.
+    """
+    ensure_checkpoint_dir(batch.sparkSession)
+    started = F.lit(run_ts).cast("timestamp_ntz")
+    rows = batch_to_load(batch, run_id).select("source_id", F.struct(*UPSERT_COLUMNS).alias("new")).checkpoint()
+
+    def change(current: DataFrame, whole: DataFrame) -> DataFrame:
+        both = current.join(rows, "source_id", "left")
+        newest = F.col("new").isNotNull() & (F.coalesce("written_by", F.lit(run_id)) <= run_id)
+        first = F.col("new").isNotNull() & (F.col("first_in") > run_id)
+        changed = {c: F.when(newest, F.col(f"new.{c}")).otherwise(F.col(c)) for c in UPSERT_COLUMNS}
+        changed |= {"updated_at": F.when(newest, started).otherwise(F.col("updated_at")),
+                    "created_at": F.when(first, started).otherwise(F.col("created_at")),
+                    "written_by": F.when(newest, F.lit(run_id)).otherwise(F.col("written_by")),
+                    "first_in": F.when(first, F.lit(run_id)).otherwise(F.col("first_in"))}
+        kept = both.select(*[changed.get(c, F.col(c)).alias(c) for c in LOADED_PEOPLE.columns])
+        fresh = assign_ids(rows.join(current, "source_id", "left_anti"), ["source_id"], max_or_zero(whole, "id")).select(
+            "id", "source_id", "new.*", started.alias("created_at"), started.alias("updated_at"),
+            F.lit(run_id).alias("written_by"), F.lit(run_id).alias("first_in"))
+        return kept.unionByName(fresh)
+
+    warehouse.update(LOADED_PEOPLE.name, rows, change, LOADED_PEOPLE, tag=str(run_id))
+
+
+def merge_runs_at_once(warehouse: Warehouse, people: DataFrame, batch: DataFrame, runs: DataFrame, writers: int = 4) -> DataFrame:
+    """People after all loadable runs of the batch were merged by separate writers at the same time.
+
+    Runs that the log lacks or that hold a violating row are not loaded; they are listed in a table of their own.
+    """
+    given = people.withColumns({c: F.lit(None).cast("bigint") for c in ("written_by", "first_in")})
+    warehouse.publish_split(LOADED_PEOPLE.name, given, "source_id", LOADED_PEOPLE)
+    ready = loadable_runs(batch).join(runs.groupBy("run_id").agg(F.max("started_at").alias("started_at")), "run_id")
+    load = lambda run: merge_run(Warehouse(warehouse.spark, warehouse.root), batch, run["run_id"], run["started_at"])
+    with ThreadPoolExecutor(writers) as pool:
+        list(pool.map(load, ready.collect()))  # one row per run
+    warehouse.publish(NOT_LOADED, batch.select("run_id").distinct().join(ready, "run_id", "left_anti"))
+    return warehouse.read(LOADED_PEOPLE.name, LOADED_PEOPLE).select(*PEOPLE.columns)
+
+
 # ---------------------------------------------------------------------------------
 # Expected-result SQL (DuckDB).
 
@@ -173,3 +232,18 @@ SELECT CAST(CASE WHEN pid IS NOT NULL THEN pid
        CASE WHEN seq IS NOT NULL THEN (SELECT started_at FROM ts) ELSE pu END AS updated_at
 FROM j
 """
+
+_ROW_BREAKS = "name IS NULL OR " + " OR ".join(f"length({c}) > {n}" for c, n in _LIMITS)
+
+# Without ids, which depend on the order of the loads.
+MERGED_RUNS_SQL = f"""
+WITH ok AS (SELECT b.* , r.started_at FROM people_batch b JOIN ingest_runs r USING (run_id)
+            WHERE run_id NOT IN (SELECT run_id FROM people_batch WHERE {_ROW_BREAKS})),
+last AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY run_id DESC, seq DESC) = 1),
+first AS (SELECT source_id, arg_min(started_at, run_id) AS created FROM ok GROUP BY source_id)
+SELECT coalesce(p.source_id, l.source_id) AS source_id,
+  {", ".join(f"CASE WHEN l.source_id IS NULL THEN p.{c} ELSE l.{c} END AS {c}" for c in UPSERT_COLUMNS)},
+  CASE WHEN p.source_id IS NULL THEN f.created ELSE p.created_at END AS created_at,
+  CASE WHEN l.source_id IS NULL THEN p.updated_at ELSE l.started_at END AS updated_at
+FROM people p FULL JOIN last l ON p.source_id = l.source_id LEFT JOIN first f ON f.source_id = l.source_id
+"""

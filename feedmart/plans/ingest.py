@@ -591,3 +591,25 @@ FROM (SELECT DISTINCT * FROM {records_sql("run_id = " + latest_run_sql('people')
 
 # Resuming a run gives what one uninterrupted run gives.
 RESUME_INGEST_SQL = INGEST_PEOPLE_SQL
+
+# The table built from all runs that fetched people but the newest successful one, brought in line with the log.
+_LOADABLE = " AND ".join([f"{int_key_sql('record_key')} IS NOT NULL", "json_extract_string(rec, '$.name') IS NOT NULL",
+                          *[f"coalesce(length(json_extract_string(rec, '$.{c}')), 0) <= {n}" for c, n in PEOPLE.lengths.items()]])
+
+
+def _built_sql(page_filter: str) -> str:
+    landing = f"""(SELECT entity_type, record_key, arg_max(rec, (run_id, fetched_at, page_no, pos)) AS rec
+      FROM {records_sql("entity_type = 'people' AND " + page_filter)} WHERE {_LOADABLE} GROUP BY ALL)"""
+    return _normalized_sql(PEOPLE, landing)
+
+
+_COMPARED = [*PEOPLE.attributes, *PEOPLE.links]
+SYNC_LANDED_RUNS_SQL = f"""
+WITH had AS {_built_sql(f"run_id IN (SELECT run_id FROM ingest_runs) AND run_id <> {latest_run_sql('people')}")},
+now AS {_built_sql("run_id IN (SELECT run_id FROM ingest_runs WHERE state = 'success')")}
+SELECT coalesce(h.source_id, n.source_id) AS source_id,
+  CASE WHEN h.source_id IS NULL THEN 'insert' WHEN n.source_id IS NULL THEN 'delete' ELSE 'update' END AS action,
+  {", ".join(f"n.{c}" for c in _COMPARED)}
+FROM had h FULL JOIN now n ON h.source_id = n.source_id
+WHERE h.source_id IS NULL OR n.source_id IS NULL OR {" OR ".join(f"h.{c} IS DISTINCT FROM n.{c}" for c in _COMPARED)}
+"""

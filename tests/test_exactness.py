@@ -13,7 +13,7 @@ from feedmart.functions.json import page_problem
 from feedmart.operators.profile import grouped_profile
 from feedmart.operators.sketches import heavy_hitters
 from feedmart.plans import ingest, marts
-from feedmart.sources.pages import fetch_chains, logged_pages
+from feedmart.sources.pages import fetch_chains, logged_pages, read_chains
 from feedmart.sources.warehouse import Warehouse
 from feedmart.specs import INPUT_TABLES, PEOPLE, PLANETS
 
@@ -39,7 +39,8 @@ def test_measures_keep_all_digits(spark):
 
 def test_text_after_the_document_is_malformed(spark):
     bodies = {'{"results": []}': None, '{"results": []} tail': "malformed", '{"results": []}{"results": []}': "malformed",
-              '{"results": [], "a": 1, "a": 2}': None, '{"results": []}, 1': "malformed", "": "malformed", "[]": "no results", ' {"results": []}\n': None}
+              '{"results": [], "a": 1, "a": 2}': None, '{"results": []}, 1': "malformed",
+              '{"results": []}] tail': "malformed", '{"results": []}, 1] tail': "malformed", '{"results": []}, "a": 1': "malformed", "": "malformed", "[]": "no results", ' {"results": []}\n': None}
     rows = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", page_problem(F.col("body")).alias("p"))
     assert {r.body: r.p for r in rows.collect()} == bodies
 
@@ -107,3 +108,57 @@ def test_from_seeds_to_a_loaded_table(spark, scratch):
     warehouse.publish(PEOPLE.name, spark.createDataFrame([], PEOPLE.schema), spec=PEOPLE)
     ingest.resume_ingest(warehouse, warehouse.read("feed_pages"), run_log(spark, [1]), PEOPLE, 1, run_ts())
     assert names(warehouse, PEOPLE) == ["people 1", "people 2"]
+
+
+def test_late_run_is_loaded_and_failed_run_taken_out(spark, scratch):
+    """Run 1 succeeds only after run 2 was ingested; later run 2 turns out to have failed."""
+    pages = feed(spark, [(1, "people", [record("people", 1), record("people", 4, name="old")]),
+                         (2, "people", [record("people", 2), record("people", 4, name="new")]), (3, "people", [record("people", 3)])])
+    warehouse = Warehouse(spark, scratch)
+    warehouse.publish(PEOPLE.name, spark.createDataFrame([], PEOPLE.schema), spec=PEOPLE)
+    ingest.resume_ingest(warehouse, pages, run_log(spark, [2]), PEOPLE, 2, run_ts())
+    ingest.resume_ingest(warehouse, pages, run_log(spark, [1, 2, 3]), PEOPLE, 3, run_ts())
+    assert names(warehouse, PEOPLE) == ["new", "people 1", "people 2", "people 3"]
+    ingest.land_run(warehouse, pages, run_log(spark, [1, 3]), 3, PEOPLE)
+    landed = {r.record_key: r.run_id for r in warehouse.read("landing").collect()}
+    assert landed == {"1": 1, "3": 3, "4": 1}
+
+
+def test_table_follows_the_run_log(spark, scratch):
+    pages = feed(spark, [(1, "people", [record("people", 1), record("people", 4, name="old"), record("people", 5)]),
+                         (2, "people", [record("people", 2), record("people", 4, name="new"), record("people", "x"), {"name": "no url"}]),
+                         (3, "people", [record("people", 3), record("people", 5), record("people", 1, homeworld="/planets/none/")])])
+    warehouse = Warehouse(spark, scratch)
+    ingest.build_from_runs(warehouse, pages, [2, 3], PEOPLE, run_ts())
+    ids = {r.source_id: r.id for r in warehouse.read(PEOPLE.name, PEOPLE).collect()}
+    changes = ingest.sync_landed_runs(warehouse, pages, run_log(spark, [1, 3]), PEOPLE, run_ts())
+    assert {(r.source_id, r.action, r.name) for r in changes.collect()} == {(2, "delete", None), (4, "update", "old")}
+    after = {r.source_id: r for r in warehouse.read(PEOPLE.name, PEOPLE).collect()}
+    assert set(after) == {1, 3, 4, 5} and all(after[k].id == ids[k] for k in after) and after[4].name == "old"
+    assert ingest.sync_landed_runs(warehouse, pages, run_log(spark, [1, 3]), PEOPLE, run_ts()).count() == 0
+    back = ingest.sync_landed_runs(warehouse, pages, run_log(spark, [1, 2, 3]), PEOPLE, run_ts()).collect()
+    assert {(r.source_id, r.action) for r in back} == {(2, "insert"), (4, "update")}
+    assert len({r.id for r in warehouse.read(PEOPLE.name, PEOPLE).collect()}) == 5
+
+
+def test_fetch_to_table(spark, scratch):
+    """A made-up API: a chain that loops, then one with a missing page, which changes nothing, then a second run."""
+    site = {"a1": {"next": "a2", "results": [record("people", 1), record("people", 2, name="first")]},
+            "a2": {"next": "a1", "results": [record("people", 3)]}, "b1": {"next": "", "results": [record("people", 2, name="last")]}}
+    answer = lambda pages: lambda url: (200, json.dumps(pages[url])) if url in pages else (404, "")
+    warehouse, seeds = Warehouse(spark, scratch), [("people", "a1"), ("people", "b1")]
+    warehouse.publish(PEOPLE.name, spark.createDataFrame([], PEOPLE.schema), spec=PEOPLE)
+
+    def load(pages, run):
+        fetched = read_chains(spark, seeds, answer(pages), retries=0)
+        return ingest.fetch_and_load(warehouse, fetched, warehouse.read(PEOPLE.name, PEOPLE), PEOPLE, run, run_ts())
+
+    counts = load(site, 1).counts
+    assert (counts["fetched"], counts["landed"], counts["transformed"], counts["inserted"]) == (4, 4, 3, 3)
+    assert names(warehouse, PEOPLE) == ["last", "people 1", "people 3"]
+    with pytest.raises(Exception, match="no answer for gone"):
+        load(site | {"b1": {"next": "gone", "results": [record("people", 9)]}}, 2)
+    assert names(warehouse, PEOPLE) == ["last", "people 1", "people 3"]
+    load({"a1": {"results": [record("people", 7)]}, "b1": {"next": None, "results": []}}, 2)
+    assert names(warehouse, PEOPLE) == ["last", "people 1", "people 3", "people 7"]
+    assert [r.run_id for r in warehouse.read(ingest.PAGE_LOG).orderBy("run_id").collect()] == [1, 1, 1, 2, 2]

@@ -62,6 +62,7 @@ CASES = [
     (jobs.publish_table_version, warehouse.PUBLISH_TABLE_VERSION_SQL),
     (jobs.warehouse_roundtrip, jdbc.WAREHOUSE_ROUNDTRIP_SQL),
     (jobs.resume_ingest, ingest.RESUME_INGEST_SQL),
+    (jobs.sync_landed_runs, ingest.SYNC_LANDED_RUNS_SQL),
     (jobs.flatten_pages, feeds.FLATTEN_PAGES_SQL),
     (jobs.stream_latest_payloads, expected_sql.STREAM_LATEST_PAYLOADS_SQL),
     (jobs.fetch_rate_windows, expected_sql.FETCH_RATE_WINDOWS_SQL),
@@ -86,3 +87,14 @@ ODD_SAFE = [c for c in CASES if c[0] not in (
 def test_query_matches_sql_on_irregular_rows(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_same_rows(job(spark, odd), duck(odd).execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_loads_at_the_same_time_match_sql(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    merged = jobs.merge_overlapping_loads(spark, folder)
+    assert_same_rows(merged.drop("id"), duck(folder).execute(batch.MERGED_RUNS_SQL).fetchall())
+    given = duck(folder).execute("SELECT source_id, id FROM people").fetchall()
+    ids = {r.source_id: r.id for r in merged.collect()}
+    assert all(ids[k] == i for k, i in given) and len(set(ids.values())) == len(ids)
+    assert min([i for k, i in ids.items() if k not in dict(given)], default=10**9) > max(dict(given).values())
