@@ -149,7 +149,7 @@ def merge_runs_at_once(warehouse: Warehouse, people: DataFrame, batch: DataFrame
     Runs that the log lacks or that hold a violating row are not loaded; they are listed in a table of their own.
     """
     given = people.withColumns({c: F.lit(None).cast("bigint") for c in ("written_by", "first_in")})
-    warehouse.publish_split(LOADED_PEOPLE.name, given, "source_id", LOADED_PEOPLE)
+    warehouse.publish_split(LOADED_PEOPLE.name, given, ["source_id"], LOADED_PEOPLE)
     ready = loadable_runs(batch).join(runs.groupBy("run_id").agg(F.max("started_at").alias("started_at")), "run_id")
     load = lambda run: merge_run(Warehouse(warehouse.spark, warehouse.root), batch, run["run_id"], run["started_at"])
     with ThreadPoolExecutor(writers) as pool:

@@ -365,7 +365,7 @@ def build_from_runs(warehouse: Warehouse, pages: DataFrame, run_ids: list[int],
         publish_landing(warehouse, land(loadable_records(pages, run_ids, spec)), max(run_ids, default=0), {}, spec.name, set(run_ids))
         rows = normalize(warehouse.read(LANDING.name, LANDING), spec)
         empty = pages.sparkSession.createDataFrame([], spec.schema)
-        warehouse.publish_split(spec.name, upsert(empty, rows, value_columns(spec), run_ts.cast("timestamp_ntz")), "source_id", spec)
+        warehouse.publish_split(spec.name, upsert(empty, rows, value_columns(spec), run_ts.cast("timestamp_ntz")), ["source_id"], spec)
 
 
 def sync_landed_runs(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, spec: TableSpec, run_ts: Column) -> DataFrame:

@@ -30,14 +30,17 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
         raise RuntimeError(str(error))
 
 
-def merge_by_key(warehouse: Warehouse, table: str, updates: DataFrame, key: Sequence[str],
-                 spec: TableSpec | None = None, tag: str | None = None) -> None:
-    """Publish ``table`` with the rows of ``updates`` replacing same-key rows."""
+def merge_by_key(warehouse: Warehouse, table: str, updates: DataFrame, key: Sequence[str], tag: str | None = None) -> None:
+    """Publish ``table`` with the rows of ``updates`` replacing same-key rows; only the parts with such keys are written.
+
+    The batch is written down first, so that its source and state are read once.
+    """
+    incoming = f"{table}_incoming"
+    warehouse.publish(incoming, updates, tag=tag)
+    rows = warehouse.read(incoming)
     if warehouse.exists(table):
-        current = warehouse.read(table, spec)
-        kept = current.join(updates.select(*key), list(key), "left_anti")
-        merged = kept.unionByName(updates.select(*current.columns))
+        replaced = lambda current, whole: current.join(rows.select(*key), list(key), "left_anti").unionByName(rows.select(*current.columns))
+        warehouse.update(table, rows, replaced, tag=tag)
     else:
-        merged = updates
-    warehouse.publish(table, merged, spec=spec, tag=tag)
+        warehouse.publish_split(table, rows, key, tag=tag)
     warehouse.drop_superseded()

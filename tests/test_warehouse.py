@@ -152,7 +152,7 @@ def test_change_computed_from_an_old_version_is_refused(spark, scratch):
 
 def test_small_update_rewrites_only_its_parts(spark, scratch):
     wh = Warehouse(spark, scratch)
-    wh.publish_split("people", split_people(spark, range(200)), "source_id", PEOPLE)
+    wh.publish_split("people", split_people(spark, range(200)), ["source_id"], PEOPLE)
     before = set(wh.read("people").inputFiles())
     renamed = lambda rows, whole: rows.withColumn("name", F.when(F.col("source_id") == 7, "new").otherwise(F.col("name")))
     assert wh.update("people", spark.createDataFrame([(7,)], "source_id long"), renamed, PEOPLE) == 1
@@ -163,7 +163,7 @@ def test_small_update_rewrites_only_its_parts(spark, scratch):
 
 
 def test_updates_at_once_all_take_effect(spark, scratch):
-    Warehouse(spark, scratch).publish_split("people", split_people(spark, range(20)), "source_id", PEOPLE, parts=2)
+    Warehouse(spark, scratch).publish_split("people", split_people(spark, range(20)), ["source_id"], PEOPLE, parts=2)
 
     def add(key):
         more = split_people(spark, [key])
