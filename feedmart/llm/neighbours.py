@@ -11,12 +11,11 @@ lists grow to the whole linked component, whose members are compared in blocks.
 number of links leaves a block, so a large group of near-copies never becomes a table of pairs.
 
 An audit takes a sample of the vectors and counts their links among all vectors. If too
-many are missing, more orders are drawn.
+many are missing, more orders are drawn, until an audit is passed.
 """
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +34,7 @@ WINDOW = 512
 NEAR = 0.9  # pairs below this cosine cannot lead to a link within two steps
 AUDITED = 1000
 RECALL = 0.98
-MOST_ORDERS = 96  # drawn at once, after three audits that missed links
+MOST_ORDERS = 96  # drawn at once, however many audits have missed links
 _SIGNS = 62
 _BLOCK = 1024
 
@@ -71,10 +70,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, see
         recall = _recall(plain, counts, threshold, seed)
         if recall >= RECALL:
             break
-        if orders >= MOST_ORDERS:
-            warnings.warn(f"only {recall:.3f} of the links in an audited sample were found", stacklevel=2)
-            break
-        seed, orders = seed + 1, 2 * orders
+        seed, orders = seed + 1, min(2 * orders, MOST_ORDERS)
 
     found = nodes.join(counts, "node", "left").join(linked, "node", "left").select(
         F.col("label").alias("l"), F.col("embedding").alias("e"),
