@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 # What the pipeline reads from a page body. The corrupt-record column catches bodies
 # that do not fit (malformed JSON, or ``results`` that is not an array).
 PAGE_SCHEMA = "struct<next: string, results: array<string>, _corrupt_record: string>"
+# Whatever is no number, strings as a whole, and then a number.
+_NUMBER_AFTER_OTHERS = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 _PAGE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
 
 
@@ -61,10 +64,19 @@ def is_json_object(text: Column) -> Column:
 def field_text(doc: Column, field: str) -> Column:
     """A top-level field of a JSON object: strings unescaped, other values as compact JSON.
 
-    Null when the field is absent or JSON null, or the document is not an object.
+    Any name can be asked for, and numbers keep all their digits. Null when the field is
+    absent or JSON null, or the document is not an object.
     """
-    escaped = field.replace("\\", "\\\\").replace("'", "\\'")
-    return F.get_json_object(doc, f"$['{escaped}']")
+    def read_as(kind: DataType, doc: Column = doc) -> Column:
+        return F.from_json(doc, StructType([StructField(field, kind)]))[field]
+
+    text = read_as(StringType())
+    # a string may look like an array or object; only a real one can be read as one
+    nested = (text.startswith("[") & read_as(ArrayType(StringType())).isNotNull()
+              | text.startswith("{") & read_as(MapType(StringType(), StringType())).isNotNull())
+    # the parser rounds fractions, but not if they stand in quotes
+    exact = read_as(StringType(), F.regexp_replace(doc, _NUMBER_AFTER_OTHERS, '$1"$2"'))
+    return F.when(nested, F.get_json_object(text, "$")).when(text.rlike("^-?[0-9]+[.eE]"), exact).otherwise(text)
 
 
 def to_json_keep_nulls(struct: Column) -> Column:

@@ -9,6 +9,8 @@ the session's shared checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -483,10 +485,20 @@ def stage_raw_payloads(spark: SparkSession, folder: str, run_id: int | None = No
     floor = F.coalesce(staging.select(F.max("staging_id")).scalar(), F.lit(0).cast("bigint"))
     rows = ingest_plans.staged_rows(pages, run, floor, batch_plans.run_started_at(runs, run))
     wh = _fresh_warehouse(spark, "stage_raw_payloads")
-    wh.append(specs.RAW_STAGING.name, rows, partition_by=["entity_type"], spec=specs.RAW_STAGING)
+    wh.extend(specs.RAW_STAGING.name, rows, specs.RAW_STAGING, partition_by=staging_plans.PARTITION_BY)
     return wh.read(specs.RAW_STAGING.name, specs.RAW_STAGING)
 
 
+def archive_staging(spark: SparkSession, folder: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Both staging tables after replaced payloads went to the archive; by default those loaded before the last day."""
+    wh = _fresh_warehouse(spark, "archive_staging", folder, (specs.RAW_STAGING.name,))
+    last_day = _read(spark, folder, "raw_staging").select(F.date_trunc("day", F.max("loaded_at")).cast("timestamp_ntz")).scalar()
+    staging_plans.archive_staging(wh, last_day if cutoff is None else F.lit(cutoff).cast("timestamp_ntz"))
+    parts = [wh.read(spec.name, spec).withColumn("archived", F.lit(archived))
+             for spec, archived in ((specs.RAW_STAGING, False), (specs.RAW_STAGING_ARCHIVE, True))]
+    return parts[0].unionByName(parts[1])
+
+
 def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create the missing warehouse tables next to the given people, planets and staging."""
     return warehouse_plans.ensure_tables(

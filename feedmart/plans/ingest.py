@@ -338,7 +338,7 @@ def fetch_and_load(warehouse: Warehouse, fetched: DataFrame, target: DataFrame,
     unreadable, or a record breaks the contract, nothing changes.
     """
     with warehouse.together():
-        warehouse.extend(PAGE_LOG, logged_pages(fetched, run_id), FEED_PAGES, tag=str(run_id))
+        warehouse.extend(PAGE_LOG, logged_pages(fetched, run_id), FEED_PAGES, tag=str(run_id), partition_by=["run_id"])
         pages = warehouse.read(PAGE_LOG, FEED_PAGES).filter(F.col("run_id") == run_id)
         key = ["entity_type", "record_key"]
         records = last_per_key(fetched_records(pages, [run_id], run_id, spec.name), key, ["seed_url", "page_no", "pos"],

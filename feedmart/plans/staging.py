@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.json import field_text, is_json_object
@@ -17,10 +17,13 @@ from feedmart.functions.keys import link_id, url_key, url_key_id
 from feedmart.operators.dedupe import last_per_key
 from feedmart.operators.sequence import DEFAULT_BUCKET_WIDTH, drop_repeats
 from feedmart.operators.sketches import heavy_hitters
-from feedmart.specs import PEOPLE_ATTRIBUTES
+from feedmart.session import ensure_checkpoint_dir
+from feedmart.sources.warehouse import Conflict, Warehouse
+from feedmart.specs import PEOPLE_ATTRIBUTES, RAW_STAGING, RAW_STAGING_ARCHIVE
 
 STAGING_COLUMNS = ["staging_id", "entity_type", "source_id", "raw_json", "loaded_at"]
 KEY = ["entity_type", "source_id"]
+PARTITION_BY = ["entity_type"]
 
 # Fields read from a staged person payload.
 PERSON_RECORD = ", ".join(f"{f} string" for f in (*PEOPLE_ATTRIBUTES, "homeworld", "url"))
@@ -47,6 +50,33 @@ def staged_payload_lookup(staging: DataFrame, entity: str, keys: Iterable[int])
     return rows.select("staging_id", "source_id", "loaded_at", "raw_json")
 
 
+def archive_staging(warehouse: Warehouse, cutoff: Column) -> bool:
+    """Move payloads that were loaded before ``cutoff`` and replaced since to the archive table.
+
+    The newest payload of every key stays, however old it is, and so do rows without a load
+    time. Both tables change in one commit, so a job that stops on the way has moved nothing,
+    and one that runs again moves only what is left; False if that is nothing. If rows
+    are staged meanwhile, the job starts over with them.
+    """
+    ensure_checkpoint_dir(warehouse.spark)
+    row = [*KEY, "staging_id"]
+    while True:
+        try:
+            with warehouse.together():
+                staging = warehouse.read(RAW_STAGING.name, RAW_STAGING)
+                newest = staging.groupBy(*KEY).agg(F.max("staging_id").alias("staging_id"))
+                # rows are matched by their own id, so a key with very many versions is no hot spot
+                replaced = staging.filter(F.col("loaded_at") < cutoff).select(*row).join(newest, row, "left_anti").distinct().checkpoint()
+                warehouse.ensure(RAW_STAGING_ARCHIVE, PARTITION_BY)
+                if replaced.isEmpty():
+                    return False
+                warehouse.extend(RAW_STAGING_ARCHIVE.name, staging.join(replaced, row, "left_semi"), RAW_STAGING_ARCHIVE, partition_by=PARTITION_BY)
+                warehouse.publish(RAW_STAGING.name, staging.join(replaced, row, "left_anti"), PARTITION_BY, spec=RAW_STAGING)
+            return True
+        except Conflict:
+            continue
+
+
 def staging_daily_volume(staging: DataFrame) -> DataFrame:
     """Rows, distinct keys and payload bytes per load day and entity type."""
     day = F.to_date(F.col("loaded_at")).alias("day")
@@ -137,6 +167,12 @@ SELECT staging_id, source_id, loaded_at, raw_json FROM raw_staging
 WHERE entity_type = 'people' AND source_id IN (1, 2, 3)
 """
 
+ARCHIVE_STAGING_SQL = """
+SELECT *, coalesce(loaded_at < (SELECT date_trunc('day', max(loaded_at)) FROM raw_staging), false)
+          AND staging_id < max(staging_id) OVER (PARTITION BY entity_type, source_id) AS archived
+FROM raw_staging
+"""
+
 STAGING_DAILY_VOLUME_SQL = """
 SELECT CAST(loaded_at AS DATE) AS day, entity_type, CAST(count(*) AS BIGINT) AS row_count,
        CAST(count(DISTINCT source_id) AS BIGINT) AS distinct_keys,

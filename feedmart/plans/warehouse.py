@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 
 from feedmart.plans import marts
 from feedmart.plans.ingest import counted_sql, ingest_sql, land_run, landing_sql, latest_run_sql, load_run, records_sql
+from feedmart.plans.staging import PARTITION_BY
 from feedmart.sources.warehouse import Warehouse
 from feedmart.specs import (
     DM_EYE_COLOR_STATS, DM_GENDER_STATS, DM_TOP_CHARACTERS, MART_TABLES, PEOPLE, PLANETS, RAW_STAGING,
     WAREHOUSE_TABLES, TableSpec,
 )
 
-PARTITIONING = {RAW_STAGING.name: ["entity_type"]}
-# Tables that only ever grow by appends (the raw staging history).
-APPEND_ONLY = {RAW_STAGING.name}
+PARTITIONING = {RAW_STAGING.name: PARTITION_BY}
 
 
 class MartRefreshError(RuntimeError):
@@ -29,8 +28,7 @@ class MartRefreshError(RuntimeError):
 
 def ensure_tables(warehouse: Warehouse, tables: tuple[TableSpec, ...] = WAREHOUSE_TABLES) -> DataFrame:
     """Create each missing table empty; report whether it existed and its row count."""
-    existed = {t.name: warehouse.ensure(t, PARTITIONING.get(t.name), t.name in APPEND_ONLY)
-               for t in tables}
+    existed = {t.name: warehouse.ensure(t, PARTITIONING.get(t.name)) for t in tables}
     parts = [warehouse.read(t.name, t).agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(t.name).alias("table_name"), F.lit(existed[t.name]).alias("existed"),
         F.col("row_count").cast("bigint")) for t in tables]

@@ -6,7 +6,7 @@ One ``TableSpec`` drives reading, normalisation, contract checks and the upsert,
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import (
     BooleanType, DataType, DecimalType, IntegerType, LongType, StringType, StructField,
@@ -34,6 +34,8 @@ class TableSpec:
     # field holding a link whose id fills a bigint column.
     attributes: tuple[str, ...] = ()
     links: dict[str, str] = field(default_factory=dict)
+    # Columns by whose values single rows are looked up; files are laid out for that.
+    lookup_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -85,7 +87,10 @@ RAW_STAGING = TableSpec(
     key=("staging_id",),
     required=("staging_id", "entity_type", "source_id", "raw_json"),
     lengths={"entity_type": 50},
+    lookup_by=("source_id",),
 )
+# Staged payloads that newer ones have replaced.
+RAW_STAGING_ARCHIVE = replace(RAW_STAGING, name="raw_staging_archive")
 
 PEOPLE_BATCH = TableSpec(
     name="people_batch",

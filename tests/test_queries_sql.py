@@ -32,6 +32,7 @@ CASES = [
     (jobs.latest_payload_per_key, staging.LATEST_PAYLOAD_PER_KEY_SQL),
     (jobs.dedupe_staging, staging.DEDUPE_STAGING_SQL),
     (jobs.staged_payload_lookup, staging.STAGED_PAYLOAD_LOOKUP_SQL),
+    (jobs.archive_staging, staging.ARCHIVE_STAGING_SQL),
     (jobs.staging_daily_volume, staging.STAGING_DAILY_VOLUME_SQL),
     (jobs.frequent_staging_keys, staging.FREQUENT_STAGING_KEYS_SQL),
     (jobs.staged_field_values, staging.STAGED_FIELD_VALUES_SQL),
