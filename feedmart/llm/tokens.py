@@ -4,8 +4,8 @@ A text is cut into units that a tokenizer never joins: white space with the run
 characters behind it. Leaves of a few units carry their token counts, and a binary tree
 over the leaves carries the sums. An edit re-encodes the leaves it touches, with one
 more on a side where it reaches a leaf's border and so may join or part units, and
-updates the sums above them. The stored tree is all that later edits need besides the
-text.
+updates the sums above them. The result is the tree of the new text, so that edits can
+follow one another; besides the text, the stored tree is all that they need.
 """
 
 from __future__ import annotations
@@ -170,26 +170,25 @@ def build_tree(text: str, encode: UnitEncoder, leaf_units: int = LEAF_UNITS) ->
 
 
 def recount(text: str, ends: np.ndarray, sums: np.ndarray, edits: list[tuple[int, int, str]],
-            encode: UnitEncoder) -> tuple[np.ndarray, int]:
-    """The tree's sums after ``edits``, and how many characters were encoded for them.
+            encode: UnitEncoder) -> tuple[np.ndarray, np.ndarray, int]:
+    """The tree after ``edits`` as (ends, sums), and how many characters were encoded for them.
 
     An edit (start, end, replacement) is stated in positions of the old text; edits are
-    sorted and do not overlap. Leaves that were encoded together leave their count at
-    the first of them.
+    sorted and do not overlap. The number of leaves stays, so a leaf grows with what is
+    inserted there, and some may become empty.
     """
-    sums, width, encoded = sums.copy(), len(sums) // 2, 0
     last = len(ends) - 1
     if last < 0:
-        whole = "".join(new for _, _, new in edits)
-        sums[width:width + 1] = encode.count(whole)
-        return sums, len(whole)
+        return _all_anew(text, edits, encode)
+    sums, width, encoded = sums.copy(), len(sums) // 2, 0
     starts = np.concatenate(([0], ends[:-1]))
+    sizes = ends - starts
     at = 0
     while at < len(edits):
         low = int(np.searchsorted(ends, edits[at][0], side="right"))
         low = min(low, last)
         if edits[at][0] <= starts[low]:
-            low = max(0, low - 1)
+            low = int(np.searchsorted(ends, starts[low]))  # the leaf before it that isn't empty
         high, stop = low, at
         while stop < len(edits) and (stop == at or edits[stop][0] <= ends[high]):
             high = max(high, min(last, int(np.searchsorted(ends, edits[stop][1], side="right"))))
@@ -200,31 +199,38 @@ def recount(text: str, ends: np.ndarray, sums: np.ndarray, edits: list[tuple[int
             begin = end
         changed = "".join(pieces) + text[begin:int(ends[high])]
         if low and not changed[:1].isspace() or high < last and changed[-1:].isspace() or not changed:
-            return _all_anew(text, sums, edits, encode)  # the edits removed the borders themselves
+            return _all_anew(text, edits, encode)  # the edits removed the borders themselves
         encoded += len(changed)
-        sums[width + low:width + high + 1] = 0
-        sums[width + low] = encode.count(changed)
+        parts = [changed] if low == high else _shared_out(changed, high - low + 1)
+        sums[width + low:width + high + 1] = [encode.count(part) for part in parts]
+        sizes[low:high + 1] = [len(part) for part in parts]
         left, right = (width + low) // 2, (width + high) // 2
         while left:
             for node in range(left, right + 1):
                 sums[node] = sums[2 * node] + sums[2 * node + 1]
             left, right = left // 2, right // 2
         at = stop
-    return sums, encoded
+    return np.cumsum(sizes), sums, encoded
+
+
+def _shared_out(text: str, leaves: int) -> list[str]:
+    """The text cut between units into one part for each leaf; the last ones may be empty."""
+    units = _UNIT.findall(text)
+    size = -(-len(units) // leaves)
+    return ["".join(units[i * size:(i + 1) * size]) for i in range(leaves)]
 
 
-def _all_anew(text: str, sums: np.ndarray, edits: list[tuple[int, int, str]], encode: UnitEncoder) -> tuple[np.ndarray, int]:
+def edited_text(text: str, edits: list[tuple[int, int, str]]) -> str:
     pieces, begin = [], 0
     for start, end, new in edits:
         pieces += [text[begin:start], new]
         begin = end
-    whole = "".join(pieces) + text[begin:]
-    sums = np.zeros_like(sums)
-    node = len(sums) // 2
-    while node:
-        sums[node] = encode.count(whole)
-        node //= 2
-    return sums, len(whole)
+    return "".join(pieces) + text[begin:]
+
+
+def _all_anew(text: str, edits: list[tuple[int, int, str]], encode: UnitEncoder) -> tuple[np.ndarray, np.ndarray, int]:
+    whole = edited_text(text, edits)
+    return *build_tree(whole, encode), len(whole)
 
 
 def token_tree(text: Column, tokenizer: str) -> Column:
@@ -251,10 +257,9 @@ def edited_counts(text: Column, tree: Column, edits: Column, tokenizer: str) ->
     def run(texts: pa.Array, trees: pa.Array, changes: pa.Array) -> pa.Array:
         encode, tokens, encoded = encoder(tokenizer), [], []
         for t, tree, change in zip(texts, trees, changes):
-            sums, done = tree["sums"].values.to_numpy(), 0
-            if change.is_valid and len(change):
-                edits = [(e["start"], e["end"], e["text"] or "") for e in change.as_py()]
-                sums, done = recount(t.as_py() or "", tree["ends"].values.to_numpy(), sums, edits, encode)
+            some, (ends, sums), done = _edits(change), _tree(tree), 0
+            if some:
+                _, sums, done = recount(t.as_py() or "", ends, sums, some, encode)
             tokens.append(int(sums[1]))
             encoded.append(done)
         return pa.StructArray.from_arrays([pa.array(tokens, pa.int64()), pa.array(encoded, pa.int64())], ["n_tokens", "n_encoded"])
@@ -262,6 +267,35 @@ def edited_counts(text: Column, tree: Column, edits: Column, tokenizer: str) ->
     return run(text, tree, edits)
 
 
+def edited(text: Column, tree: Column, edits: Column, tokenizer: str) -> Column:
+    """struct(text, tree): a text after edits as for ``edited_counts``, with the count tree for the next ones.
+
+    A null text counts as empty and stays null if there are no edits.
+    """
+
+    @F.arrow_udf(f"text string, tree {TREE_TYPE}")
+    def run(texts: pa.Array, trees: pa.Array, changes: pa.Array) -> pa.Array:
+        encode, new = encoder(tokenizer), []
+        for t, tree, change in zip(texts, trees, changes):
+            old, some, (ends, sums) = t.as_py(), _edits(change), _tree(tree)
+            if some:
+                ends, sums, _ = recount(old or "", ends, sums, some, encode)
+                old = edited_text(old or "", some)
+            new.append({"text": old, "tree": {"ends": ends, "sums": sums}})
+        integers = pa.list_(pa.int32())
+        return pa.array(new, pa.struct([("text", pa.string()), ("tree", pa.struct([("ends", integers), ("sums", integers)]))]))
+
+    return run(text, tree, edits)
+
+
+def _tree(stored: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+    return stored["ends"].values.to_numpy(), stored["sums"].values.to_numpy()
+
+
+def _edits(change: pa.ListScalar) -> list[tuple[int, int, str]]:
+    return [(e["start"], e["end"], e["text"] or "") for e in change.as_py() or []]
+
+
 def replacements(text: Column, pattern: str, replacement: str) -> Column:
     """The edits that replace every match of a Python pattern in a text."""
 

@@ -7,12 +7,15 @@ import random
 import re
 import time
 
-import pytest
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedmart.llm.queries import LONG_NUMBER_OR_MAIL
-from feedmart.llm.tokens import UnitEncoder, build_tree, counts_after_replacing, encoder, recount
+from feedmart.llm.tokens import (
+    UnitEncoder, build_tree, counts_after_replacing, edited, edited_text, encoder, recount, replacements, token_tree,
+)
 from tests.llm import corpus
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
@@ -44,12 +47,42 @@ def test_edits(name, leaf):
         after += text[begin:]
         ends, sums = build_tree(text, encode, leaf)
         assert sums[1] == encode.count(text)
-        new_sums, encoded = recount(text, ends, sums, edits, encode)
+        new_ends, new_sums, encoded = recount(text, ends, sums, edits, encode)
         assert new_sums[1] == encode.count(after), (text, edits)
+        assert (new_ends[-1] if len(new_ends) else 0) == len(after)
         fewer += encoded < len(after)
     assert fewer > 500
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_edits_follow_one_another(name):
+    """Ten rounds of edits on the tree that the round before has left."""
+    encode, rng = encoder(os.path.join(os.environ["TOKENIZER_DIR"], name)), random.Random(3)
+    whole, encoded, length = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name)), 0, 0
+    for _ in range(300):
+        text = "".join(rng.choice(PIECES) for _ in range(rng.randint(0, 300)))
+        ends, sums = build_tree(text, encode, 3)
+        for _ in range(10):
+            places = sorted(rng.randint(0, len(text)) for _ in range(2 * rng.randint(1, 2)))
+            edits = [(a, min(b, a + 9), "".join(rng.choice(PIECES) for _ in range(rng.randint(0, 4)))) for a, b in zip(places[::2], places[1::2])]
+            ends, sums, done = recount(text, ends, sums, edits, encode)
+            text = edited_text(text, edits)
+            assert sums[1] == len(whole.encode(text, add_special_tokens=False).ids), (text, edits)
+            encoded, length = encoded + done, length + len(text)
+    assert encoded < 0.5 * length
+
+
+def test_stored_trees_take_further_edits(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], FILES[0])
+    docs = corpus.with_odd_rows(spark).select("text").withColumn("tree", token_tree(F.col("text"), path))
+    for pattern in ("42|river", r"\bthe\b", " [a-m]+$"):
+        docs = docs.select(edited(F.col("text"), F.col("tree"), replacements(F.col("text"), pattern, "[x] y"), path).alias("new")).select("new.*")
+    encode = encoder(path)
+    rows = docs.collect()
+    assert all(r.tree.sums[1] == encode.count(r.text or "") for r in rows) and any("[x] y" in (r.text or "") for r in rows)
+    assert any(r.text is None for r in rows)
+
+
 def test_counts_over_a_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], FILES[0])
     docs = corpus.with_odd_rows(spark)
