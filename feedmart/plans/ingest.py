@@ -75,8 +75,8 @@ def fetched_records(pages: DataFrame, run_ids: DataFrame | list[int], strict_run
                         "seed_url", "page_url", *LANDING_ORDER)
 
 
-def land(records: DataFrame, landed: DataFrame | None = None, first_run: bool = False) -> DataFrame:
-    """Landing contents after adding ``records`` to what was ``landed`` (last write wins).
+def land(records: DataFrame, landed: DataFrame | None = None, first_run: bool = False, order: list[str] = LANDING_ORDER) -> DataFrame:
+    """Landing contents after adding ``records`` to what was ``landed`` (last write wins, by ``order``).
 
     Only keys the new records touch are re-decided; the rest of the landing passes
     through an anti join on the touched keys, without being shuffled. With
@@ -86,7 +86,7 @@ def land(records: DataFrame, landed: DataFrame | None = None, first_run: bool =
     key = ["entity_type", "record_key"]
     cols = [*key, "raw_json", *LANDING_ORDER]
     firsts = ["first_run"] if first_run else []
-    rows = records.select(*cols, *([F.col("run_id").alias("first_run")] if first_run else []))
+    rows = records.select(*dict.fromkeys([*cols, *order]), *([F.col("run_id").alias("first_run")] if first_run else []))
     untouched = None
     if landed is not None:
         old = landed.select(*cols, *firsts)
@@ -94,7 +94,7 @@ def land(records: DataFrame, landed: DataFrame | None = None, first_run: bool =
         untouched = old.join(touched, key, "left_anti")
         rows = old.join(touched, key, "left_semi").unionByName(rows)
     extra = [F.min("first_run").alias("first_run")] if first_run else []
-    latest = last_per_key(rows, key, LANDING_ORDER, extra=extra,
+    latest = last_per_key(rows, key, order, extra=extra,
                           payload=["raw_json", *LANDING_ORDER]).select(*cols, *firsts)
     if untouched is not None:
         latest = untouched.unionByName(latest)
@@ -340,10 +340,8 @@ def fetch_and_load(warehouse: Warehouse, fetched: DataFrame, target: DataFrame,
     with warehouse.together():
         warehouse.extend(PAGE_LOG, logged_pages(fetched, run_id), FEED_PAGES, tag=str(run_id), partition_by=["run_id"])
         pages = warehouse.read(PAGE_LOG, FEED_PAGES).filter(F.col("run_id") == run_id)
-        key = ["entity_type", "record_key"]
-        records = last_per_key(fetched_records(pages, [run_id], run_id, spec.name), key, ["seed_url", "page_no", "pos"],
-                               payload=["raw_json", *LANDING_ORDER])
-        publish_landing(warehouse, checked_landing(land(records), spec), run_id, {}, spec.name, {run_id})
+        landing = land(fetched_records(pages, [run_id], run_id, spec.name), order=["seed_url", "page_no", "pos"])
+        publish_landing(warehouse, checked_landing(landing, spec), run_id, {}, spec.name, {run_id})
         return load_run(warehouse, target, spec, run_id, run_ts, _landed_counts(warehouse, pages, run_id, spec.name))
 
 

@@ -30,6 +30,8 @@ FETCHED_SCHEMA = ("entity_type string, seed_url string, page_no int, page_url st
                   "fetched_at timestamp_ntz, status_code int, body string")
 _COLUMNS = ["entity_type", "seed_url", "page_no", "page_url", "fetched_at", "status_code", "body"]
 
+TASKS_PER_CORE = 16  # enough that long chains even out
+
 Fetch = Callable[[str], tuple[int, str]]
 
 
@@ -104,7 +106,7 @@ def fetch_chains(seeds: DataFrame, fetch: Fetch, retries: int = 3, backoff: floa
 
 
 def read_chains(spark: SparkSession, seeds: list[tuple[str, str]], fetch: Fetch, retries: int = 3, backoff: float = 1.0) -> DataFrame:
-    """Every response of the chains that begin at ``seeds``, pairs of entity and URL; one task follows one chain.
+    """Every response of the chains that begin at ``seeds``, pairs of entity and URL; many chains share a task.
 
     A chain ends at a page without a next link, or with one that it already fetched. Unlike
     ``fetch_chains``, a page that stays without a good answer fails the job.
@@ -112,14 +114,15 @@ def read_chains(spark: SparkSession, seeds: list[tuple[str, str]], fetch: Fetch,
 
     class Reader(DataSourceReader):
         def partitions(self) -> list[InputPartition]:
-            return [InputPartition(seed) for seed in seeds]
+            return [InputPartition(seeds[i::tasks]) for i in range(tasks)]
 
         def read(self, partition: InputPartition) -> Iterator[tuple]:
-            row = None
-            for row in follow_chain(*partition.value, fetch, retries, backoff):
-                yield row
-            if row[5] != 200:
-                raise RuntimeError(f"no answer for {row[3]}: status {row[5]}")
+            for seed in partition.value:
+                row = None
+                for row in follow_chain(*seed, fetch, retries, backoff):
+                    yield row
+                if row[5] != 200:
+                    raise RuntimeError(f"no answer for {row[3]}: status {row[5]}")
 
     class PagedApi(DataSource):
         @classmethod
@@ -134,6 +137,7 @@ def read_chains(spark: SparkSession, seeds: list[tuple[str, str]], fetch: Fetch,
 
     if not seeds:
         return spark.createDataFrame([], FETCHED_SCHEMA)
+    tasks = min(len(seeds), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     spark.dataSource.register(PagedApi)
     return spark.read.format("paged_api").load()
 

@@ -162,3 +162,10 @@ def test_fetch_to_table(spark, scratch):
     load({"a1": {"results": [record("people", 7)]}, "b1": {"next": None, "results": []}}, 2)
     assert names(warehouse, PEOPLE) == ["last", "people 1", "people 3", "people 7"]
     assert [r.run_id for r in warehouse.read(ingest.PAGE_LOG).orderBy("run_id").collect()] == [1, 1, 1, 2, 2]
+
+
+def test_many_chains_share_a_task(spark):
+    seeds = [("people", f"https://host/{i}") for i in range(500)]
+    fetched = read_chains(spark, seeds, lambda url: (200, '{"results": []}'), retries=0)
+    assert fetched.rdd.getNumPartitions() <= 16 * spark.sparkContext.defaultParallelism
+    assert {(r.seed_url, r.status_code) for r in fetched.collect()} == {(url, 200) for _, url in seeds}
