@@ -48,6 +48,16 @@ def run_list(runs: DataFrame) -> list[int]:
     return sorted(r[0] for r in runs.select("run_id").distinct().collect())
 
 
+def dealt_out(pages: DataFrame) -> DataFrame:
+    """The pages in as many partitions as a shuffle has, evenly and without regard to their files.
+
+    Stored pages are many times larger once they are read, and so are their records when a
+    task sorts them by key. Jobs that read many runs at once keep tasks small this way.
+    """
+    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pages.repartition(partitions, "page_url", "fetched_at")
+
+
 def fetched_records(pages: DataFrame, run_ids: DataFrame | list[int], strict_run: int | None,
                     entity: str | None = None) -> DataFrame:
     """Records of status-200 pages of the given runs, with their landing key.
@@ -420,9 +430,11 @@ def replayed_table(pages: DataFrame, runs: DataFrame, spec: TableSpec) -> DataFr
     """
     ok_runs = runs.filter(F.col("state") == "success").select("run_id", "started_at")
     ent_pages = pages.filter((F.col("entity_type") == spec.name) & (F.col("status_code") == 200))
-    counted = ent_pages.select("run_id").distinct().join(ok_runs, "run_id")
+    # a short list, so that the pages are read past other runs and never shuffled for a join
+    run_ids = run_list(ent_pages.select("run_id").distinct().join(ok_runs, "run_id"))
+    counted = ok_runs.filter(F.col("run_id").isin(run_ids))
     # each counted run is the run being ingested at its turn, so every page is checked
-    records = _strict_records(ent_pages, counted.select("run_id"))
+    records = _strict_records(ent_pages, run_ids)
     ensure_checkpoint_dir(pages.sparkSession)
     landing = checked_landing(land(records, first_run=True), spec).checkpoint(eager=True)
     values = normalize(landing, spec)
@@ -437,9 +449,9 @@ def replayed_table(pages: DataFrame, runs: DataFrame, spec: TableSpec) -> DataFr
                            last_ts.cast("timestamp_ntz").alias("updated_at"))
 
 
-def _strict_records(ent_pages: DataFrame, run_ids: DataFrame) -> DataFrame:
+def _strict_records(ent_pages: DataFrame, run_ids: list[int]) -> DataFrame:
     """Records of the given runs where every page and record must be readable and keyed."""
-    sel = ent_pages.join(run_ids, "run_id", "left_semi")
+    sel = dealt_out(ent_pages.filter(F.col("run_id").isin(run_ids)))
     parsed = sel.select(*PAGE_COLUMNS, parse_page(F.col("body")).alias("page"))
     results = F.when(F.col("page.results").isNull(), F.raise_error(F.concat(
         F.lit("page is malformed or has no results array: "), F.col("page_url")))).otherwise(

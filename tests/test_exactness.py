@@ -165,6 +165,7 @@ def test_fetch_to_table(spark, scratch):
 
 
 def test_many_chains_share_a_task(spark):
+    """A made-up API of 500 empty pages."""
     seeds = [("people", f"https://host/{i}") for i in range(500)]
     fetched = read_chains(spark, seeds, lambda url: (200, '{"results": []}'), retries=0)
     assert fetched.rdd.getNumPartitions() <= 16 * spark.sparkContext.defaultParallelism

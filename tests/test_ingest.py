@@ -135,3 +135,10 @@ def test_versions_record_the_run_that_wrote_them(spark, scratch, tiny):
     assert ingest.run_tag(wh, "people") == run and ingest.run_tag(wh, LANDING.name) == run
     tag = json.loads(wh.version_tag("people"))
     assert tag["run_id"] == run and tag["counts"]["landing_version"] == report.landing_version
+
+
+def test_replay_deals_out_pages_of_one_file(spark, tiny):
+    pages, runs = _inputs(spark, tiny)[:2]
+    records = ingest._strict_records(pages, ingest.run_list(runs))
+    assert records.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert "Join" not in records._jdf.queryExecution().executedPlan().toString()
