@@ -74,8 +74,9 @@ def merge_people(base: DataFrame, current: DataFrame, key_rows: DataFrame, flags
     """The merged table with the affected keys recomputed from the loadable runs."""
     good = flags.filter(F.col("bad") == 0).select("run_id")
     candidates = key_rows.join(affected, "source_id", "left_semi").join(good, "run_id", "left_semi")
+    # written down, so that the steps below don't each sort the candidates again beside their own rows
     best = last_per_key(candidates, ["source_id"], ["run_id", "seq"]).join(
-        runs.select("run_id", "started_at"), "run_id", "left")
+        runs.select("run_id", "started_at"), "run_id", "left").checkpoint()
     base_rows = base.join(affected, "source_id", "left_semi")
     # keys added by earlier batches keep their id while some loadable row still backs them
     added = (current.join(affected, "source_id", "left_semi")
@@ -105,7 +106,7 @@ def stream_gender_profile(spark: SparkSession, source: str, base: DataFrame, run
         warehouse.publish(KEY_ROWS, merge_key_rows(state(KEY_ROWS), rows), tag=str(batch_id))
         key_rows = warehouse.read(KEY_ROWS)
         dropped = key_rows.join(flipped, "run_id", "left_semi")
-        affected = rows.select("source_id").unionByName(dropped.select("source_id")).distinct()
+        affected = rows.select("source_id").unionByName(dropped.select("source_id")).distinct().checkpoint()
         current = state(PEOPLE.name, PEOPLE)
         merged = merge_people(base_people, current if current is not None else base_people,
                               key_rows, flags, affected, runs)

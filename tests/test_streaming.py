@@ -12,6 +12,7 @@ from feedmart.plans.staging import latest_payload_per_key
 from feedmart.sources.tables import read_input
 from feedmart.sources.warehouse import Warehouse
 from feedmart.streaming.fetch_rate import stream_fetch_rate_windows
+from feedmart.streaming.gender_profile import merge_people
 from feedmart.streaming.ingest_pages import stream_ingest_pages
 from feedmart.streaming.latest_payloads import stream_latest_payloads
 from feedmart.plans.ingest import replayed_table
@@ -166,3 +167,10 @@ def test_stream_repeats_a_batch_after_a_crash(spark, scratch, tiny, monkeypatch,
             run("crashed")
     got = run("crashed")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_merging_a_batch_does_not_sort_its_rows_again(spark, tiny):
+    people, batch, runs = (read_input(spark, tiny, name) for name in ("people", "people_batch", "ingest_runs"))
+    flags = batch.select("run_id").distinct().withColumn("bad", F.lit(0))
+    merged = merge_people(people, people, batch, flags, batch.select("source_id").distinct(), runs)
+    assert "SortAggregate" not in merged._jdf.queryExecution().executedPlan().toString()
