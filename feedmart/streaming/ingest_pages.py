@@ -21,7 +21,7 @@ from feedmart.functions.json import page_problem
 from feedmart.functions.keys import integer_key
 from feedmart.operators.surrogate import assign_ids, max_or_zero
 from feedmart.session import ensure_checkpoint_dir
-from feedmart.plans.ingest import fetched_records, land, normalize, value_columns
+from feedmart.plans.ingest import dealt_out, fetched_records, land, normalize, value_columns
 from feedmart.sources.warehouse import Warehouse
 from feedmart.specs import FEED_PAGES, PEOPLE, TableSpec
 from feedmart.streaming.common import file_stream, run_to_end
@@ -49,11 +49,12 @@ def refresh_people(base: DataFrame, current: DataFrame, state: DataFrame, touche
     landed = state.filter(F.col("entity_type") == spec.name).withColumn(
         "source_id", integer_key(F.col("record_key"))).filter(F.col("source_id").isNotNull())
     part = landed.join(touched, "source_id", "left_semi")
-    values = normalize(part.drop("source_id"), spec)
+    # written down, so that the records are parsed once and never sorted beside the rows they are joined with
+    values = normalize(part.drop("source_id"), spec).checkpoint()
     firsts = part.groupBy("source_id").agg(F.min("first_run").alias("first_run"))
     started = runs.select(F.col("run_id").alias("first_run"),
                           F.col("started_at").cast("timestamp_ntz").alias("first_ts"))
-    incoming = values.join(firsts, "source_id").join(started, "first_run", "left")
+    incoming = values.join(firsts, "source_id").join(started, "first_run", "left").checkpoint()
     base_keys, current_keys = base.select("source_id"), current.select("source_id")
     from_base = base.select("source_id", "id", "created_at", "updated_at").join(
         incoming, "source_id").select("id", "source_id", *cols, "created_at", "updated_at")
@@ -86,7 +87,7 @@ def stream_ingest_pages(spark: SparkSession, source: str, base: DataFrame, runs:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counted = batch.filter((F.col("entity_type") == PEOPLE.name) & (F.col("status_code") == 200))
-        records = fetched_records(counted, ok_runs, None, PEOPLE.name).checkpoint(eager=True)
+        records = fetched_records(dealt_out(counted), ok_runs, None, PEOPLE.name).checkpoint(eager=True)
         unreadable = counted.join(ok_runs, "run_id", "left_semi").select(
             "run_id", "page_url", "fetched_at", page_problem(F.col("body")).alias("problem")).filter("problem is not null")
         if warehouse.exists(UNREADABLE):
@@ -95,7 +96,7 @@ def stream_ingest_pages(spark: SparkSession, source: str, base: DataFrame, runs:
         landed = warehouse.read(STATE) if warehouse.exists(STATE) else None
         warehouse.publish(STATE, merge_landing_state(landed, records), tag=str(batch_id))
         touched = records.select(integer_key(F.col("record_key")).alias("source_id")).filter(
-            F.col("source_id").isNotNull()).distinct()
+            F.col("source_id").isNotNull()).distinct().checkpoint()
         current = warehouse.read(PEOPLE.name, PEOPLE) if warehouse.exists(PEOPLE.name) else base
         people = refresh_people(base, current, warehouse.read(STATE), touched, runs, PEOPLE)
         warehouse.publish(PEOPLE.name, people, spec=PEOPLE, tag=str(batch_id))

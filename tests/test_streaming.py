@@ -13,9 +13,9 @@ from feedmart.sources.tables import read_input
 from feedmart.sources.warehouse import Warehouse
 from feedmart.streaming.fetch_rate import stream_fetch_rate_windows
 from feedmart.streaming.gender_profile import merge_people
-from feedmart.streaming.ingest_pages import stream_ingest_pages
+from feedmart.streaming.ingest_pages import merge_landing_state, refresh_people, stream_ingest_pages
 from feedmart.streaming.latest_payloads import stream_latest_payloads
-from feedmart.plans.ingest import replayed_table
+from feedmart.plans.ingest import fetched_records, replayed_table
 from feedmart.specs import PEOPLE
 
 
@@ -174,3 +174,11 @@ def test_merging_a_batch_does_not_sort_its_rows_again(spark, tiny):
     flags = batch.select("run_id").distinct().withColumn("bad", F.lit(0))
     merged = merge_people(people, people, batch, flags, batch.select("source_id").distinct(), runs)
     assert "SortAggregate" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_refreshing_people_sorts_records_once(spark, tiny):
+    people, pages, runs = (read_input(spark, tiny, name) for name in ("people", "feed_pages", "ingest_runs"))
+    state = merge_landing_state(None, fetched_records(pages, runs.select("run_id"), None, "people")).checkpoint()
+    touched = state.select(F.col("record_key").try_cast("bigint").alias("source_id")).dropna().distinct()
+    refreshed = refresh_people(people, people, state, touched, runs, PEOPLE)
+    assert "SortAggregate" not in refreshed._jdf.queryExecution().executedPlan().toString()
